@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rankwatch.operators import evaluation as ev
 from rankwatch.operators import fairness as fair
+from rankwatch.operators import monitoring as mon
 from rankwatch.session import work_dir
 from rankwatch.sources import tables as tb
 
@@ -127,3 +128,77 @@ def fairness_audit(spark: SparkSession, tables_dir: str, run_id: str | None = No
     path = details_path or work_dir(spark, "reports", "fairness_details")
     details.coalesce(1).write.mode("overwrite").csv(path, header=True)
     return summary
+
+
+# ---------------------------------------------------------------- prediction log
+
+def _raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tb.read_table(spark, tables_dir, "score_log")
+
+
+def load_score_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log under its schema with unknown labels as NULL; fails when the log is missing."""
+    return tb.load_score_log(spark, tables_dir)
+
+
+def confidence_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.confidence_bands(_raw_log(spark, tables_dir))
+
+
+def review_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.review_flags(_raw_log(spark, tables_dir), tb.load_review_segments(spark, tables_dir))
+
+
+def log_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.log_confusion_matrix(_raw_log(spark, tables_dir))
+
+
+def live_segment_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.live_segment_precision(_raw_log(spark, tables_dir))
+
+
+def log_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.log_time_windows(_raw_log(spark, tables_dir))
+
+
+def prediction_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.prediction_drift(_raw_log(spark, tables_dir))
+
+
+def mean_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.mean_drift(_raw_log(spark, tables_dir))
+
+
+def ks_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.ks_drift(_raw_log(spark, tables_dir))
+
+
+def wasserstein_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.wasserstein_drift(_raw_log(spark, tables_dir))
+
+
+def chi_square_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.chi_square_drift(_raw_log(spark, tables_dir))
+
+
+def js_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mon.js_drift(_raw_log(spark, tables_dir))
+
+
+def drift_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Per-column drift tests and the dataset verdict, also written as a JSON report."""
+    report = mon.drift_report(_raw_log(spark, tables_dir))
+    path = report_path or work_dir(spark, "reports", "drift_report")
+    report.coalesce(1).write.mode("overwrite").json(path)
+    return report
+
+
+def monitor_log(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Window drift of the positive rate and three watched means, with the live segment check
+    (written beside the drift report, which is also written)."""
+    log = _raw_log(spark, tables_dir)
+    summary = mon.monitor_summary(log)
+    base = report_path or work_dir(spark, "reports", "monitor")
+    summary.coalesce(1).write.mode("overwrite").json(base + "/drift")
+    mon.live_segment_precision(log).coalesce(1).write.mode("overwrite").json(base + "/live_segments")
+    return summary
