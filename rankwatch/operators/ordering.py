@@ -122,3 +122,37 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
                  .where(F.col("_r1") <= k).drop("_r1", "_salt"))
     w2 = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return survivors.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
+
+
+def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
+                  out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group: the middle value, or the mean of the two middle
+    values for an even count; NULL values are ignored and groups without values are absent.
+
+    Spark's exact ``median`` aggregate buffers every distinct value of a group in one task.
+    Here values are counted per (group, value) with map-side combine, positions come from
+    distributed running counts, and only the one or two middle rows per group are kept.
+    """
+    groups = list(group_cols)
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*groups, value).agg(F.count("*").alias("_c")))
+    cum = running_sums(counts, [value], ["_c"], partition_cols=groups)
+    totals = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    start = F.col("_c_before")
+    end = F.col("_c_before") + F.col("_c")
+
+    def holds(p):
+        return (start < p) & (p <= end)
+
+    if groups:
+        # at most one row per group; groups here are columns or categories
+        cum = cum.join(F.broadcast(totals), groups)
+    else:
+        n = totals.first()
+        cum = cum.withColumn("_n", F.lit(n["_n"] if n else 0))
+    picked = cum.where(holds(lo) | holds(hi))
+    return picked.groupBy(*groups).agg(
+        ((F.max(F.when(holds(lo), F.col(value))) + F.max(F.when(holds(hi), F.col(value))))
+         / F.lit(2.0)).alias(out))

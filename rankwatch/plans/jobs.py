@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from rankwatch.operators import evaluation as ev
 from rankwatch.operators import fairness as fair
+from rankwatch.operators import features as feat
 from rankwatch.operators import monitoring as mon
+from rankwatch.operators import profiling as prof
+from rankwatch.operators import quality as qual
+from rankwatch.operators import sampling as samp
+from rankwatch.operators import synthesis as syn
 from rankwatch.session import work_dir
 from rankwatch.sources import tables as tb
 
@@ -202,3 +207,162 @@ def monitor_log(spark: SparkSession, tables_dir: str, report_path: str | None =
     summary.coalesce(1).write.mode("overwrite").json(base + "/drift")
     mon.live_segment_precision(log).coalesce(1).write.mode("overwrite").json(base + "/live_segments")
     return summary
+
+
+# ---------------------------------------------------------------- training table: loading, profiling, quality
+
+def load_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The startup table under its declared schema (a mismatched file is rejected), with NaN
+    and infinities as NULL and text exactly as stored."""
+    return tb.load_startups(spark, tables_dir)
+
+
+def _startups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tb.load_startups(spark, tables_dir)
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.table_profile(tb.read_table(spark, tables_dir, "startups"))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.null_profile(tb.read_table(spark, tables_dir, "startups"))
+
+
+def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.value_frequencies(_startups(spark, tables_dir))
+
+
+def class_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.class_imbalance(_startups(spark, tables_dir))
+
+
+def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.numeric_summary(_startups(spark, tables_dir))
+
+
+def flag_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.flag_prevalence(_startups(spark, tables_dir))
+
+
+def group_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.group_median(_startups(spark, tables_dir))
+
+
+def approx_group_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.approx_group_median(_startups(spark, tables_dir))
+
+
+def label_rate_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.label_rate_by_group(_startups(spark, tables_dir))
+
+
+def cohort_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.cohort_contrast(_startups(spark, tables_dir))
+
+
+def stage_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.stage_label_rates(_startups(spark, tables_dir))
+
+
+def check_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.check_distributions(_startups(spark, tables_dir))
+
+
+def check_orderings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.check_orderings(_startups(spark, tables_dir))
+
+
+def check_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.check_ranges(_startups(spark, tables_dir))
+
+
+def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.check_completeness(tb.read_table(spark, tables_dir, "startups"))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.quality_report(tb.read_table(spark, tables_dir, "startups"))
+
+
+# ---------------------------------------------------------------- features
+
+def derived_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.derived_features(_startups(spark, tables_dir))
+
+
+def traction_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.traction_prior(_startups(spark, tables_dir))
+
+
+def percentile_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.percentile_rank(_startups(spark, tables_dir))
+
+
+def median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.median_impute(_startups(spark, tables_dir))
+
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.one_hot_encode(_startups(spark, tables_dir))
+
+
+def encode_fixed_vocab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.encode_fixed_vocab(_startups(spark, tables_dir))
+
+
+def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.balanced_weights(_startups(spark, tables_dir))
+
+
+def heuristic_rule_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feat.heuristic_rule_precision(_startups(spark, tables_dir))
+
+
+def attach_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores = tb.load_model_scores(spark, tables_dir)
+    runs = tb.load_model_runs(spark, tables_dir)
+    families = {fam: ev.resolve_run(scores, runs, fam) for fam in ev.MODEL_ORDER}
+    return feat.attach_model_scores(_startups(spark, tables_dir), scores, families)
+
+
+# ---------------------------------------------------------------- sampling and synthesis
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samp.stratified_split(_startups(spark, tables_dir)).select("startup_id", "high_traction", "split")
+
+
+def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samp.split_summary(samp.stratified_split(_startups(spark, tables_dir)))
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samp.stratified_folds(_startups(spark, tables_dir)).select("startup_id", "high_traction", "fold")
+
+
+def sample_exact(spark: SparkSession, tables_dir: str, n: int = 100, seed: int = samp.SAMPLE_SEED) -> DataFrame:
+    return samp.sample_exact(tb.read_table(spark, tables_dir, "startups"), n, seed)
+
+
+def weighted_category_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return syn.weighted_category_draw(_startups(spark, tables_dir).select("startup_id"))
+
+
+def clipped_lognormal_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return syn.clipped_lognormal_draw(_startups(spark, tables_dir))
+
+
+def conditional_integer_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return syn.conditional_integer_draw(syn.clipped_lognormal_draw(_startups(spark, tables_dir)))
+
+
+def bernoulli_label_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return syn.bernoulli_label_draw(feat.traction_prior(_startups(spark, tables_dir)))
+
+
+def inject_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    startups = _startups(spark, tables_dir)
+    speed = feat.derived_features(startups).select("startup_id", "progression_speed")
+    base = startups.select("startup_id", "team_size", "months_since_founded", "capital_efficiency").join(
+        speed, "startup_id")
+    return syn.inject_nulls(base)
