@@ -17,6 +17,7 @@ from rankwatch.operators import features as feat
 from rankwatch.operators import monitoring as mon
 from rankwatch.operators import profiling as prof
 from rankwatch.operators import quality as qual
+from rankwatch.operators import requests as req
 from rankwatch.operators import sampling as samp
 from rankwatch.operators import synthesis as syn
 from rankwatch.session import work_dir
@@ -366,3 +367,25 @@ def inject_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = startups.select("startup_id", "team_size", "months_since_founded", "capital_efficiency").join(
         speed, "startup_id")
     return syn.inject_nulls(base)
+
+
+# ---------------------------------------------------------------- scoring requests
+
+def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return req.parse_requests(tb.load_score_requests(spark, tables_dir))
+
+
+def validate_requests(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Violations of every request; invalid requests are also written to a quarantine table."""
+    requests = tb.load_score_requests(spark, tables_dir)
+    _, quarantined = req.split_valid(requests)
+    quarantined.write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "quarantine", "requests"))
+    return req.validate_requests(requests)
+
+
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return req.quarantine_reasons(tb.load_score_requests(spark, tables_dir))
+
+
+def coerce_replay_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return req.replay_payloads(tb.read_table(spark, tables_dir, "startups"))
