@@ -20,6 +20,10 @@ from rankwatch.operators import quality as qual
 from rankwatch.operators import requests as req
 from rankwatch.operators import sampling as samp
 from rankwatch.operators import synthesis as syn
+from rankwatch.operators import tracking as trk
+from rankwatch.plans import modeling as mdl
+from rankwatch.plans import scoring
+from rankwatch.plans import training
 from rankwatch.session import work_dir
 from rankwatch.sources import tables as tb
 
@@ -378,7 +382,7 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Violations of every request; invalid requests are also written to a quarantine table."""
     requests = tb.load_score_requests(spark, tables_dir)
-    _, quarantined = req.split_valid(requests)
+    _, quarantined = req.split_valid(requests, materialize=True)
     quarantined.write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "quarantine", "requests"))
     return req.validate_requests(requests)
 
@@ -389,3 +393,103 @@ def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_replay_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.replay_payloads(tb.read_table(spark, tables_dir, "startups"))
+
+
+# ---------------------------------------------------------------- training run registry
+
+def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trk.run_log(tb.load_model_runs(spark, tables_dir))
+
+
+def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trk.model_versions(tb.load_model_runs(spark, tables_dir))
+
+
+def experiment_summary(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Nested per-experiment summary of the run registry, also written as JSON."""
+    summary = trk.experiment_summary(tb.load_model_runs(spark, tables_dir))
+    summary.coalesce(1).write.mode("overwrite").json(out_path or work_dir(spark, "reports", "experiment_summary"))
+    return summary
+
+
+# ---------------------------------------------------------------- model training
+
+def _models_dir(spark: SparkSession) -> str:
+    return work_dir(spark, "models")
+
+
+def _runs_path(spark: SparkSession) -> str:
+    return work_dir(spark, "tracking", "runs")
+
+
+def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-balanced logistic regression; validation rows scored. The fitted model with its
+    preprocessing is saved under the work folder."""
+    return _train_family(spark, tables_dir, "logistic_regression")
+
+
+def train_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _train_family(spark, tables_dir, "decision_tree")
+
+
+def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _train_family(spark, tables_dir, "random_forest")
+
+
+def _train_family(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
+    startups = _startups(spark, tables_dir)
+    prepared, fitted = mdl.fitted_for(spark, startups, tables_dir, family)
+    training.serving_model(prepared, fitted).write().overwrite().save(f"{_models_dir(spark)}/{family}")
+    return training.score_split(fitted.model, prepared.validation)
+
+
+def top_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mdl.top_coefficients(spark, _startups(spark, tables_dir), tables_dir)
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mdl.feature_importance(spark, _startups(spark, tables_dir), tables_dir)
+
+
+def train_production_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mdl.train_production_model(spark, _startups(spark, tables_dir), tables_dir,
+                                      f"{_models_dir(spark)}/production", _runs_path(spark))
+
+
+def tune_tree_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, _ = mdl.tune_tree_grid_search(spark, _startups(spark, tables_dir), tables_dir)
+    return table
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mdl.compare_models(spark, _startups(spark, tables_dir), tables_dir, work_dir(spark, "reports", "comparison"))
+
+
+def experiment_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mdl.experiment_tracking(spark, _startups(spark, tables_dir), tables_dir, _runs_path(spark),
+                                   work_dir(spark, "tracking", "artifacts"))
+
+
+def initial_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mdl.initial_exploration(spark, _startups(spark, tables_dir), tables_dir,
+                                   work_dir(spark, "reports", "exploration"))
+
+
+# ---------------------------------------------------------------- scoring
+
+def serving_model(spark: SparkSession, tables_dir: str):
+    """The saved production model and its run id, trained from the startup table if absent."""
+    return mdl.ensure_serving_model(spark, _startups(spark, tables_dir), tables_dir,
+                                    f"{_models_dir(spark)}/production", _runs_path(spark))
+
+
+def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate raw requests, quarantine the invalid ones and score the rest with the saved
+    production model; responses and quarantine are written under the work folder."""
+    model, run_id = serving_model(spark, tables_dir)
+    requests = tb.load_score_requests(spark, tables_dir)
+    review = tb.load_review_segments(spark, tables_dir)
+    responses, quarantined = scoring.score_requests(requests, review, model, run_id)
+    quarantined.write.mode("overwrite").parquet(work_dir(spark, "quarantine", "batch"))
+    responses.write.mode("overwrite").parquet(work_dir(spark, "responses", "batch"))
+    return spark.read.parquet(work_dir(spark, "responses", "batch"))

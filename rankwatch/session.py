@@ -19,12 +19,19 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "rankwatch", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  app_name: str = "rankwatch", extra: dict | None = None,
+                  driver_memory: str | None = "8g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    In local mode the driver JVM runs every task, so it gets a larger heap than Spark's 1 GB
+    default (only effective when this call starts the JVM).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master and master.startswith("local") and driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
