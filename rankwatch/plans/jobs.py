@@ -8,6 +8,8 @@ These are the entry points a data team schedules; the operators they compose liv
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from rankwatch.operators import tracking as trk
 from rankwatch.plans import modeling as mdl
 from rankwatch.plans import scoring
 from rankwatch.plans import training
+from rankwatch.streaming import jobs as stream
 from rankwatch.session import work_dir
 from rankwatch.sources import tables as tb
 
@@ -382,7 +385,7 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Violations of every request; invalid requests are also written to a quarantine table."""
     requests = tb.load_score_requests(spark, tables_dir)
-    _, quarantined = req.split_valid(requests, materialize=True)
+    _, quarantined = req.split_valid(requests)
     quarantined.write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "quarantine", "requests"))
     return req.validate_requests(requests)
 
@@ -414,8 +417,13 @@ def experiment_summary(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 # ---------------------------------------------------------------- model training
 
-def _models_dir(spark: SparkSession) -> str:
-    return work_dir(spark, "models")
+def dataset_tag(tables_dir: str) -> str:
+    """A short stable name for a table folder, so artifacts of different datasets never mix."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def _models_dir(spark: SparkSession, tables_dir: str) -> str:
+    return work_dir(spark, "models", dataset_tag(tables_dir))
 
 
 def _runs_path(spark: SparkSession) -> str:
@@ -439,7 +447,7 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _train_family(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
     startups = _startups(spark, tables_dir)
     prepared, fitted = mdl.fitted_for(spark, startups, tables_dir, family)
-    training.serving_model(prepared, fitted).write().overwrite().save(f"{_models_dir(spark)}/{family}")
+    training.serving_model(prepared, fitted).write().overwrite().save(f"{_models_dir(spark, tables_dir)}/{family}")
     return training.score_split(fitted.model, prepared.validation)
 
 
@@ -453,7 +461,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_production_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.train_production_model(spark, _startups(spark, tables_dir), tables_dir,
-                                      f"{_models_dir(spark)}/production", _runs_path(spark))
+                                      f"{_models_dir(spark, tables_dir)}/production", _runs_path(spark))
 
 
 def tune_tree_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,7 +488,7 @@ def initial_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving_model(spark: SparkSession, tables_dir: str):
     """The saved production model and its run id, trained from the startup table if absent."""
     return mdl.ensure_serving_model(spark, _startups(spark, tables_dir), tables_dir,
-                                    f"{_models_dir(spark)}/production", _runs_path(spark))
+                                    f"{_models_dir(spark, tables_dir)}/production", _runs_path(spark))
 
 
 def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,3 +501,25 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined.write.mode("overwrite").parquet(work_dir(spark, "quarantine", "batch"))
     responses.write.mode("overwrite").parquet(work_dir(spark, "responses", "batch"))
     return spark.read.parquet(work_dir(spark, "responses", "batch"))
+
+
+
+# ---------------------------------------------------------------- streams
+
+def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the request table as a file stream into an append-only prediction log; returns the
+    log rows. Rerunning resumes from the checkpoint and adds nothing already scored."""
+    model, run_id = serving_model(spark, tables_dir)
+    base = work_dir(spark, "streams", dataset_tag(tables_dir), "score")
+    stream.score_stream(spark, stream.exact_file_glob(tables_dir, "score_requests"),
+                        tb.load_review_segments(spark, tables_dir), model, run_id,
+                        base + "/log", base + "/quarantine", base + "/checkpoint")
+    return stream.read_stream_output(spark, base + "/log")
+
+
+def monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live per-segment precision of the prediction log kept by a checkpointed stream."""
+    base = work_dir(spark, "streams", dataset_tag(tables_dir), "monitor")
+    stream.monitor_stream(spark, stream.exact_file_glob(tables_dir, "score_log"), base + "/result",
+                          base + "/checkpoint")
+    return spark.read.parquet(base + "/result")
