@@ -112,7 +112,7 @@ def scored_calls(log: DataFrame) -> DataFrame:
     return log.where(F.col("prediction").isNotNull() & F.col("probability").isNotNull())
 
 
-def window_weights(log: DataFrame, buckets: int = 64) -> tuple[DataFrame, int, int]:
+def window_weights(log: DataFrame, buckets: int = 1024) -> tuple[DataFrame, int, int]:
     """One row per scored log_id with its values, copy count ``c`` and the number of copies in
     the baseline (``wb``) and current (``wc``) windows; also the two window sizes.
     """

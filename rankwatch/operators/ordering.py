@@ -24,37 +24,55 @@ from pyspark.sql import functions as F
 
 from rankwatch.functions.columns import bucket_of
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 1024
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def quantile_bucket(df: DataFrame, value: Column, partition_cols: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000) -> Column:
-    """A bucket column, non-decreasing in ``value`` within each partition, with roughly equal
-    row counts per bucket.
+def _thin(cuts: list | None, n: int, most: int, rows_per_bucket: int) -> list:
+    """Keep enough evenly spaced cut points for about ``rows_per_bucket`` rows per bucket."""
+    if not cuts:
+        return []
+    wanted = min(most, max(1, -(-n // rows_per_bucket)))
+    if wanted <= 1:
+        return []
+    step = len(cuts) / wanted
+    return [cuts[min(len(cuts) - 1, int(round(i * step)) - 1)] for i in range(1, wanted)]
+
 
-    Cut points come from ``percentile_approx`` per partition group (one aggregation whose
-    sketches are bounded in size). Only ``groups x buckets`` numbers reach the driver, and they
-    become literals in the plan, so later stages re-execute deterministically.
+def quantile_bucket(df: DataFrame, value: Column, partition_cols: Sequence[str] = (),
+                    buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000,
+                    rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """A bucket column, non-decreasing in ``value`` within each partition group, with about
+    ``rows_per_bucket`` rows per bucket (at most ``buckets`` buckets per group).
+
+    Cut points come from ``percentile_approx`` per group (one aggregation whose sketches are
+    bounded in size). Only the cut points reach the driver, and they become literals in the
+    plan, so later stages re-execute deterministically. Small groups get a single bucket and
+    cost nothing; a group of billions of rows is spread over ``buckets`` tasks.
     """
     fractions = [i / buckets for i in range(1, buckets)]
     v = value.cast("double")
     agg = (df.where(v.isNotNull())
            .groupBy(*partition_cols)
-           .agg(F.percentile_approx(v, fractions, accuracy).alias("cuts")))
+           .agg(F.count("*").alias("n"), F.percentile_approx(v, fractions, accuracy).alias("cuts")))
     rows = agg.collect()
     if not partition_cols:
-        return bucket_of(v, (rows[0]["cuts"] if rows else None) or [])
+        row = rows[0] if rows else None
+        return bucket_of(v, _thin(row["cuts"], row["n"], buckets, rows_per_bucket) if row else [])
     expr = None
     for row in rows:
+        cuts = _thin(row["cuts"], row["n"], buckets, rows_per_bucket)
+        if not cuts:
+            continue
         cond = None
         for name in partition_cols:
             c = F.col(name).eqNullSafe(F.lit(row[name]))
             cond = c if cond is None else cond & c
-        branch = bucket_of(v, row["cuts"] or [])
+        branch = bucket_of(v, cuts)
         expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
     return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
 
@@ -66,7 +84,7 @@ def uniform_bucket(u: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 def running_sums(df: DataFrame, order_cols: Sequence[str | Column], measures: Sequence[str],
                  partition_cols: Sequence[str] = (), bucket: Column | None = None,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int = DEFAULT_BUCKETS, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``<measure>_before``: the sum of the measure over rows strictly earlier in
     ``order_cols`` within the same partition group.
 
@@ -76,7 +94,7 @@ def running_sums(df: DataFrame, order_cols: Sequence[str | Column], measures: Se
     """
     order = _cols(order_cols)
     if bucket is None:
-        bucket = quantile_bucket(df, order[0], partition_cols, buckets)
+        bucket = quantile_bucket(df, order[0], partition_cols, buckets, rows_per_bucket=rows_per_bucket)
     part = list(partition_cols)
     d = df.withColumn("_bucket", bucket)
     totals = d.groupBy(*part, "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
@@ -125,7 +143,7 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
 
 
 def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
-                  out: str = "median") -> DataFrame:
+                  out: str = "median", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the two middle
     values for an even count; NULL values are ignored and groups without values are absent.
 
@@ -136,7 +154,7 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
     groups = list(group_cols)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*groups, value).agg(F.count("*").alias("_c")))
-    cum = running_sums(counts, [value], ["_c"], partition_cols=groups)
+    cum = running_sums(counts, [value], ["_c"], partition_cols=groups, rows_per_bucket=rows_per_bucket)
     totals = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1

@@ -26,8 +26,8 @@ SAMPLE_SEED = 99
 
 
 def _buckets_for(n: int) -> int:
-    """Hash buckets so that each ranking task sees about a quarter million rows."""
-    return int(min(65_536, max(16, math.ceil(n / 250_000))))
+    """Hash buckets so that each ranking task sees about a million rows."""
+    return int(min(65_536, max(1, math.ceil(n / 1_000_000))))
 
 
 def split_sizes(n: int, test_share: float = TEST_SHARE, val_share: float = VALIDATION_SHARE) -> tuple[int, int]:

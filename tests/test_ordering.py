@@ -17,7 +17,7 @@ def test_running_sums_match_brute_force(spark):
     for g, v, c in rows:
         keyed[(g, v)] = keyed.get((g, v), 0) + c
     df = spark.createDataFrame([(g, v, c) for (g, v), c in keyed.items()], "g string, v double, c long")
-    out = {(r["g"], r["v"]): r["c_before"] for r in running_sums(df, ["v"], ["c"], partition_cols=["g"], buckets=8).collect()}
+    out = {(r["g"], r["v"]): r["c_before"] for r in running_sums(df, ["v"], ["c"], partition_cols=["g"], buckets=8, rows_per_bucket=10).collect()}
     for (g, v), _ in keyed.items():
         expect = sum(c for (g2, v2), c in keyed.items() if g2 == g and v2 < v)
         assert out[(g, v)] == expect
@@ -25,7 +25,7 @@ def test_running_sums_match_brute_force(spark):
 
 def test_running_sums_without_groups_and_empty(spark):
     df = spark.createDataFrame([(float(i % 7), 1) for i in range(50)], "v double, c int").groupBy("v").agg(F.sum("c").alias("c"))
-    got = sorted((r["v"], r["c_before"]) for r in running_sums(df, ["v"], ["c"], buckets=4).collect())
+    got = sorted((r["v"], r["c_before"]) for r in running_sums(df, ["v"], ["c"], buckets=4, rows_per_bucket=2).collect())
     acc, expect = 0, []
     for v, c in sorted((r["v"], r["c"]) for r in df.collect()):
         expect.append((v, acc))
@@ -56,8 +56,9 @@ def test_exact_medians_even_odd_nulls(spark):
     rows = [("odd", float(v)) for v in [5, 1, 3]] + [("even", float(v)) for v in [1, 2, 3, 4]] + \
            [("dup", 2.0)] * 500 + [("dup", 9.0)] * 3 + [("nul", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"]).collect()}
-    assert got == {"odd": 3.0, "even": 2.5, "dup": 2.0}
+    for per_bucket in (1, 1_000_000):
+        got = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"], rows_per_bucket=per_bucket).collect()}
+        assert got == {"odd": 3.0, "even": 2.5, "dup": 2.0}
     vals = [float(x) for x in np.random.default_rng(1).normal(size=101)]
     one = spark.createDataFrame([(v,) for v in vals], "v double")
-    assert abs(exact_medians(one, "v").first()["median"] - float(np.median(vals))) < 1e-12
+    assert abs(exact_medians(one, "v", rows_per_bucket=7).first()["median"] - float(np.median(vals))) < 1e-12
