@@ -31,7 +31,7 @@ CRITICAL_COLUMNS = ["funding_stage", "sector", "location", LABEL]
 MAX_MISSING_RATE = 0.06
 
 
-def _checks(df: DataFrame, rows: list[tuple]) -> DataFrame:
+def _check_rows(df: DataFrame, rows: list[tuple]) -> DataFrame:
     """Small result table from (check, observed, passed) Column triples of a one-row frame."""
     return df.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check"), obs.cast("double").alias("observed"), ok.alias("passed"))
@@ -58,7 +58,7 @@ def check_distributions(df: DataFrame) -> DataFrame:
         stage_ok.append(ok)
     all_ok = stage_ok[0] & stage_ok[1] & stage_ok[2]
     rows.append(("stage_distribution", F.lit(None), all_ok))
-    return _checks(base, rows)
+    return _check_rows(base, rows)
 
 
 def check_orderings(df: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def check_completeness(df: DataFrame) -> DataFrame:
     agg = df.agg(F.count("*").alias("rows"), critical.alias("critical"),
                  *[F.count_if(is_missing(F.col(c), fields[c])).alias(c) for c in others])
     worst = F.greatest(*[F.try_divide(F.col(c).cast("double"), F.col("rows")) for c in others])
-    return _checks(agg, [
+    return _check_rows(agg, [
         ("no_missing_critical", F.col("critical"), F.col("critical") == 0),
         ("missing_values_controlled", worst, F.coalesce(worst <= F.lit(MAX_MISSING_RATE), F.lit(True))),
     ])

@@ -7,8 +7,8 @@ One shared preparation for every model:
 * one indicator per raw category level seen in *training* rows (unseen or NULL gives zeros);
 * class-balanced weights n / (2 n_c).
 
-The preparation is a fitted ``PipelineModel`` of built-in stages (a SQL imputation stage whose
-medians are literals, string indexers built from the training levels, one-hot encoding and
+The preparation is a fitted ``PipelineModel`` of built-in stages (one SQL stage whose medians
+and training levels are literals, producing imputed numerics and one indicator per level, then
 vector assembly), so a saved model carries its preprocessing and scores raw records anywhere.
 Only medians, level lists, class counts and the fitted model ever reach the driver.
 """
