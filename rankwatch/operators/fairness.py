@@ -249,6 +249,10 @@ SELECT 'tier_cohort', NULL, NULL, min(p), max(p),
        coalesce(max(p) - min(p) < 0.15, false)
 FROM coh"""
 
+FAIRNESS_DETAILS_SQL = "WITH" + SCORED_ROWS_SQL + SEGMENTS_SQL + """
+SELECT dimension AS category, segment, p AS precision, segment_size
+FROM qual"""
+
 FAIRNESS_BY_RUN_SQL = """WITH
 scored_all AS (
   SELECT s.run_id, s.startup_id, s.score, t.high_traction, t.sector, t.location

@@ -61,8 +61,9 @@ def stage_midpoint(stage: Column) -> Column:
     return _by_stage({s: (lo + hi) / 2 for s, (lo, hi) in STAGE_FUNDING_K.items()}, stage)
 
 
-def derived_features(df: DataFrame) -> DataFrame:
-    """Funding per member, tier-1 and hot flags, stage funding match and progression speed."""
+def derived_columns() -> list[Column]:
+    """Funding per member, tier-1 and hot flags, stage funding match and progression speed, as
+    expressions over the raw startup columns."""
     funding_k = finite(F.col("initial_funding_amount").cast("double")) / 1000.0
     team = F.col("team_size")
     months = F.col("months_since_founded")
@@ -71,14 +72,18 @@ def derived_features(df: DataFrame) -> DataFrame:
     match = F.when(funding_k.isNotNull() & mid.isNotNull(),
                    F.when(F.abs(funding_k - mid) / mid < 0.5, F.lit(1)).otherwise(F.lit(0)))
     speed = F.when(index.isNotNull() & (months != 0), (index + 1) / (months / 12.0))
-    return df.select(
-        KEY,
+    return [
         F.when(team != 0, funding_k / team).alias("funding_per_member"),
         F.when(F.col("location").isin(*TIER1_LOCATIONS), 1).otherwise(0).alias("tier1_flag"),
         F.when(F.col("sector").isin(*HOT_SECTORS), 1).otherwise(0).alias("hot_flag"),
         match.alias("stage_funding_match"),
         speed.cast("double").alias("progression_speed"),
-    )
+    ]
+
+
+def derived_features(df: DataFrame) -> DataFrame:
+    """Funding per member, tier-1 and hot flags, stage funding match and progression speed."""
+    return df.select(KEY, *derived_columns())
 
 
 def percentile_rank(df: DataFrame, column: str = "capital_efficiency",
@@ -99,9 +104,9 @@ def percentile_rank(df: DataFrame, column: str = "capital_efficiency",
     return out.select(KEY, column, "pct_rank", (F.col("pct_rank") > F.lit(top_share)).alias("top_30"))
 
 
-def traction_prior(df: DataFrame) -> DataFrame:
-    """The generator's additive success probability, clipped to [0.01, 0.50]; NULL inputs add
-    no lift."""
+def with_traction_prior(df: DataFrame) -> DataFrame:
+    """``df`` with a ``prior`` column: the generator's additive success probability, clipped to
+    [0.01, 0.50]; NULL inputs add no lift."""
     ranks = percentile_rank(df).select(KEY, "pct_rank")
     d = df.join(ranks, KEY, "left")
     funding_k = finite(F.col("initial_funding_amount").cast("double")) / 1000.0
@@ -118,7 +123,13 @@ def traction_prior(df: DataFrame) -> DataFrame:
              + lift(F.col("pct_rank") > EFFICIENCY_TOP_SHARE, EFFICIENCY_LIFT)
              + lift(F.col("months_since_founded") > AGE_MONTHS, AGE_LIFT))
     lo, hi = PRIOR_BAND
-    return d.select(KEY, F.least(F.greatest(prior, F.lit(lo)), F.lit(hi)).alias("prior"))
+    return d.select(*[F.col(c) for c in df.columns],
+                    F.least(F.greatest(prior, F.lit(lo)), F.lit(hi)).alias("prior"))
+
+
+def traction_prior(df: DataFrame) -> DataFrame:
+    """The generator's additive success probability per startup, clipped to [0.01, 0.50]."""
+    return with_traction_prior(df).select(KEY, "prior")
 
 
 def numeric_medians(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> dict[str, float | None]:

@@ -28,6 +28,7 @@ from rankwatch.plans import scoring
 from rankwatch.plans import training
 from rankwatch.streaming import jobs as stream
 from rankwatch.session import work_dir
+from rankwatch.sources import files
 from rankwatch.sources import tables as tb
 
 
@@ -523,3 +524,46 @@ def monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream.monitor_stream(spark, stream.exact_file_glob(tables_dir, "score_log"), base + "/result",
                           base + "/checkpoint")
     return spark.read.parquet(base + "/result")
+
+
+# ---------------------------------------------------------------- synthesis, splits and reports
+
+def synthesize_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A synthetic startup table with one row per stored startup key: base categories, funding,
+    team and age, derived columns, label and missing values. The ten dataset checks run on it,
+    and failures only warn."""
+    table = syn.synthesize_startups(_startups(spark, tables_dir).select("startup_id"), seed)
+    qual.quality_report(table)
+    return table
+
+
+def metrics_by_split(spark: SparkSession, tables_dir: str, family: str = "random_forest") -> DataFrame:
+    """The six quality metrics of one trained model family on its training rows and on the
+    validation rows, to show how far the model overfits."""
+    startups = _startups(spark, tables_dir)
+    prepared, fitted = mdl.fitted_for(spark, startups, tables_dir, family)
+    rows = []
+    for split, frame in (("train", prepared.train), ("validation", prepared.validation)):
+        q = training.quality(training.score_split(fitted.model, frame))
+        rows.append((family, split, q["precision_at_100"], q["roc_auc"], q["f1"], q["accuracy"],
+                     q["precision"], q["recall"]))
+    return spark.createDataFrame(rows, "model string, split string, precision_at_100 double, roc_auc double, "
+                                       "f1 double, accuracy double, precision double, recall double")
+
+
+def fairness_details(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Per-segment rows of the fairness audit: dimension, segment, Precision@100 inside the
+    segment and the segment's full size, for segments large enough to judge."""
+    return fair.fairness_audit(_one_run(spark, tables_dir, run_id))[1]
+
+
+def export_startups_csv(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> str:
+    """Write the training table as headed CSV (replacing any earlier copy) and return its path."""
+    path = out_path or work_dir(spark, "exports", dataset_tag(tables_dir), "startups_csv")
+    files.write_csv(tb.read_table(spark, tables_dir, "startups"), path)
+    return path
+
+
+def read_startups_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The training table from a headed CSV copy, under its declared schema."""
+    return files.read_csv(spark, csv_path, tb.STARTUPS_SCHEMA)
