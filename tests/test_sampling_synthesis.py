@@ -69,3 +69,23 @@ def test_draws_in_range_and_independent_of_partitioning(spark):
     assert bad == 0
     ints = syn.conditional_integer_draw(fund)
     assert ints.where(~F.col("team_size").between(2, 20) | ~F.col("months_since_founded").between(3, 35)).count() == 0
+
+
+def test_synthesized_table_follows_the_generator_rules(spark):
+    keys = spark.range(0, 4000).select((F.col("id") * 13 + 5).alias("startup_id"))
+    a = syn.synthesize_startups(keys)
+    b = syn.synthesize_startups(keys.repartition(5))
+    assert sorted(a.collect()) == sorted(b.collect())
+    n = 4000
+    assert a.count() == n and a.select("startup_id").distinct().count() == n
+    for c in syn.NULL_COLUMNS:
+        assert a.where(F.col(c).isNull()).count() == int(syn.NULL_SHARE * n)
+    stages = {s for s, _ in syn.STAGE_WEIGHTS}
+    assert {r[0] for r in a.select("funding_stage").distinct().collect()} <= stages
+    for stage, (lo, hi) in syn.TEAM_RANGE.items():
+        r = a.where(F.col("funding_stage") == stage).agg(F.min("team_size"), F.max("team_size")).first()
+        assert lo <= r[0] and r[1] <= hi
+    assert a.where(~F.col("high_traction").isin(0, 1)).count() == 0
+    # the flags follow the drawn location and sector
+    assert a.where((F.col("tier1_location") == 1)
+                   != F.col("location").isin("Silicon Valley", "NYC", "Boston")).count() == 0
