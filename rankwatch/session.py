@@ -57,8 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not base:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        # spark.checkpoint.dir cannot change in a running session; the context's folder can.
         base = tempfile.mkdtemp(prefix="rankwatch-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -13,8 +13,8 @@ TABLES = ["startups", "score_log", "score_requests", "model_scores", "model_runs
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", 8, app_name="rankwatch-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rankwatch-test-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rankwatch-test-ckpt-"))
     session.conf.set("spark.rankwatch.workDir", tempfile.mkdtemp(prefix="rankwatch-test-work-"))
     yield session
 
