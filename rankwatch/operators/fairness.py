@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwatch.operators.evaluation import SCORED_ROWS_SQL, precision_at_k
@@ -171,6 +171,19 @@ def fairness_audit(scored: DataFrame, k: int = 100) -> tuple[DataFrame, DataFram
     return overall.unionByName(dims).unionByName(cohort), details
 
 
+def rank_segments(segments: DataFrame) -> DataFrame:
+    """Judged segments of each dimension numbered by precision and by size, both descending,
+    with ties settled by segment name. The input has one row per segment, so the windows run
+    over a handful of rows per dimension."""
+    judged = segments.where(F.col("sufficient"))
+    by_precision = Window.partitionBy("dimension").orderBy(F.col("precision_at_k").desc(), "segment")
+    by_size = Window.partitionBy("dimension").orderBy(F.col("segment_size").desc(), "segment")
+    return judged.select(
+        "dimension", "segment", "precision_at_k", "segment_size",
+        F.row_number().over(by_precision).alias("precision_rank"),
+        F.row_number().over(by_size).alias("size_rank"))
+
+
 # Reference SQL (DuckDB) for the fairness queries, over the scored rows of
 # rankwatch.operators.evaluation.SCORED_ROWS_SQL.
 SEGMENTS_SQL = """,
@@ -253,6 +266,12 @@ FAIRNESS_DETAILS_SQL = "WITH" + SCORED_ROWS_SQL + SEGMENTS_SQL + """
 SELECT dimension AS category, segment, p AS precision, segment_size
 FROM qual"""
 
+RANK_SEGMENTS_SQL = "WITH" + SCORED_ROWS_SQL + SEGMENTS_SQL + """
+SELECT dimension, segment, p AS precision_at_k, segment_size,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY p DESC, segment) AS INTEGER) AS precision_rank,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY segment_size DESC, segment) AS INTEGER) AS size_rank
+FROM qual"""
+
 FAIRNESS_BY_RUN_SQL = """WITH
 scored_all AS (
   SELECT s.run_id, s.startup_id, s.score, t.high_traction, t.sector, t.location

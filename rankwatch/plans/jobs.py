@@ -116,6 +116,12 @@ def segment_precision_at_k(spark: SparkSession, tables_dir: str, run_id: str | N
     return fair.segment_precision(_one_run(spark, tables_dir, run_id), k)
 
 
+def rank_segments(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Sectors and locations ordered by their Precision@100 and by their size, as the audit
+    reports them."""
+    return fair.rank_segments(fair.segment_precision(_one_run(spark, tables_dir, run_id)))
+
+
 def segment_dispersion(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     segs = fair.segment_precision(_one_run(spark, tables_dir, run_id))
     return fair.segment_dispersion(segs).drop("all_above_floor")
