@@ -22,6 +22,19 @@ def test_forest_scores_validation_rows(spark, data_root):
     assert all(r["prediction"] == int(r["probability"] >= 0.5) for r in rows)
 
 
+def test_metrics_by_split_agree_with_validation_scores(spark, data_root):
+    from rankwatch.operators import evaluation as ev
+    from pyspark.sql import functions as F
+    d = f"{data_root}/sf0.001"
+    rows = {r["split"]: r for r in jobs.metrics_by_split(spark, d).collect()}
+    assert set(rows) == {"train", "validation"}
+    for r in rows.values():
+        assert all(r[c] is None or 0.0 <= r[c] <= 1.0 for c in
+                   ["precision_at_100", "roc_auc", "f1", "accuracy", "precision", "recall"])
+    scored = jobs.train_forest(spark, d).select("startup_id", "high_traction", F.col("probability").alias("score"))
+    assert math.isclose(rows["validation"]["roc_auc"], ev.roc_auc(scored).first()["roc_auc"], abs_tol=1e-12)
+
+
 def test_importances_and_coefficients(spark, data_root):
     d = f"{data_root}/sf0.001"
     imp = jobs.feature_importance(spark, d).collect()
