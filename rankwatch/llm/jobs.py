@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwatch.llm import contamination, content_sort, toxicity
+from rankwatch.llm import contamination, content_sort, near_duplicates, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document lie in passages of the benchmark, and from which items."""
     return contamination.contamination_report(
         table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_classes(table(spark, tables_dir, "documents")).drop("node")
