@@ -31,10 +31,13 @@ def _runs(docs: DataFrame, text: str, doc_id: str, columns: list[str], first_onl
         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{text}`").alias("text"),
         F.col(f"`{doc_id}`").alias("id"), F.length(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("size"))
     order = [F.col("size").desc(), F.col("id").asc_nulls_last()]
-    ranged = (packed.repartitionByRange(norm(F.col("text")), *order)
+    sha = lambda column: F.sha2(column.cast("binary"), 256)
+    # splitters hold the first bytes and the digest, so that the sampled keys stay small however long the texts are
+    head = lambda column: F.substring(column, 1, 32)
+    ranged = (packed.repartitionByRange(head(norm(F.col("text"))), sha(norm(F.col("text"))), *order)
               .select("row", "id", "size", norm(F.col("text")).alias("norm"))
-              .sortWithinPartitions("norm", *order)
-              .select("row", "id", "norm", F.sha2(F.col("norm").cast("binary"), 256).alias("sha")))
+              .select("*", head(F.col("norm")).alias("head"), sha(F.col("norm")).alias("sha"))
+              .sortWithinPartitions("head", "sha", *order).select("row", "id", "norm", "sha"))
     schema = (StructType().add("row", packed.schema["row"].dataType).add("sha", "string")
               .add("keep_id", packed.schema["id"].dataType).add("n", "long").add("part", "integer")
               .add("lead", "boolean").add("edge", "boolean"))
