@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwatch.llm import contamination, content_sort, near_duplicates, toxicity
+from rankwatch.llm import contamination, content_sort, language_model, near_duplicates, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document and whether it is the one that stays."""
     return near_duplicates.near_duplicate_classes(table(spark, tables_dir, "documents")).drop("node")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model trained on six sevenths of them, and under plain frequencies."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = id_remainder("doc_id", 7) == 2
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "found.n_tokens", "found.n_known",
+        F.lit(int(model["total"].sum())).cast("long").alias("train_tokens"), "found.base_score", "found.score")
