@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankwatch.llm.storage import saved
+from rankwatch.llm.storage import saved, sent_if_small
 from rankwatch.llm.words import Hashed, chunks, combine, lists, map_texts, mix
 
 #: Words in a shingle, registers of a signature, registers in a band. At similarity 0.8 a pair misses all bands once in 5,000.
@@ -30,6 +30,8 @@ BANDS = REGISTERS // ROWS
 SPLITS = 6
 SIMILARITY = 0.8
 
+#: Arrivals drawn at once, which bounds a task's memory.
+_DRAWS = 1 << 19
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,7 +70,7 @@ def sketch(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, docs: int,
         time, drawn = at[:, -1], drawn + step
         open_ = time < least.reshape(docs, registers).max(axis=1)[doc]
         doc, element, weight, time = doc[open_], element[open_], weight[open_], time[open_]
-        step = min(2 * step if drawn > 2 else 1, 256)
+        step = max(1, min(2 * step if drawn > 2 else 1, _DRAWS // max(1, len(doc))))
     out = np.zeros(docs * registers, dtype=np.uint64)
     for slot, came, who in log:
         won = came == least[slot]
@@ -85,33 +87,44 @@ def _node(words: Hashed) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """id, node (equal word sequences share it), shingles (set, as 32-bit hashes) and band hashes of every document."""
+    """id, node (equal word sequences share it; 0 without words) and band hashes of every document."""
 
     def make(column: pa.Array) -> list[pa.Array]:
-        nodes, sets, sizes, bands, banded = [], [], [], [], []
+        nodes, bands, banded = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for _, _, words in chunks(column):
             n = len(words.first) - 1
-            doc, gram, weight = shingle_weights(words)
-            registers = sketch(doc, gram, weight, n)[:, :BANDS * ROWS].reshape(n, BANDS, ROWS)
+            registers = sketch(*shingle_weights(words), n)[:, :BANDS * ROWS].reshape(n, BANDS, ROWS)
             band = np.zeros((n, BANDS), dtype=np.uint64)
             for k in range(ROWS):
                 band = mix(band * np.uint64(3) + registers[:, :, k])
             full = np.diff(words.first) > 0
             nodes.append(_node(words))
-            sets.append((gram >> np.uint64(32)).astype(np.uint32).view(np.int32))
-            sizes.append(np.bincount(doc, minlength=n))
             bands.append(mix(band + np.arange(BANDS, dtype=np.uint64))[full].ravel())
             banded.append(np.where(full, BANDS, 0))
-        if not nodes:
-            return [pa.array([], pa.int64()), pa.array([], pa.list_(pa.int32())), pa.array([], pa.list_(pa.int64()))]
-        return [pa.array(np.concatenate(nodes).view(np.int64)), lists(np.concatenate(sets), np.concatenate(sizes), pa.int32()),
+        return [pa.array(np.concatenate(nodes).view(np.int64)),
                 lists(np.concatenate(bands).view(np.int64), np.concatenate(banded), pa.int64())]
 
-    fields = "node long, shingles array<int>, bands array<long>"
-    found = map_texts(docs, text, [doc_id], fields, make)
+    found = map_texts(docs, text, [doc_id], "node long, bands array<long>", make)
     return found.select(F.col(f"`{doc_id}`").alias("id"), "found.*")
 
 
+def shingle_sets(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """node, shingles (a set of 32-bit hashes) of the ``wanted`` nodes, one row each."""
+
+    def make(column: pa.Array) -> list[pa.Array]:
+        nodes, sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for _, _, words in chunks(column):
+            doc, gram, _ = shingle_weights(words)
+            nodes.append(_node(words))
+            sets.append((gram >> np.uint64(32)).astype(np.uint32))
+            sizes.append(np.bincount(doc, minlength=len(words.first) - 1))
+        return [pa.array(np.concatenate(nodes).view(np.int64)),
+                lists(np.concatenate(sets).view(np.int32), np.concatenate(sizes), pa.int32())]
+
+    found = map_texts(docs, text, [], "node long, shingles array<int>", make)
+    return found.select("found.*").join(sent_if_small(wanted), "node", "left_semi").dropDuplicates(["node"])
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node, class (its smallest connected node) of every node in ``edges`` (a, b), by large-star and small-star steps.
 
@@ -152,19 +165,28 @@ def _leader_pairs(keys: DataFrame) -> DataFrame:
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
 
 
-def node_classes(nodes: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """node, class of every node that is linked to another. nodes: node, shingles, bands (one row per node)."""
-    first = nodes.select("node", F.explode("bands").alias("bucket"), F.col("node").alias("class"))
-    links = saved(_verified(saved(_leader_pairs(first), "pairs"), nodes, least), "links")
+def node_classes(docs: DataFrame, text: str, rows: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """node, class of every node that is linked to another. rows: the sketches of ``docs``."""
+    every = rows.select("node", F.explode("bands").alias("bucket"))
+    shared = (every.groupBy("bucket").agg(F.min("node").alias("c0"), F.max("node").alias("c1"))
+              .where("c0 != c1").select("bucket"))
+    keys = saved(every.join(sent_if_small(saved(shared, "buckets")), "bucket", "left_semi").distinct(), "keys")
+    wanted = saved(keys.select("node").distinct(), "candidates")
+    sets = saved(shingle_sets(docs, text, wanted), "sets")
+    links = saved(_verified(saved(_leader_pairs(keys.withColumn("class", F.col("node"))), "pairs"), sets, least), "links")
     classes = components(links)
+    bands = None
     for start in range(1, BANDS, SPLITS):
-        known = nodes.select("node", "bands").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        mixed = (known.select(F.explode("bands").alias("bucket"), "class").groupBy("bucket")
-                 .agg(F.min("class").alias("c0"), F.max("class").alias("c1")).where("c0 != c1").select("bucket"))
-        splits = ", ".join(f"xxhash64(bucket, bands[(place + {k}) % {BANDS}])" for k in range(start, min(start + SPLITS, BANDS)))
-        finer = (known.select("node", "class", "bands", F.posexplode("bands").alias("place", "bucket")).join(mixed, "bucket")
-                 .select("node", "class", F.explode(F.expr(f"array({splits})")).alias("bucket")))
-        more = saved(_verified(saved(_leader_pairs(finer), "pairs"), nodes, least), "links")
+        known = keys.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        mixed = saved(known.groupBy("bucket").agg(F.min("class").alias("c0"), F.max("class").alias("c1"))
+                      .where("c0 != c1").select("bucket").join(known, "bucket"), "mixed")
+        if bands is None:
+            bands = saved(rows.join(sent_if_small(saved(mixed.select("node").distinct(), "candidates")), "node", "left_semi")
+                          .select("node", "bands").dropDuplicates(["node"]), "bands")
+        further = ", ".join(f"xxhash64(bucket, bands[(place + {k}) % {BANDS}])" for k in range(start, min(start + SPLITS, BANDS)))
+        finer = (mixed.join(bands, "node").withColumn("place", F.expr("array_position(bands, bucket) - 1"))
+                 .select("node", "class", F.explode(F.expr(f"array({further})")).alias("bucket")))
+        more = saved(_verified(saved(_leader_pairs(finer), "pairs"), sets, least), "links")
         if more.isEmpty():
             break
         links = links.unionByName(more)
@@ -179,9 +201,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     linked only if their words are equal. Rows that repeat an id and its words share their fate.
     """
     rows = saved(sketches(docs, text, doc_id), "sketches")
-    nodes = saved(rows.where("node != 0").select("node", "shingles", "bands").dropDuplicates(["node"]), "nodes")
     own = rows.where("node != 0").groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-    own = saved(own.join(node_classes(nodes, least), "node", "left").withColumn("class", F.coalesce("class", "node")), "members")
+    own = saved(own.join(node_classes(docs, text, rows, least), "node", "left").withColumn("class", F.coalesce("class", "node")), "members")
     whole = own.groupBy("class").agg(F.min(F.struct("id", "node")).alias("first"), F.sum("n").alias("size"))
     member = own.join(whole, "class").select("node", "n", "first", "size")
     # a node with a thousandth of all rows is joined by broadcast: there are at most a thousand of them

@@ -5,9 +5,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankwatch.session import work_dir
 
+#: Rows of a narrow table (a few numbers each) that are sent to every executor instead of shuffling the other side.
+BROADCAST_ROWS = 2_000_000
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write df as Parquet under the shared work folder and read it back; the folder is new on every call."""
@@ -15,3 +19,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """df marked for broadcast if it has at most ``rows`` rows; else as it is, for a shuffled join."""
+    return F.broadcast(df) if df.count() <= rows else df

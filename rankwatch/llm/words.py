@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text hashed at once; a longer document is a chunk of its own.
 CHUNK_BYTES = 1 << 20
+#: Documents hashed at once.
+CHUNK_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -94,6 +96,7 @@ def chunks(column: pa.Array, inside: np.ndarray = WORDS) -> Iterator[tuple[int,
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
+        stop = min(stop, row + CHUNK_ROWS, len(column))
         yield row, stop, hash_words(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], inside)
         row = stop
 
