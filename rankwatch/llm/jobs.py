@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwatch.llm import contamination, content_sort, language_model, near_duplicates, toxicity
+from rankwatch.llm import contamination, content_sort, language_model, licenses, main_text, near_duplicates, pieces, sharding, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,30 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "found.n_tokens", "found.n_known",
         F.lit(int(model["total"].sum())).cast("long").alias("train_tokens"), "found.base_score", "found.score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, so that no shard is over 64 MB."""
+    return sharding.assign_shards(table(spark, tables_dir, "documents"))
+
+
+def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document, with the places of the phrases counted."""
+    found = licenses.find_licenses(table(spark, tables_dir, "documents"), ["doc_id"])
+    starts, base = F.col("found.places.start"), F.array_sort(F.array_distinct("found.places.label"))
+    return found.select(
+        "doc_id", "found.n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), F.array_join(base, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, "found.notices")), ",").alias("labels"), "found.score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_text(table(spark, tables_dir, "pages"), ["page_id", "url"]).select(
+        "page_id", "url", "found.text", F.length("found.text").cast("long").alias("n_chars"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    found = pieces.encode(table(spark, tables_dir, "documents"), ["doc_id"], pieces.load_model())
+    return found.select("doc_id", F.size("found.ids").alias("n_pieces"), "found.ids", "found.round_trip")

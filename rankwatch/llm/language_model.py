@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankwatch.llm.storage import saved
+from rankwatch.llm.storage import most_frequent, saved
 from rankwatch.llm.words import TOKENS, Hashed, chunks, lists, map_texts, mix
 
 #: Frequent tokens with a class of their own, and classes that the others share.
@@ -139,11 +139,7 @@ def train(docs: DataFrame, text: str = "text") -> dict:
     Null texts count as empty; an empty table gives a model that has seen no token.
     """
     counts = saved(token_counts(docs, text), "token-counts")
-    # the lowest count of a head token, from how many tokens share each count
-    steps = Window.orderBy(F.desc("n"))
-    least = (counts.groupBy("n").agg(F.count("*").alias("tokens")).select(
-        "n", F.sum("tokens").over(steps).alias("above")).where(F.col("above") <= HEAD).agg(F.min("n")).first()[0])
-    head = counts.where(F.col("n") >= F.lit(least)).toPandas().sort_values(["n", "token"], ascending=[False, True], ignore_index=True)
+    head = most_frequent(counts, HEAD).toPandas().sort_values(["n", "token"], ascending=[False, True], ignore_index=True)
     singles = np.sort(head["token"].to_numpy(dtype=np.int64)[:SINGLES].view(np.uint64))
     singles = np.concatenate([singles, np.full(SINGLES - len(singles), 2**64 - 1, dtype=np.uint64)])
     order = np.argsort(head["token"].to_numpy(dtype=np.int64).view(np.uint64))

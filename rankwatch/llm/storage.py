@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwatch.session import work_dir
@@ -24,3 +24,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """df marked for broadcast if it has at most ``rows`` rows; else as it is, for a shuffled join."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def most_frequent(counts: DataFrame, rows: int) -> DataFrame:
+    """Rows of ``counts`` with the highest n, at most ``rows`` of them; rows of equal n stay together.
+
+    The lowest n that is taken follows from how many rows share each n, so nothing is sorted or gathered.
+    """
+    above = F.sum("rows").over(Window.orderBy(F.desc("n")))
+    least = (counts.groupBy("n").agg(F.count("*").alias("rows")).select("n", above.alias("above"))
+             .where(F.col("above") <= rows).agg(F.min("n")).first()[0])
+    return counts.where(F.col("n") >= F.lit(least))
