@@ -15,7 +15,7 @@ from rankwatch.llm.storage import saved
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that the clause grammar scores 0.5 or more."""
-    return toxicity.score(docs, toxicity_model(spark, docs, tables_dir), docs.columns).where("found.score < 0.5").drop("found")
+    return toxicity.score(docs, toxicity_model(spark, docs, tables_dir), docs.columns).where("_found.score < 0.5").drop("_found")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Id and piece ids of every document."""
-    return pieces.encode(docs, ["doc_id"], pieces.load_model()).select("doc_id", "found.ids")
+    return pieces.encode(docs, ["doc_id"], pieces.load_model()).select("doc_id", "_found.ids")
 
 
 STAGES = [

@@ -36,7 +36,7 @@ def item_windows(items: DataFrame, text: str, item_id: str, width: int) -> DataF
         return [pa.array(rows, type=pa.list_(pa.list_(pa.int64())))]
 
     return map_texts(items, text, [item_id], "windows array<array<long>>", cut).select(
-        F.col(f"`{item_id}`").cast("string").alias("item"), F.explode("found.windows").alias("window"))
+        F.col(f"`{item_id}`").cast("string").alias("item"), F.explode("_found.windows").alias("window"))
 
 
 def word_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
@@ -55,7 +55,7 @@ def word_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
         return [lists(known[seen].view(np.int64), size, pa.int64()), lists(total[seen], size, pa.int64())]
 
     found = map_texts(docs, text, [], "word array<long>, n array<long>", count)
-    return (found.where("size(found.word) > 0").select(F.explode(F.arrays_zip("found.word", "found.n")).alias("x"))
+    return (found.where("size(_found.word) > 0").select(F.explode(F.arrays_zip("_found.word", "_found.n")).alias("x"))
             .groupBy("x.word").agg(F.sum("x.n").alias("n")))
 
 
@@ -141,8 +141,8 @@ def find_passages(docs: DataFrame, items: DataFrame, keep: list[str], text: str
             return [pa.array(n_words, pa.int64()), pa.array(spans, kind), pa.array(names, pa.list_(pa.string()))]
 
         result = map_texts(result, text, [c for c in result.columns if c != "_passages"], _FOUND, find,
-                           ["_passages"]).withColumnRenamed("found", "_passages")
-    return result.select(*[F.col(f"`{c}`") for c in keep], F.col("_passages").alias("found"))
+                           ["_passages"]).withColumnRenamed("_found", "_passages")
+    return result.select(*[F.col(f"`{c}`") for c in keep], F.col("_passages").alias("_found"))
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -158,14 +158,14 @@ def _merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
 def contamination_report(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """One row per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated."""
     found = find_passages(docs, items, [doc_id])
-    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
-    ids = F.array_sort("found.items")
+    n_hit = F.aggregate("_found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    ids = F.array_sort("_found.items")
     return found.select(
-        F.col(f"`{doc_id}`").alias("doc_id"), F.col("found.n_words").alias("n_words"), n_hit.alias("n_hit"),
+        F.col(f"`{doc_id}`").alias("doc_id"), F.col("_found.n_words").alias("n_words"), n_hit.alias("n_hit"),
         F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents, with all their columns, in which no window of an item occurs."""
-    return find_passages(docs, items, docs.columns).where("size(found.spans) = 0").drop("found")
+    return find_passages(docs, items, docs.columns).where("size(_found.spans) = 0").drop("_found")

@@ -32,7 +32,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document: doc_id, held_out, score, predicted."""
     docs = table(spark, tables_dir, "documents")
     found = toxicity.score(docs, toxicity_model(spark, docs, tables_dir), ["doc_id"])
-    score = F.col("found.score")
+    score = F.col("_found.score")
     return found.select("doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"),
                         (score >= 0.5).cast("int").alias("predicted"))
 
@@ -54,8 +54,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 7) == 2
     model = language_model.train(docs.where(~held_out))
     return language_model.score(docs, model, ["doc_id"]).select(
-        "doc_id", held_out.alias("held_out"), "found.n_tokens", "found.n_known",
-        F.lit(int(model["total"].sum())).cast("long").alias("train_tokens"), "found.base_score", "found.score")
+        "doc_id", held_out.alias("held_out"), "_found.n_tokens", "_found.n_known",
+        F.lit(int(model["total"].sum())).cast("long").alias("train_tokens"), "_found.base_score", "_found.score")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,20 +66,20 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document, with the places of the phrases counted."""
     found = licenses.find_licenses(table(spark, tables_dir, "documents"), ["doc_id"])
-    starts, base = F.col("found.places.start"), F.array_sort(F.array_distinct("found.places.label"))
+    starts, base = F.col("_found.places.start"), F.array_sort(F.array_distinct("_found.places.label"))
     return found.select(
-        "doc_id", "found.n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        "doc_id", "_found.n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), F.array_join(base, ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base, "found.notices")), ",").alias("labels"), "found.score")
+        F.array_join(F.array_sort(F.array_union(base, "_found.notices")), ",").alias("labels"), "_found.score")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.main_text(table(spark, tables_dir, "pages"), ["page_id", "url"]).select(
-        "page_id", "url", "found.text", F.length("found.text").cast("long").alias("n_chars"))
+        "page_id", "url", "_found.text", F.length("_found.text").cast("long").alias("n_chars"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     found = pieces.encode(table(spark, tables_dir, "documents"), ["doc_id"], pieces.load_model())
-    return found.select("doc_id", F.size("found.ids").alias("n_pieces"), "found.ids", "found.round_trip")
+    return found.select("doc_id", F.size("_found.ids").alias("n_pieces"), "_found.ids", "_found.round_trip")

@@ -77,7 +77,7 @@ def token_counts(docs: DataFrame, text: str) -> DataFrame:
                 lists(n.astype(np.int32), size, pa.int32())]
 
     found = map_texts(docs, text, [], "token array<long>, tail array<short>, n array<int>", count)
-    return (found.where("size(found.token) > 0").select(F.explode(F.arrays_zip("found.token", "found.tail", "found.n")).alias("x"))
+    return (found.where("size(_found.token) > 0").select(F.explode(F.arrays_zip("_found.token", "_found.tail", "_found.n")).alias("x"))
             .groupBy("x.token").agg(F.min("x.tail").alias("tail"), F.sum("x.n").alias("n")))
 
 
@@ -193,11 +193,11 @@ def score(docs: DataFrame, model: dict, keep: list[str], text: str = "text") ->
 
     fields = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
     part = saved(map_texts(docs, text, keep, fields, measure).select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), "found", F.monotonically_increasing_id().alias("row")), "scored")
+        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), "_found", F.monotonically_increasing_id().alias("row")), "scored")
     # a rare token adds log10(n + 1) to both scores, and nothing where training never saw it
-    rare = (part.select("row", F.explode("found.rare").alias("token")).join(model["counts"], "token")
+    rare = (part.select("row", F.explode("_found.rare").alias("token")).join(model["counts"], "token")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.round(F.log10(F.col("n") + 1) * 1e9).cast("long")).alias("gain")))
     more, gain = F.coalesce("more", F.lit(0)), F.coalesce(F.col("gain") / 1e9, F.lit(0.0))
     return part.join(rare, "row", "left").select("kept.*", F.struct(
-        F.col("found.n_tokens"), (F.col("found.n_known") + more).alias("n_known"),
-        (F.col("found.base_score") + gain).alias("base_score"), (F.col("found.score") + gain).alias("score")).alias("found"))
+        F.col("_found.n_tokens"), (F.col("_found.n_known") + more).alias("n_known"),
+        (F.col("_found.base_score") + gain).alias("base_score"), (F.col("_found.score") + gain).alias("score")).alias("_found"))

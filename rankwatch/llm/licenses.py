@@ -97,4 +97,4 @@ def find_licenses(docs: DataFrame, keep: list[str], text: str = "text", phrases:
         F.first("kept").alias("kept"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list(exact)).alias("places"),
         F.collect_set(F.when(~F.col("exact") & (F.size("starts") > 0), F.col("label"))).alias("notices"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
-    ).select("kept.*", F.struct("n_words", "places", "notices", "score").alias("found"))
+    ).select("kept.*", F.struct("n_words", "places", "notices", "score").alias("_found"))

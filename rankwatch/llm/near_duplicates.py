@@ -105,7 +105,7 @@ def sketches(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
                 lists(np.concatenate(bands).view(np.int64), np.concatenate(banded), pa.int64())]
 
     found = map_texts(docs, text, [doc_id], "node long, bands array<long>", make)
-    return found.select(F.col(f"`{doc_id}`").alias("id"), "found.*")
+    return found.select(F.col(f"`{doc_id}`").alias("id"), "_found.*")
 
 
 def shingle_sets(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def shingle_sets(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
                 lists(np.concatenate(sets).view(np.int32), np.concatenate(sizes), pa.int32())]
 
     found = map_texts(docs, text, [], "node long, shingles array<int>", make)
-    return found.select("found.*").join(sent_if_small(wanted), "node", "left_semi").dropDuplicates(["node"])
+    return found.select("_found.*").join(sent_if_small(wanted), "node", "left_semi").dropDuplicates(["node"])
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -228,5 +228,5 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     gone = near_duplicate_classes(docs, text, doc_id, least).where("not kept").select(
         F.col("doc_id").alias("_gone_id"), F.col("node").alias("_gone_node")).distinct()
     known = map_texts(docs, text, docs.columns, "node long", nodes)
-    same = known[doc_id].eqNullSafe(F.col("_gone_id")) & (known["found.node"] == F.col("_gone_node"))
-    return known.join(gone, same, "left_anti").drop("found")
+    same = known[doc_id].eqNullSafe(F.col("_gone_id")) & (known["_found.node"] == F.col("_gone_node"))
+    return known.join(gone, same, "left_anti").drop("_found")

@@ -28,7 +28,7 @@ from rankwatch.llm.words import map_texts
 FREQUENT, LONG = 200_000, 40
 SPACE = "▁"
 _PUNCTUATION = r"!-/:-@\[-`{-~"
-UNITS = f"{SPACE}?[^{SPACE}\\x00-\\x20{_PUNCTUATION}]+|{SPACE}?[{_PUNCTUATION}]+|{SPACE}+(?={SPACE})|{SPACE}|[\\x00-\\x20]"
+UNITS = f"{SPACE}?[^{SPACE}\\x00-\\x20{_PUNCTUATION}]+|{SPACE}?[{_PUNCTUATION}]+|{SPACE}+(?={SPACE}[^{SPACE}\\x00-\\x20])|{SPACE}+|[\\x00-\\x20]"
 _UNKNOWN = -1e10
 
 

@@ -163,7 +163,7 @@ def _learn_words(rows: DataFrame) -> dict:
 
     spark = rows.sparkSession
     seen = (map_texts(rows, "text", [], "key array<long>, n array<long>, size array<long>", totals, ["toxic"])
-            .where("size(found.key) > 0").select(F.explode(F.arrays_zip("found.key", "found.n", "found.size")).alias("x"))
+            .where("size(_found.key) > 0").select(F.explode(F.arrays_zip("_found.key", "_found.n", "_found.size")).alias("x"))
             .groupBy("x.size", F.expr("shiftrightunsigned(x.key, 1)").alias("half"))
             .agg(F.sum(F.when(F.expr("x.key & 1 = 1"), F.col("x.n"))).alias("bad"), F.sum("x.n").alias("n")))
     likely = seen.where("bad >= 3 and bad >= 0.6 * n").orderBy(F.desc("bad"), "size", "half").limit(4 * MAX_LEARNED).collect()
@@ -193,7 +193,7 @@ def _learn_words(rows: DataFrame) -> dict:
     share = rows.agg(F.avg("toxic").alias("x")).first()["x"] or 0.0
     kinds = max(1, seen.count())
     tested = (map_texts(rows, "text", ["toxic"], "key array<long>, near array<long>, size array<long>", places, ["toxic"])
-              .select("toxic", F.explode(F.arrays_zip("found.key", "found.near", "found.size")).alias("x"))
+              .select("toxic", F.explode(F.arrays_zip("_found.key", "_found.near", "_found.size")).alias("x"))
               .select("toxic", "x.*").distinct().groupBy("size", "key")
               .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")))
     # log-likelihood of so many toxic places against chance, beyond the number of words that were tried
@@ -231,7 +231,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     rows = saved(docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
                  .join(F.broadcast(known.select(F.col(doc_id).alias("id"), "toxic")), "id").select("text", "toxic"), "labelled")
     learned = _learn_words(rows)
-    seen = _features(["toxic"], rows, "text", learned).select("toxic", "found.clauses").toPandas()
+    seen = _features(["toxic"], rows, "text", learned).select("toxic", "_found.clauses").toPandas()
     weights = np.array([3.0 if kind < NEGATED else 1.0 for kind in KINDS] + [-2.0])
     if seen["toxic"].nunique() > 1:
         weights = _fit(np.log1p(np.stack(seen["clauses"].to_numpy()).astype(float)), seen["toxic"].to_numpy(dtype=float))
@@ -251,5 +251,5 @@ def score(docs: DataFrame, model: dict, keep: list[str], text: str = "text") ->
     Null and empty texts hold no clause and get the score of the intercept.
     """
     found = _features(keep, docs, text, model["learned"])
-    clauses = F.col("found.clauses")
-    return found.withColumn("found", F.struct(_score(clauses, model["weights"]).alias("score"), clauses.alias("clauses")))
+    clauses = F.col("_found.clauses")
+    return found.withColumn("_found", F.struct(_score(clauses, model["weights"]).alias("score"), clauses.alias("clauses")))

@@ -123,15 +123,15 @@ def map_texts(df: DataFrame, text: str, keep: list[str], fields: str,
         *[F.col(c).alias(f"extra{i}") for i, c in enumerate(extra or [])],
     )
     found = StructType.fromDDL(fields)
-    schema = StructType().add("kept", packed.schema["kept"].dataType).add("found", found)
+    schema = StructType().add("kept", packed.schema["kept"].dataType).add("_found", found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = make(*batch.columns[1:])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.StructArray.from_arrays(made, names=found.names)], names=["kept", "found"])
+                [batch.column(0), pa.StructArray.from_arrays(made, names=found.names)], names=["kept", "_found"])
 
-    return packed.mapInArrow(run, schema).select("kept.*", "found")
+    return packed.mapInArrow(run, schema).select("kept.*", "_found")
 
 
 def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
