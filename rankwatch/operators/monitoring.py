@@ -212,8 +212,8 @@ def _cdf_table(weighted: DataFrame) -> DataFrame:
     cum = cum.join(F.broadcast(totals), "column_name")
     return cum.select(
         "column_name", "value", "b", "c", "nb", "nc", F.col("one_before").alias("idx"),
-        ((F.col("b_before") + F.col("b")) / F.col("nb")).alias("fb"),
-        ((F.col("c_before") + F.col("c")) / F.col("nc")).alias("fc"))
+        F.try_divide(F.col("b_before") + F.col("b"), F.col("nb")).alias("fb"),
+        F.try_divide(F.col("c_before") + F.col("c"), F.col("nc")).alias("fc"))
 
 
 def ks_drift(log: DataFrame) -> DataFrame:
@@ -268,9 +268,9 @@ def _chi_square(levels: DataFrame) -> DataFrame:
     j = levels.join(F.broadcast(tot), "column_name")
     g = F.col("nb") + F.col("nc")
     col_tot = F.col("b") + F.col("c")
-    eb = F.col("nb") * col_tot / g
-    ec = F.col("nc") * col_tot / g
-    cell = (F.col("b") - eb) ** 2 / eb + (F.col("c") - ec) ** 2 / ec
+    eb = F.try_divide(F.col("nb") * col_tot, g)
+    ec = F.try_divide(F.col("nc") * col_tot, g)
+    cell = F.try_divide((F.col("b") - eb) ** 2, eb) + F.try_divide((F.col("c") - ec) ** 2, ec)
     return j.groupBy("column_name").agg(
         F.sum(cell).alias("statistic"), F.first("levels").cast("int").alias("levels"),
         F.first("nb").alias("nb"), F.first("nc").alias("nc"))
@@ -302,8 +302,8 @@ def js_drift(log: DataFrame) -> DataFrame:
 def _js(weighted: DataFrame, levels: DataFrame, columns) -> DataFrame:
     tot = levels.groupBy("column_name").agg(F.sum("b").alias("nb"), F.sum("c").alias("nc"))
     j = levels.join(F.broadcast(tot), "column_name")
-    p = F.col("b") / F.col("nb")
-    q = F.col("c") / F.col("nc")
+    p = F.try_divide("b", "nb")
+    q = F.try_divide("c", "nc")
     m = (p + q) / 2
     term = (F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0))
             + F.when(q > 0, q * F.log(q / m)).otherwise(F.lit(0.0))) / 2
@@ -321,10 +321,10 @@ def _z_test(levels: DataFrame) -> DataFrame:
     first = levels.groupBy("column_name").agg(
         F.min("level").alias("level"), F.sum("b").alias("nb"), F.sum("c").alias("nc"))
     j = levels.join(F.broadcast(first), ["column_name", "level"])
-    p1 = F.col("b") / F.col("nb")
-    p2 = F.col("c") / F.col("nc")
-    pooled = (F.col("b") + F.col("c")) / (F.col("nb") + F.col("nc"))
-    se = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("nb") + F.lit(1.0) / F.col("nc")))
+    p1 = F.try_divide("b", "nb")
+    p2 = F.try_divide("c", "nc")
+    pooled = F.try_divide(F.col("b") + F.col("c"), F.col("nb") + F.col("nc"))
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), "nb") + F.try_divide(F.lit(1.0), "nc")))
     z = F.when(se > 0, (p1 - p2) / se).otherwise(F.lit(0.0))
     return j.select("column_name", normal_two_sided_udf(z).alias("p_value"))
 

@@ -8,6 +8,8 @@ These are the entry points a data team schedules; the operators they compose liv
 
 from __future__ import annotations
 
+import uuid
+
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -505,9 +507,10 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = tb.load_score_requests(spark, tables_dir)
     review = tb.load_review_segments(spark, tables_dir)
     responses, quarantined = scoring.score_requests(requests, review, model, run_id)
-    quarantined.write.mode("overwrite").parquet(work_dir(spark, "quarantine", "batch"))
-    responses.write.mode("overwrite").parquet(work_dir(spark, "responses", "batch"))
-    return spark.read.parquet(work_dir(spark, "responses", "batch"))
+    batch = uuid.uuid4().hex  # a folder for each call, so that earlier results stay readable
+    quarantined.write.parquet(work_dir(spark, "quarantine", batch))
+    responses.write.parquet(work_dir(spark, "responses", batch))
+    return spark.read.parquet(work_dir(spark, "responses", batch))
 
 
 

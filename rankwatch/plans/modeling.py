@@ -43,12 +43,19 @@ GRID = {"max_depth": [5, 7, 10, 15], "min_split": [20, 50, 100], "min_leaf": [10
 CV_FOLDS = 5
 
 
-def _key(spark: SparkSession, startups_id: str) -> tuple:
-    return (spark.sparkContext.applicationId, startups_id)
+def _key(spark: SparkSession, startups: DataFrame, source: str) -> tuple:
+    """The table's contents are part of the key, so that changed data is always trained on anew."""
+    state = startups.agg(F.count("*"), F.sum(F.xxhash64(*startups.columns).cast("decimal(38,0)"))).first()
+    return (spark.sparkContext.applicationId, source, *state)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def prepared_for(spark: SparkSession, startups: DataFrame, source: str) -> tr.Prepared:
-    key = _key(spark, source)
+    key = _key(spark, startups, source)
     if key not in _PREPARED:
         checkpoint_dir(spark)
         _PREPARED[key] = tr.prepare(startups)
@@ -57,7 +64,7 @@ def prepared_for(spark: SparkSession, startups: DataFrame, source: str) -> tr.Pr
 
 def fitted_for(spark: SparkSession, startups: DataFrame, source: str, family: str) -> tuple[tr.Prepared, tr.Fitted]:
     prepared = prepared_for(spark, startups, source)
-    key = _key(spark, source) + (family,)
+    key = _key(spark, startups, source) + (family,)
     if key not in _FITTED:
         _FITTED[key] = tr.fit(family, prepared)
     return prepared, _FITTED[key]
@@ -112,21 +119,16 @@ def train_production_model(spark: SparkSession, startups: DataFrame, source: str
 def load_serving_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, str]:
     """The saved model and its run id ('unknown' when no id was written)."""
     model = PipelineModel.load(model_dir + "/model")
-    try:
-        run_id = spark.read.text(model_dir + "/run_id").first()["value"]
-    except Exception:
-        run_id = None
-    return model, run_id or "unknown"
+    run_id = spark.read.text(model_dir + "/run_id").first() if _exists(spark, model_dir + "/run_id") else None
+    return model, run_id["value"] if run_id else "unknown"
 
 
 def ensure_serving_model(spark: SparkSession, startups: DataFrame, source: str, model_dir: str,
                          runs_path: str) -> tuple[PipelineModel, str]:
     """Load the saved production model, training and saving it first when none exists."""
-    try:
-        return load_serving_model(spark, model_dir)
-    except Exception:
+    if not _exists(spark, model_dir + "/model"):
         train_production_model(spark, startups, source, model_dir, runs_path)
-        return load_serving_model(spark, model_dir)
+    return load_serving_model(spark, model_dir)
 
 
 def _effective(setting: dict) -> tuple:

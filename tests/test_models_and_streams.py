@@ -82,3 +82,12 @@ def test_tracked_runs_are_numbered(spark, data_root):
     assert all(r["version"] >= 1 for r in runs)
     assert all(r["val_roc_auc"] is None or 0 <= r["val_roc_auc"] <= 1 for r in runs)
     assert not any(isinstance(r["val_f1"], float) and math.isnan(r["val_f1"]) for r in runs)
+
+
+def test_changed_data_is_trained_on_anew(spark, data_root):
+    from pyspark.sql import functions as F
+    from rankwatch.plans import modeling
+    table = tb.load_startups(spark, f"{data_root}/sf0.001")
+    more = table.unionByName(table.withColumn("startup_id", F.col("startup_id") + 10_000_000))
+    first, second = (modeling.prepared_for(spark, t, "one name").sizes for t in (table, more))
+    assert second["train"] == 2 * first["train"]

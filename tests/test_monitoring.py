@@ -63,3 +63,13 @@ def test_live_segments_skip_small_and_no_positive(spark):
     rows = [(i, i, "A", 1 if i < 4 else 0, 0.5) for i in range(10)] + [(20 + i, 20 + i, "S", 1, 0.9) for i in range(4)]
     out = {(r["dimension"], r["segment"]): r for r in mon.live_segment_precision(log(spark, rows)).collect()}
     assert ("sector", "S") not in out and out[("sector", "A")]["predicted_positive"] == 4
+
+
+def test_empty_windows_give_null_statistics(spark):
+    rows = [(i, i, "A" if i % 2 else "B", i % 2, 0.1 * (i % 10)) for i in range(40)]
+    half = F.when(F.col("log_id") >= 20, F.col("initial_funding"))
+    for lg in (log(spark, rows).withColumn("initial_funding", half), log(spark, rows).where("false")):
+        for drift, value in ((mon.ks_drift, "statistic"), (mon.wasserstein_drift, "distance"), (mon.chi_square_drift, "statistic"), (mon.js_drift, "distance")):
+            found = {r["column_name"]: r[value] for r in drift(lg).collect()}
+            assert found.get("initial_funding") is None
+        assert mon.drift_report(lg).count() > 0
