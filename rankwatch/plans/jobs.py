@@ -8,9 +8,8 @@ These are the entry points a data team schedules; the operators they compose liv
 
 from __future__ import annotations
 
-import uuid
-
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
