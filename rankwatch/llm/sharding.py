@@ -42,14 +42,22 @@ def assign_shards(docs: DataFrame, text: str = "text", key: str = "doc_id", limi
     while True:
         cells = saved(open_rows.groupBy(_prefix(F.col("address"), depth).alias("cell"))
                       .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n")), "cells")
-        levels = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftrightunsigned("cell", depth - d).alias("prefix"))
-                                     for d in range(above, depth + 1)]))
-        whole = (cells.select("cell", "bytes", "n", levels.alias("at")).groupBy("at")
-                 .agg(F.sum("bytes").alias("shard_bytes"), F.sum("n").alias("n"), F.collect_list("cell").alias("cells"))
-                 .where((F.col("shard_bytes") <= limit) | (F.col("n") == 1) | (F.col("at.depth") == 64)))
-        # the first depth at which a bucket fits is where its splitting stopped
-        shard = saved(whole.select(F.explode("cells").alias("cell"), "at.depth", "at.prefix", "shard_bytes").groupBy("cell")
-                      .agg(F.min(F.struct("depth", "prefix", "shard_bytes")).alias("to")), "directory")
+        at = lambda first, last: F.explode(F.array(*[
+            F.struct(F.lit(d).alias("depth"), F.shiftrightunsigned("cell", depth - d).alias("prefix")) for d in range(first, last + 1)]))
+        fitting = saved(cells.select("bytes", "n", at(above, depth).alias("at")).groupBy("at")
+                        .agg(F.sum("bytes").alias("shard_bytes"), F.sum("n").alias("n"))
+                        .where((F.col("shard_bytes") <= limit) | (F.col("n") == 1) | (F.col("at.depth") == 64))
+                        .select("at.*", "shard_bytes"), "fitting")
+        # splitting stopped at the buckets that fit while the one above them did not
+        parents = fitting.select((F.col("depth") + 1).alias("depth"), F.col("prefix").alias("above"))
+        directory = saved(fitting.withColumn("above", F.shiftrightunsigned("prefix", 1))
+                          .join(parents, ["depth", "above"], "left_anti").select("depth", "prefix", "shard_bytes"), "directory")
+        first, last = directory.agg(F.min("depth"), F.max("depth")).first()
+        shard = cells.limit(0).select("cell", F.lit(None).cast("struct<depth int, prefix long, shard_bytes long>").alias("to"))
+        if first is not None:
+            shard = saved(cells.select("cell", at(first, last).alias("at")).select("cell", "at.*")
+                          .join(sent_if_small(directory), ["depth", "prefix"])
+                          .select("cell", F.struct("depth", "prefix", "shard_bytes").alias("to")), "cells-to-shards")
         placed = open_rows.withColumn("cell", _prefix(F.col("address"), depth)).join(sent_if_small(shard), "cell", "left")
         done = placed.where("to is not null").select(
             F.col("key").alias(key), "bytes", F.when(F.col("to.depth") == 0, "").otherwise(
