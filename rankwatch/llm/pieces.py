@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
+from collections.abc import Iterator
 from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwatch.llm.storage import most_frequent, saved
@@ -29,6 +31,7 @@ FREQUENT, LONG = 200_000, 40
 SPACE = "▁"
 _PUNCTUATION = r"!-/:-@\[-`{-~"
 UNITS = f"{SPACE}?[^{SPACE}\\x00-\\x20{_PUNCTUATION}]+|{SPACE}?[{_PUNCTUATION}]+|{SPACE}+(?={SPACE}[^{SPACE}\\x00-\\x20])|{SPACE}+|[\\x00-\\x20]"
+_FIND = re.compile(UNITS).findall
 _UNKNOWN = -1e10
 
 
@@ -56,10 +59,23 @@ def load_model(path: str | None = None) -> Model:
                  max(map(len, scores)))
 
 
-def marked(text: Column) -> Column:
-    """The text with visible spaces and one more in front; empty stays empty."""
-    text = F.coalesce(text, F.lit(""))
-    return F.when(text == "", "").otherwise(F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE))))
+def text_units(text: str | None) -> list[str]:
+    """The units of a text with visible spaces and one more in front; none for null and empty texts."""
+    return _FIND(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def unit_counts(docs: DataFrame, text: str) -> DataFrame:
+    """unit, n: how often every unit occurs. Each batch is counted before the shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for value in batch.column(0):
+                found.update(text_units(value.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["unit", "n"])
+
+    counted = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "unit string, n long")
+    return counted.groupBy("unit").agg(F.sum("n").alias("n"))
 
 
 def lattice_cuts(units: DataFrame, model: Model) -> DataFrame:
@@ -155,18 +171,17 @@ def encode(docs: DataFrame, keep: list[str], model: Model, text: str = "text") -
     Null and empty texts have no pieces. Decoding turns the character that marks spaces into a space, so a text
     that holds it does not come back unchanged.
     """
-    units = docs.select(F.explode(F.regexp_extract_all(marked(F.col(f"`{text}`")), F.lit(UNITS), F.lit(0))).alias("unit"))
-    counts = saved(units.groupBy("unit").agg(F.count("*").alias("n")), "units")
+    counts = saved(unit_counts(docs, text), "units")
     frequent = most_frequent(counts, FREQUENT).where(F.length("unit") < LONG).select("unit")
     known = {r["unit"]: piece_ids(r["unit"], r["cuts"], model) for r in saved(lattice_cuts(frequent, model), "lattice").toLocalIterator()}
     sent = docs.sparkSession.sparkContext.broadcast((known, model, piece_bytes(model)))
 
     def run(column: pa.Array) -> list[pa.Array]:
         known, model, pieces = sent.value
-        ids, same, find = [], [], re.compile(UNITS).findall
+        ids, same = [], []
         for text in column:
             text, own = text.as_py(), []
-            for unit in find(SPACE + text.replace(" ", SPACE)) if text else ():
+            for unit in text_units(text):
                 own += known.get(unit) or piece_ids(unit, cut(unit, model), model)
             ids.append(np.array(own, dtype=np.int32))
             same.append(decode(own, pieces) == text)
