@@ -473,7 +473,13 @@ def train_production_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_tree_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, _ = mdl.tune_tree_grid_search(spark, _startups(spark, tables_dir), tables_dir)
+    """Every tree setting ranked by cross-validated ROC AUC; the best one is fitted on all training rows and saved."""
+    startups = _startups(spark, tables_dir)
+    table, best = mdl.tune_tree_grid_search(spark, startups, tables_dir)
+    prepared = mdl.prepared_for(spark, startups, tables_dir)
+    tuned = training.split_limited_tree(prepared.train, **best)
+    training.PipelineModel(stages=[*prepared.preprocessing.stages, *tuned.stages]).write().overwrite().save(
+        f"{_models_dir(spark, tables_dir)}/tuned_decision_tree")
     return table
 
 

@@ -16,7 +16,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,46 +130,53 @@ def ensure_serving_model(spark: SparkSession, startups: DataFrame, source: str,
     return load_serving_model(spark, model_dir)
 
 
-def _effective(setting: dict) -> tuple:
-    return (setting["max_depth"], tr.tree_min_instances(setting["min_split"], setting["min_leaf"]),
-            setting["criterion"])
+def _leaf_auc(leaves: list, scores: list[float]) -> float:
+    """ROC AUC (ties count one half) from rows of leaf, positives, negatives; 0.5 where a class is absent."""
+    by: dict[float, list[int]] = {}
+    for leaf, pos, neg in leaves:
+        both = by.setdefault(scores[int(leaf)], [0, 0])
+        both[0] += pos
+        both[1] += neg
+    below = won = 0
+    for _, (pos, neg) in sorted(by.items()):
+        won += pos * (below + neg / 2)
+        below += neg
+    pairs = sum(pos for pos, _ in by.values()) * below
+    return won / pairs if pairs else 0.5
 
 
 def tune_tree_grid_search(spark: SparkSession, startups: DataFrame, source: str,
                           parallelism: int = 8) -> tuple[DataFrame, dict]:
     """Cross-validated ROC AUC of every grid setting; returns (ranked table, best setting).
 
-    Folds are exact stratified folds of the training rows. Settings that give Spark the same
-    tree (the row limits map onto one per-child minimum) are fitted once. Fits run as
-    concurrent Spark jobs.
+    Folds are exact stratified folds of the training rows. Settings that differ only in the rows
+    needed to split share one fit, from which each cuts its own tree. Fits run as concurrent Spark jobs.
     """
     prepared = prepared_for(spark, startups, source)
     folds = samp.stratified_folds(prepared.train.select(KEY, LABEL)).select(KEY, "fold")
     data = prepared.train.join(folds, KEY).persist()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=tr.TARGET,
-                                              metricName="areaUnderROC", numBins=0)
     settings = [dict(zip(GRID, vals)) for vals in itertools.product(*GRID.values())]
-    distinct = sorted({_effective(s) for s in settings})
+    grown = list(itertools.product(GRID["max_depth"], GRID["min_leaf"], GRID["criterion"]))
 
     def run(task):
-        (depth, min_inst, crit), k = task
-        est = tr.tree(depth, 2 * min_inst, min_inst, crit)
-        fit_rows = data.where(F.col("fold") != k)
-        model = est.fit(fit_rows)
-        held = evaluator.evaluate(model.transform(data.where(F.col("fold") == k)))
-        train_auc = evaluator.evaluate(model.transform(fit_rows))
-        return (depth, min_inst, crit), k, held, train_auc
-
-    tasks = [(e, k) for e in distinct for k in range(CV_FOLDS)]
+        (depth, leaf, crit), k = task
+        model = tr.tree(depth, 2 * leaf, leaf, crit).fit(data.where(F.col("fold") != k)).setLeafCol("leaf")
+        counts = (model.transform(data).groupBy((F.col("fold") == k).alias("held"), "leaf")
+                  .agg(F.count_if(F.col(tr.TARGET) == 1).alias("pos"), F.count_if(F.col(tr.TARGET) == 0).alias("neg")).collect())
+        for split in GRID["min_split"]:
+            scores = tr.leaf_probabilities(model, split)
+            held, train = ([r[1:] for r in counts if r["held"] == side] for side in (True, False))
+            yield (depth, split, leaf, crit), (_leaf_auc(held, scores), _leaf_auc(train, scores))
+
+    by = {}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, tasks))
+        for found in pool.map(lambda task: list(run(task)), [(g, k) for g in grown for k in range(CV_FOLDS)]):
+            for setting, aucs in found:
+                by.setdefault(setting, []).append(aucs)
     data.unpersist()
-    by = {}
-    for eff, _, held, train_auc in results:
-        by.setdefault(eff, []).append((held, train_auc))
     rows = []
     for s in settings:
-        vals = by[_effective(s)]
+        vals = by[(s["max_depth"], s["min_split"], s["min_leaf"], s["criterion"])]
         held = [v[0] for v in vals]
         mean = sum(held) / len(held)
         std = math.sqrt(sum((h - mean) ** 2 for h in held) / len(held))
@@ -194,7 +200,7 @@ def compare_models(spark: SparkSession, startups: DataFrame, source: str, out_di
     prepared = prepared_for(spark, startups, source)
     models = {f: fitted_for(spark, startups, source, f)[1].model for f in MODEL_FAMILIES}
     _, best = tune_tree_grid_search(spark, startups, source)
-    models["tuned_decision_tree"] = tr.tree(**best).fit(prepared.train)
+    models["tuned_decision_tree"] = tr.split_limited_tree(prepared.train, **best)
     scores = {name: tr.score_split(models[name], prepared.validation) for name in COMPARED}
     rows = []
     for name in COMPARED:

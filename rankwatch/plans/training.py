@@ -182,9 +182,41 @@ def probability_of_one(scored: DataFrame) -> DataFrame:
     return scored.withColumn("p1", vector_to_array(F.col("probability")).getItem(1))
 
 
+def leaf_probabilities(model, min_split: int) -> list[float]:
+    """Probability of class 1 by leaf number, with every node of fewer than ``min_split`` rows taken as a leaf.
+
+    A node's split does not depend on the nodes below it, so this is the tree that ``min_split`` would have grown.
+    """
+    found = []
+
+    def walk(node, above: float | None) -> None:
+        stats = node.impurityStats()
+        weights = list(stats.stats())
+        own = weights[1] / sum(weights) if len(weights) > 1 else 0.0
+        if above is None and stats.rawCount() < min_split:
+            above = own
+        if node.subtreeDepth() == 0:
+            found.append(own if above is None else above)
+        else:
+            walk(node.leftChild(), above)
+            walk(node.rightChild(), above)
+
+    walk(model._call_java("rootNode"), None)
+    return found
+
+
+def split_limited_tree(train: DataFrame, max_depth: int, min_split: int, min_leaf: int, criterion: str) -> PipelineModel:
+    """A tree under separate limits for splitting and for leaves; ``p1`` is its probability of class 1."""
+    model = tree(max_depth, 2 * min_leaf, min_leaf, criterion).fit(train).setLeafCol("leaf")
+    values = ", ".join(f"{p!r}D" for p in leaf_probabilities(model, min_split))
+    lookup = SQLTransformer(statement=f"SELECT *, element_at(array({values}), int(leaf) + 1) AS p1 FROM __THIS__")
+    return PipelineModel(stages=[model, lookup])
+
+
 def score_split(model, frame: DataFrame) -> DataFrame:
     """startup_id, high_traction, probability of class 1 and the 0.5 decision."""
-    s = probability_of_one(model.transform(frame))
+    s = model.transform(frame)
+    s = s if "p1" in s.columns else probability_of_one(s)
     return s.select(KEY, LABEL, F.col("p1").alias("probability"),
                     (F.col("p1") >= 0.5).cast("int").alias("prediction"))
 

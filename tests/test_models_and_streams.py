@@ -91,3 +91,24 @@ def test_changed_data_is_trained_on_anew(spark, data_root):
     more = table.unionByName(table.withColumn("startup_id", F.col("startup_id") + 10_000_000))
     first, second = (modeling.prepared_for(spark, t, "one name").sizes for t in (table, more))
     assert second["train"] == 2 * first["train"]
+
+
+def test_split_limit_and_leaf_limit_are_separate(spark, data_root):
+    """With 100 rows to split and 10 a leaf, a leaf may hold 10 to 49 rows, and no smaller node is split."""
+    from pyspark.sql import functions as F
+
+    from rankwatch.plans import training as tr
+    train = tr.prepare(tb.load_startups(spark, f"{data_root}/sf0.01")).train
+    model = tr.split_limited_tree(train, 10, 100, 10, "gini")
+    tree = model.stages[0]
+    scores = tr.leaf_probabilities(tree, 100)
+    assert len(set(tr.leaf_probabilities(tree, 1))) > len(set(scores)) > 1
+    rows = model.transform(train).groupBy("p1").agg(F.count("*").alias("n"), F.avg("label_value").alias("rate")).collect()
+    assert {r["p1"] for r in rows} == set(scores)
+    assert min(r["n"] for r in rows) >= 10 and any(r["n"] < 50 for r in rows)
+
+
+def test_every_grid_setting_is_ranked(spark, data_root):
+    rows = jobs.tune_tree_grid_search(spark, f"{data_root}/sf0.001").collect()
+    assert len({tuple(r)[:4] for r in rows}) == len(rows) == 72
+    assert min(r["rank"] for r in rows) == 1 and all(0 <= r["mean_cv_auc"] <= 1 for r in rows)
