@@ -11,14 +11,13 @@ result has a fixed size bound and goes to every task. Rare units are folded by t
 from __future__ import annotations
 
 import os
-import re
-from collections import Counter
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +28,11 @@ from rankwatch.llm.words import map_texts
 #: Frequent units that are encoded once and sent to every task, and the length from which a unit is left to its task.
 FREQUENT, LONG = 200_000, 40
 SPACE = "▁"
-_PUNCTUATION = r"!-/:-@\[-`{-~"
-UNITS = f"{SPACE}?[^{SPACE}\\x00-\\x20{_PUNCTUATION}]+|{SPACE}?[{_PUNCTUATION}]+|{SPACE}+(?={SPACE}[^{SPACE}\\x00-\\x20])|{SPACE}+|[\\x00-\\x20]"
-_FIND = re.compile(UNITS).findall
+#: Kinds of byte: a space, punctuation, a control character, and everything that words are made of.
+_SPACE, _MARK, _CONTROL, _LETTER = range(4)
+_KIND = np.full(256, _LETTER, dtype=np.uint8)
+_KIND[:32], _KIND[32] = _CONTROL, _SPACE
+_KIND[33:48] = _KIND[58:65] = _KIND[91:97] = _KIND[123:127] = _MARK
 _UNKNOWN = -1e10
 
 
@@ -59,9 +60,29 @@ def load_model(path: str | None = None) -> Model:
                  max(map(len, scores)))
 
 
-def text_units(text: str | None) -> list[str]:
-    """The units of a text with visible spaces and one more in front; none for null and empty texts."""
-    return _FIND(SPACE + text.replace(" ", SPACE)) if text else []
+def text_units(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct units of some texts, which of them stands at every place, and the first place of each text and of the end.
+
+    A text begins with one more space, and the model's own sign for a space counts as one. Empty texts have no units.
+    """
+    texts = pc.binary_join_element_wise(" ", pc.replace_substring(column.cast(pa.string()), SPACE, " "), "")
+    texts = pc.if_else(pc.equal(column, ""), "", texts)
+    _, spans, data = texts.buffers()
+    ends = np.frombuffer(spans, dtype=np.int32)[:len(texts) + 1]
+    data = np.frombuffer(data or b"", dtype=np.uint8)[:ends[-1]]
+    # a control character stands for the outside of a text
+    kind = np.full(len(data) + 2, _CONTROL, dtype=np.uint8)
+    kind[1:-1] = _KIND[data]
+    before, own, after = kind[:-2].copy(), kind[1:-1], kind[2:].copy()
+    inner = ends[(ends > 0) & (ends < len(data))]
+    before[inner], after[inner - 1] = _CONTROL, _CONTROL
+    solid = (own == _MARK) | (own == _LETTER)
+    # the last of several spaces belongs to the word that follows
+    begins = (own == _CONTROL) | (before == _CONTROL) | (solid & (before != _SPACE) & (before != own)) | (
+        (own == _SPACE) & ((before != _SPACE) | (after == _MARK) | (after == _LETTER)))
+    places = np.flatnonzero(begins).astype(np.int32)
+    units = pa.Array.from_buffers(pa.string(), len(places), [None, pa.py_buffer(np.append(places, ends[-1])), pa.py_buffer(data)]).dictionary_encode()
+    return pc.replace_substring(units.dictionary, " ", SPACE), units.indices.to_numpy(), np.searchsorted(places, ends)
 
 
 def unit_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -69,12 +90,10 @@ def unit_counts(docs: DataFrame, text: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[str] = Counter()
-            for value in batch.column(0):
-                found.update(text_units(value.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["unit", "n"])
+            units, which, _ = text_units(batch.column(0))
+            yield pa.RecordBatch.from_arrays([units, pa.array(np.bincount(which, minlength=len(units)), pa.int64())], names=["unit", "n"])
 
-    counted = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "unit string, n long")
+    counted = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).mapInArrow(count, "unit string, n long")
     return counted.groupBy("unit").agg(F.sum("n").alias("n"))
 
 
@@ -120,14 +139,14 @@ def cut(unit: str, model: Model) -> list[int]:
             cuts.append(-best[cuts[-1]][1])
         return cuts[::-1]
     # ends[a]: where the piece that begins at a ends; starts[b]: where the piece that ends at b begins
-    ends, starts, heap = list(range(1, size + 1)), list(range(-1, size)), []
+    ends, starts = list(range(1, size + 1)), list(range(-1, size))
+    heap = [(-rank, a, a + 2) for a in range(size - 1) if (rank := scores.get(unit[a:a + 2])) is not None]
+    heapify(heap)
 
     def offer(a: int) -> None:
         if a >= 0 and ends[a] < size and (rank := scores.get(unit[a:ends[ends[a]]])) is not None:
             heappush(heap, (-rank, a, ends[ends[a]]))
 
-    for a in range(size):
-        offer(a)
     while heap:
         _, a, b = heappop(heap)
         middle = ends[a]
@@ -178,13 +197,14 @@ def encode(docs: DataFrame, keep: list[str], model: Model, text: str = "text") -
 
     def run(column: pa.Array) -> list[pa.Array]:
         known, model, pieces = sent.value
-        ids, same = [], []
-        for text in column:
-            text, own = text.as_py(), []
-            for unit in text_units(text):
-                own += known.get(unit) or piece_ids(unit, cut(unit, model), model)
-            ids.append(np.array(own, dtype=np.int32))
-            same.append(decode(own, pieces) == text)
-        return [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())]
+        units, which, first = text_units(column)
+        units = units.to_pylist()
+        ids = [known.get(unit) or piece_ids(unit, cut(unit, model), model) for unit in units]
+        # no piece crosses units, so a text comes back when all of its units do
+        lost = np.array([b"".join([pieces[i] for i in own]) != unit.encode() for unit, own in zip(units, ids, strict=True)], dtype=bool)
+        before = np.append(0, np.cumsum(lost[which]))[first]
+        same = (np.diff(before) == 0) & ~pc.match_substring(column, SPACE).to_numpy(zero_copy_only=False)
+        placed = pa.array(ids, pa.list_(pa.int32())).take(pa.array(which))
+        return [pa.ListArray.from_arrays(placed.offsets.take(pa.array(first)), placed.values), pa.array(same)]
 
     return map_texts(docs, text, keep, "ids array<int>, round_trip boolean", run)

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
-
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,9 +165,20 @@ def test_lattice_and_place_by_place_folds_agree(spark, merges):
 def test_pieces_equal_the_library_and_decode_to_the_text(docs):
     import sentencepiece
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = pieces.encode(docs, ["text"], pieces.load_model()).collect()
+    model = pieces.load_model()
+    rows = pieces.encode(docs, ["text"], model).collect()
     assert len(rows) == len(TEXTS)
     assert all(r._found.round_trip and r._found.ids == library.encode(r.text or "") for r in rows)
+    assert all(pieces.decode(r._found.ids, pieces.piece_bytes(model)) == (r.text or "") for r in rows)
+
+
+def test_units_follow_spaces_signs_and_control_characters():
+    sign = pieces.SPACE
+    texts = ["", "ab  c", "a,b  ", "", f"x{sign}é\n\n 7!?", " ", ""]
+    units, which, first = pieces.text_units(pa.array(texts))
+    found = [units[int(i)].as_py() for i in which]
+    assert [found[a:b] for a, b in zip(first, first[1:], strict=False)] == [
+        [], [sign + "ab", sign, sign + "c"], [sign + "a", ",", "b", sign * 2], [], [sign + "x", sign + "é", "\n", "\n", sign + "7", "!?"], [sign * 2], []]
 
 
 def test_pipeline_runs_over_the_documents(spark, data_root):
