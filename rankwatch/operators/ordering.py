@@ -39,7 +39,7 @@ def _thin(cuts: list | None, n: int, most: int, rows_per_bucket: int) -> list:
     wanted = min(most, max(1, -(-n // rows_per_bucket)))
     if wanted <= 1:
         return []
-    step = len(cuts) / wanted
+    step = (len(cuts) + 1) / wanted
     return [cuts[min(len(cuts) - 1, int(round(i * step)) - 1)] for i in range(1, wanted)]
 
 
@@ -47,12 +47,13 @@ def quantile_bucket(df: DataFrame, value: Column, partition_cols: Sequence[str]
                     buckets: int = DEFAULT_BUCKETS, accuracy: int = 10_000,
                     rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
     """A bucket column, non-decreasing in ``value`` within each partition group, with about
-    ``rows_per_bucket`` rows per bucket (at most ``buckets`` buckets per group).
+    ``rows_per_bucket`` rows per bucket. ``buckets`` is how many cut points a group is asked for at
+    first; a group that needs more is asked again.
 
     Cut points come from ``percentile_approx`` per group (one aggregation whose sketches are
     bounded in size). Only the cut points reach the driver, and they become literals in the
     plan, so later stages re-execute deterministically. Small groups get a single bucket and
-    cost nothing; a group of billions of rows is spread over ``buckets`` tasks.
+    cost nothing.
     """
     fractions = [i / buckets for i in range(1, buckets)]
     v = value.cast("double")
@@ -60,6 +61,9 @@ def quantile_bucket(df: DataFrame, value: Column, partition_cols: Sequence[str]
            .groupBy(*partition_cols)
            .agg(F.count("*").alias("n"), F.percentile_approx(v, fractions, accuracy).alias("cuts")))
     rows = agg.collect()
+    needed = -(-max((row["n"] for row in rows), default=0) // rows_per_bucket)
+    if needed > buckets:
+        return quantile_bucket(df, value, partition_cols, needed, max(accuracy, 10 * needed), rows_per_bucket)
     if not partition_cols:
         row = rows[0] if rows else None
         return bucket_of(v, _thin(row["cuts"], row["n"], buckets, rows_per_bucket) if row else [])
@@ -77,6 +81,13 @@ def quantile_bucket(df: DataFrame, value: Column, partition_cols: Sequence[str]
     return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
 
 
+def _with_group(df: DataFrame, per_group: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Inner join on ``names`` in which NULL equals NULL; ``per_group`` has a row for each group (and bucket) and goes to every task."""
+    other = F.broadcast(per_group).withColumnsRenamed({n: f"_of_{n}" for n in names})
+    same = [F.col(n).eqNullSafe(F.col(f"_of_{n}")) for n in names]
+    return df.join(other, same, "inner").drop(*[f"_of_{n}" for n in names])
+
+
 def uniform_bucket(u: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     """Bucket for a key that is uniform on (0, 1), such as a seeded hash: fixed literal cuts."""
     return F.least(F.floor(u * F.lit(buckets)).cast("int"), F.lit(buckets - 1))
@@ -103,8 +114,7 @@ def running_sums(df: DataFrame, order_cols: Sequence[str | Column], measures: Se
     offsets = totals.select(*part, "_bucket", *[
         F.coalesce(F.sum(m).over(w_off), F.lit(0)).alias(f"_off_{m}") for m in measures
     ])
-    # The offsets table has at most (groups x buckets) rows: both are bounded literals above.
-    d = d.join(F.broadcast(offsets), on=[*part, "_bucket"], how="inner")
+    d = _with_group(d, offsets, [*part, "_bucket"])
     w_in = (Window.partitionBy(*part, "_bucket").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, -1))
     for m in measures:
@@ -165,8 +175,7 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
         return (start < p) & (p <= end)
 
     if groups:
-        # at most one row per group; groups here are columns or categories
-        cum = cum.join(F.broadcast(totals), groups)
+        cum = _with_group(cum, totals, groups)
     else:
         n = totals.first()
         cum = cum.withColumn("_n", F.lit(n["_n"] if n else 0))

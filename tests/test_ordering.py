@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from rankwatch.operators.ordering import exact_medians, running_sums, top_k, top_k_per_group
+from rankwatch.operators.ordering import exact_medians, quantile_bucket, running_sums, top_k, top_k_per_group
 
 
 def test_running_sums_match_brute_force(spark):
@@ -35,6 +35,16 @@ def test_running_sums_without_groups_and_empty(spark):
     assert running_sums(empty, ["v"], ["c"]).count() == 0
 
 
+def test_more_buckets_than_first_asked_for_and_a_null_group(spark):
+    df = spark.createDataFrame([(g, float(i), 1) for g in ("a", None) for i in range(300)], "g string, v double, c long")
+    bucket = quantile_bucket(df, F.col("v"), ["g"], buckets=4, rows_per_bucket=20)
+    sizes = df.groupBy("g", bucket.alias("bucket")).count().collect()
+    assert len(sizes) == 30 and max(r["count"] for r in sizes) <= 25
+    sums = running_sums(df, ["v"], ["c"], ["g"], buckets=4, rows_per_bucket=20).collect()
+    assert len(sums) == 600 and all(r["c_before"] == r["v"] for r in sums)
+    assert {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"]).collect()} == {"a": 149.5, None: 149.5}
+
+
 def test_top_k_per_group_hot_group_and_ties(spark):
     rows = [("hot", i, float(i % 5)) for i in range(1000)] + [("small", i, 1.0) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, id long, s double")
