@@ -130,6 +130,12 @@ def test_main_text_keeps_the_article_and_drops_repeated_text(spark):
         1: "Title\n\nOne&two three\n\nfour", 2: "First story about rivers", 3: "Second story about hills", 4: "", 5: "Unclosed text"}
 
 
+@pytest.mark.parametrize("section", ["<![ x ]>", "<![if !IE]>", "<![CDATA[ x ]]>", "<![endif]-->", "<![>"])
+def test_pages_are_read_on_after_a_marked_section(section):
+    blocks = main_text.page_blocks(f"<article><p>one</p>{section}<p>two</p></article>")
+    assert blocks == [(main_text.ARTICLE, "one"), (main_text.ARTICLE, "two")]
+
+
 def test_shards_fit_and_hold_every_row(spark, none):
     # made-up rows: one key holds a third of them, and one text alone is over the limit
     docs = spark.createDataFrame([(0 if i % 3 == 0 else i, "x" * (5000 if i == 1 else 100)) for i in range(300)], "doc_id long, text string")
