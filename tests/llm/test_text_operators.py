@@ -136,6 +136,19 @@ def test_pages_are_read_on_after_a_marked_section(section):
     assert blocks == [(main_text.ARTICLE, "one"), (main_text.ARTICLE, "two")]
 
 
+@pytest.mark.parametrize(("wrapper", "kept"), [
+    ("page has-sidebar", True), ("single no-comments", True), ("layout-with-ads", True), ("sidebar-right", True), ("nav menu", True),
+    ("comments", False), ("advert box", False), ("related", False)])
+def test_an_article_inside_a_named_wrapper_counts(wrapper, kept):
+    blocks = main_text.page_blocks(f'<div class="{wrapper}"><article class="post category-social"><p>text</p></article></div>')
+    assert [kind == main_text.ARTICLE for kind, _ in blocks] == [kept]
+
+
+def test_a_class_that_mentions_a_region_leaves_undeclared_text_open():
+    html = '<div class="has-sidebar"><p>text</p></div><div class="sidebar with-ads"><p>links</p></div>'
+    assert main_text.page_blocks(html) == [(main_text.OPEN, "text"), (main_text.NAMED, "links")]
+
+
 def test_shards_fit_and_hold_every_row(spark, none):
     # made-up rows: one key holds a third of them, and one text alone is over the limit
     docs = spark.createDataFrame([(0 if i % 3 == 0 else i, "x" * (5000 if i == 1 else 100)) for i in range(300)], "doc_id long, text string")
