@@ -130,6 +130,21 @@ def test_main_text_keeps_the_article_and_drops_repeated_text(spark):
         1: "Title\n\nOne&two three\n\nfour", 2: "First story about rivers", 3: "Second story about hills", 4: "", 5: "Unclosed text"}
 
 
+def test_main_text_keeps_near_copies_headings_and_shared_passages(spark):
+    # made-up pages without an article element
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    footer, quote = words("footer", 12), words("quote", 20)
+    texts = {1: ["Summary", words("story", 60), "Printed on 1 May"], 2: ["Summary", words("story", 60), "Printed on 2 May"]}
+    texts |= {i: ["Summary", words(f"page{i}x", 40)] + [quote] * (i in (3, 4)) for i in range(3, 40)}
+    pages = [(i, f"http://a.example/{i}", "".join(f"<p>{b}</p>" for b in [*blocks, footer])) for i, blocks in texts.items()]
+    # on a host of their own, the two near copies have nothing else to be compared with
+    pages += [(100 + i, f"http://b.example/{i}", "".join(f"<p>{b}</p>" for b in texts[i])) for i in (1, 2)]
+    rows = main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"), ["page_id"]).collect()
+    assert {r.page_id: r._found.text.split("\n\n") for r in rows} == texts | {101: texts[1], 102: texts[2]}
+
+
 @pytest.mark.parametrize("section", ["<![ x ]>", "<![if !IE]>", "<![CDATA[ x ]]>", "<![endif]-->", "<![>"])
 def test_pages_are_read_on_after_a_marked_section(section):
     blocks = main_text.page_blocks(f"<article><p>one</p>{section}<p>two</p></article>")
