@@ -3,7 +3,8 @@
 A text is the weighted set of its shingles of five words; a shingle that occurs n times weighs 1 + ln n. Every
 shingle sends exponential arrivals to random registers, faster the heavier it is, and stops once no register can
 still improve. Two texts agree in a register with the probability Jaccard similarity of their shingles. Texts that
-agree in a whole band of registers are candidates, and their shingle sets are compared in full.
+agree in a whole band of registers are candidates, and their shingle sets are compared in full. As sets know no repeats, a text
+that repeats shingles also has a signature in which all of them weigh 1; for other texts the two are the same.
 
 Equal word sequences are one node from the start. In every band a node is compared with the leader of its bucket, not
 with all members, so the pairs grow with the nodes. Buckets that then still hold several classes are split by
@@ -86,21 +87,34 @@ def _node(words: Hashed) -> np.ndarray:
     return np.where(many > 0, mix(total[words.first[1:]] - total[words.first[:-1]] + many.astype(np.uint64)), np.uint64(0))
 
 
+def _bands(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, docs: int) -> np.ndarray:
+    """The band hashes of each document's signature, one row per document."""
+    registers = sketch(doc, element, weight, docs)[:, :BANDS * ROWS].reshape(docs, BANDS, ROWS)
+    band = np.zeros((docs, BANDS), dtype=np.uint64)
+    for k in range(ROWS):
+        band = mix(band * np.uint64(3) + registers[:, :, k])
+    return mix(band + np.arange(BANDS, dtype=np.uint64))
+
+
 def sketches(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """id, node (equal word sequences share it; 0 without words) and band hashes of every document."""
+    """id, node (equal word sequences share it; 0 without words) and band hashes of every document.
+
+    The first ``BANDS`` hashes are those of the shingle set; a text that repeats shingles has as many again by weight.
+    """
 
     def make(column: pa.Array) -> list[pa.Array]:
         nodes, bands, banded = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for _, _, words in chunks(column):
             n = len(words.first) - 1
-            registers = sketch(*shingle_weights(words), n)[:, :BANDS * ROWS].reshape(n, BANDS, ROWS)
-            band = np.zeros((n, BANDS), dtype=np.uint64)
-            for k in range(ROWS):
-                band = mix(band * np.uint64(3) + registers[:, :, k])
-            full = np.diff(words.first) > 0
+            doc, gram, weight = shingle_weights(words)
+            full, repeats = np.flatnonzero(np.diff(words.first) > 0), np.unique(doc[weight > 1])
+            heavy = np.isin(doc, repeats)
+            band = np.concatenate([_bands(doc, gram, np.ones(len(doc)), n)[full],
+                                   _bands(np.searchsorted(repeats, doc[heavy]), gram[heavy], weight[heavy], len(repeats))])
+            owner = np.concatenate([full, repeats])
             nodes.append(_node(words))
-            bands.append(mix(band + np.arange(BANDS, dtype=np.uint64))[full].ravel())
-            banded.append(np.where(full, BANDS, 0))
+            bands.append(band[np.argsort(owner, kind="stable")].ravel())
+            banded.append(np.bincount(owner, minlength=n) * BANDS)
         return [pa.array(np.concatenate(nodes).view(np.int64)),
                 lists(np.concatenate(bands).view(np.int64), np.concatenate(banded), pa.int64())]
 
@@ -183,7 +197,8 @@ def node_classes(docs: DataFrame, text: str, rows: DataFrame, least: float = SIM
         if bands is None:
             bands = saved(rows.join(sent_if_small(saved(mixed.select("node").distinct(), "candidates")), "node", "left_semi")
                           .select("node", "bands").dropDuplicates(["node"]), "bands")
-        further = ", ".join(f"xxhash64(bucket, bands[(place + {k}) % {BANDS}])" for k in range(start, min(start + SPLITS, BANDS)))
+        # the further band comes from the same signature as the bucket's
+        further = ", ".join(f"xxhash64(bucket, bands[place - place % {BANDS} + (place + {k}) % {BANDS}])" for k in range(start, min(start + SPLITS, BANDS)))
         finer = (mixed.join(bands, "node").withColumn("place", F.expr("array_position(bands, bucket) - 1"))
                  .select("node", "class", F.explode(F.expr(f"array({further})")).alias("bucket")))
         more = saved(_verified(saved(_leader_pairs(finer), "pairs"), sets, least), "links")

@@ -54,6 +54,16 @@ def test_near_duplicates_link_similar_shingle_sets(docs, none):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_texts_with_equal_shingles_are_linked_however_often_they_repeat_a_line(spark):
+    # made-up texts: each pair has the same shingles, but one text repeats its last line a hundred times
+    texts = []
+    for i in range(40):
+        start, line = " ".join(f"w{i}x{k}" for k in range(80)), " ".join(f"l{i}x{k}" for k in range(20))
+        texts += [(2 * i, " ".join([start, line, line])), (2 * i + 1, " ".join([start] + [line] * 100))]
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(80)}
+
+
 def test_sketches_agree_as_often_as_the_similarity_says():
     rng = np.random.default_rng(3)
     both, own = rng.integers(1, 2**63, 800, dtype=np.uint64), rng.integers(1, 2**63, 200, dtype=np.uint64)
