@@ -64,13 +64,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence phrases and notices in every document, with the places of the phrases counted."""
+    """Licence phrases and notices in every document, with the places of the phrases counted and every notice's blocks."""
     found = licenses.find_licenses(table(spark, tables_dir, "documents"), ["doc_id"])
     starts, base = F.col("_found.places.start"), F.array_sort(F.array_distinct("_found.places.label"))
     return found.select(
         "doc_id", "_found.n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), F.array_join(base, ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base, "_found.notices")), ",").alias("labels"), "_found.score")
+        F.array_join(F.array_sort(F.array_union(base, "_found.notices")), ",").alias("labels"), "_found.score", "_found.blocks")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """License notices by an exact set-similarity join, in Spark functions only.
 
-A text block is a run of words as long as a template. A template is contained in it when at least the share ``contained`` of the
+A text block is a run of words as long as a template, or the whole text where that is shorter. A template is contained in it when at least the share ``contained`` of the
 template's words occurs there. Template words are ordered by how often all documents use them. A block that
 meets the threshold must hold one of the template's first (rarest) words, so only places of those become candidates.
 Length and position bounds drop blocks that leave the text and words too far down the order; the rest is verified.
@@ -63,7 +63,8 @@ def _prefixes(templates: tuple[Template, ...], counts: dict[str, int]) -> list[t
 def find_licenses(docs: DataFrame, keep: list[str], text: str = "text", phrases: tuple[Template, ...] = PHRASES,
                   notices: tuple[Template, ...] = NOTICES) -> DataFrame:
     """Columns ``keep`` of every document and ``found``: n_words, places (start, label of each exact phrase),
-    notices (labels of contained templates) and score (the largest share of a template found, 0 without any).
+    notices (labels of contained templates), blocks (start, length, share and label of every block that contains one,
+    overlapping blocks included) and score (the largest share of a template found, 0 without any).
 
     Null and empty texts have no words and no labels. Repeated rows are reported each for itself.
     """
@@ -83,18 +84,22 @@ def find_licenses(docs: DataFrame, keep: list[str], text: str = "text", phrases:
         F.slice("words", F.greatest(i - (reach - 1), F.lit(0)) + 1, F.lit(2 * reach - 1)).alias("around")))
     places = (split.select("kept", "row", F.size("words").cast("long").alias("n_words"), F.explode_outer(near).alias("hit"))
               .select("kept", "row", "n_words", "hit.*").join(F.broadcast(table), "word", "left"))
-    # every block of the template's length that holds the prefix word and lies whole in the text
-    starts = F.filter(F.transform("places", lambda p: F.col("at") - p), lambda s: (s >= 0) & (s + F.size("template") <= F.col("n_words")))
+    # every block of that length that holds the prefix word and lies whole in the text
+    length = F.least(F.size("template").cast("long"), "n_words")
+    starts = F.filter(F.transform("places", lambda p: F.col("at") - p), lambda s: (s >= 0) & (s + length <= F.col("n_words")))
     block = lambda s: F.slice("around", s - F.col("from") + 1, F.size("template"))
     shared = lambda s: F.size(F.array_intersect(block(s), F.col("template")))
     # a rarer template word in the block means that the block was already found from there
     good = lambda s: F.when(F.col("exact"), block(s) == F.col("template")).otherwise(
         (shared(s) >= F.col("need")) & ~F.arrays_overlap(block(s), F.col("rarer")))
     checked = places.withColumn("starts", F.filter(starts, good)).withColumn(
-        "share", F.array_max(F.transform("starts", lambda s: shared(s) / F.col("size"))))
+        "share", F.array_max(F.transform("starts", lambda s: shared(s) / F.col("size")))).withColumn("blocks", F.when(~F.col("exact"), F.transform("starts", lambda s: F.struct(
+            s.cast("long").alias("start"), length.alias("length"), (shared(s) / F.col("size")).alias("share"), F.col("label").alias("label")))))
     exact = F.when(F.col("exact") & (F.size("starts") > 0), F.transform("starts", lambda s: F.struct(s.cast("long").alias("start"), F.col("label").alias("label"))))
     return checked.groupBy("row").agg(
         F.first("kept").alias("kept"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list(exact)).alias("places"),
         F.collect_set(F.when(~F.col("exact") & (F.size("starts") > 0), F.col("label"))).alias("notices"),
+        # a block that holds a prefix word twice is found twice
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("blocks")))).alias("blocks"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
-    ).select("kept.*", F.struct("n_words", "places", "notices", "score").alias("_found"))
+    ).select("kept.*", F.struct("n_words", "places", "notices", "blocks", "score").alias("_found"))

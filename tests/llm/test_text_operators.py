@@ -140,6 +140,15 @@ def test_main_text_keeps_the_article_and_drops_repeated_text(spark):
         1: "Title\n\nOne&two three\n\nfour", 2: "First story about rivers", 3: "Second story about hills", 4: "", 5: "Unclosed text"}
 
 
+def test_every_notice_block_is_reported_also_in_a_text_shorter_than_the_notice(spark):
+    whole = "licensed under the apache license version 2 0"
+    texts = [(1, f"{whole} {'x ' * 20}{whole}"), (2, "licensed under the apache license version 2"), (3, "apache license")]
+    rows = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string"), ["doc_id"]).collect()
+    found = {r.doc_id: [(b.start, b.length, b.share) for b in r._found.blocks if b.label == "apache-notice"] for r in rows}
+    # one word further on, 7 of 8 words are still there
+    assert found == {1: [(0, 8, 1.0), (1, 8, 0.875), (27, 8, 0.875), (28, 8, 1.0)], 2: [(0, 7, 0.875)], 3: []}
+
+
 def test_main_text_keeps_near_copies_headings_and_shared_passages(spark):
     # made-up pages without an article element
     def words(name, n):
