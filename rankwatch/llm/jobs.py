@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwatch.llm import contamination, content_sort, language_model, licenses, main_text, near_duplicates, pieces, sharding, toxicity
+from rankwatch.llm import contamination, content_sort, language_model, licenses, main_text, mixing, near_duplicates, pieces, sharding, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,10 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     found = pieces.encode(table(spark, tables_dir, "documents"), ["doc_id"], pieces.load_model())
     return found.select("doc_id", F.size("_found.ids").alias("n_pieces"), "_found.ids", "_found.round_trip")
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of the sources by weight takes of every document, repeats counted."""
+    found = mixing.mixture(table(spark, tables_dir, "documents"), ["doc_id"])
+    return found.select("doc_id", "_found.size", "_found.source_size", "_found.target",
+                        (F.col("_found.size") * F.col("_found.copies")).alias("taken"))
