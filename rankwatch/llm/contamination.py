@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwatch.llm.storage import saved
-from rankwatch.llm.words import chunks, lists, map_texts
+from rankwatch.llm.words import chunks, lists, map_texts, packed
 
 #: Windows matched at once; bounds what is sent to every task (about 100 bytes a window).
 BLOCK_WINDOWS = 200_000
@@ -166,6 +166,6 @@ def contamination_report(docs: DataFrame, items: DataFrame, doc_id: str = "doc_i
         F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The documents, with all their columns, in which no window of an item occurs."""
-    return find_passages(docs, items, docs.columns).where("size(_found.spans) = 0").drop("_found")
+    return find_passages(packed(docs, text=text), items, ["row"]).where("size(_found.spans) = 0").select("row.*")

@@ -6,20 +6,23 @@ still improve. Two texts agree in a register with the probability Jaccard simila
 agree in a whole band of registers are candidates, and their shingle sets are compared in full. As sets know no repeats, a text
 that repeats shingles also has a signature in which all of them weigh 1; for other texts the two are the same.
 
-Equal word sequences are one node from the start. In every band a node is compared with the leader of its bucket, not
-with all members, so the pairs grow with the nodes. Buckets that then still hold several classes are split by
-a further band, which gives smaller and purer buckets with leaders of their own, until no link is found any more.
+Equal word sequences are one node from the start. Bands are joined a few at a time. In every bucket, the nodes outside the
+leader's class are compared with the leader, not with each other. As all buckets prefer the same leaders and the first
+bands already bring most of a group together, the pairs grow with the nodes. Buckets in which other nodes than the leader's
+may still be linked to each other are split by a further band, which gives smaller and purer buckets with leaders of their own.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwatch.llm.storage import saved, sent_if_small
-from rankwatch.llm.words import Hashed, chunks, combine, lists, map_texts, mix
+from rankwatch.llm.words import Hashed, chunks, combine, lists, map_texts, mix, packed
 
 #: Words in a shingle, registers of a signature, registers in a band. At similarity 0.8 a pair misses all bands once in 5,000.
 WIDTH = 5
@@ -27,6 +30,8 @@ REGISTERS = 256
 ROWS = 7
 BANDS = REGISTERS // ROWS
 
+#: Where the blocks of bands begin that are joined at once.
+STEPS = (0, 1, 6, BANDS)
 #: Further bands that a mixed bucket is split by in one round.
 SPLITS = 6
 SIMILARITY = 0.8
@@ -147,19 +152,44 @@ def components(edges: DataFrame) -> DataFrame:
     pairs, before = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"), None
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(
-            F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*").where("a != b").distinct()
-        pairs = saved(small, "edges")
+        # one row for each node: sent to all tasks where it is small, so that the centre of a large class stays spread
+        least = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
+        large = both.where("b > a").join(sent_if_small(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        pairs = saved(large.where("a != b").distinct(), "edges")
+        least = saved(pairs.groupBy("a").agg(F.min("b").alias("m")), "least")
+        rest = pairs.join(sent_if_small(least), "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        pairs = saved(least.select("a", F.col("m").alias("b")).unionByName(rest).distinct(), "edges")
         state = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if state == before:
+        if state == before or not state[0]:
             # every node now hangs on the smallest node of its component
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("class"))
         before = state
 
 
+def _in_classes(rows: DataFrame, classes: DataFrame | None, node: str = "node", name: str = "class") -> DataFrame:
+    """The rows with the class of their ``node``: itself, as long as it is linked to nothing."""
+    if classes is None:
+        return rows.withColumn(name, F.col(node))
+    found = classes.select(F.col("node").alias(node), F.col("class").alias("_class"))
+    return rows.join(sent_if_small(found), node, "left").withColumn(name, F.coalesce("_class", node)).drop("_class")
+
+
+def merged(classes: DataFrame | None, links: DataFrame) -> DataFrame | None:
+    """node, class after further ``links`` (a, b): classes are joined as wholes, so old links aren't walked again."""
+    links = saved(_in_classes(_in_classes(links, classes, "a", "ca"), classes, "b", "cb"), "links")
+    if links.isEmpty():
+        return classes
+    whole = saved(components(links.select(F.col("ca").alias("a"), F.col("cb").alias("b"))), "classes")
+    if classes is None:
+        known = whole
+    else:
+        alone = links.select(F.explode(F.array("ca", "cb")).alias("node")).distinct()
+        known = classes.unionByName(alone.join(sent_if_small(classes), "node", "left_anti").withColumn("class", F.col("node")))
+        known = _in_classes(known.withColumnRenamed("class", "old"), whole, "old", "class").select("node", "class")
+    top = known.select(F.col("class").alias("node"), "class")
+    return saved(known.unionByName(top).distinct(), "classes")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of nodes whose shingle sets have a Jaccard similarity of ``least`` or more."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -169,44 +199,49 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             .where(shared >= least * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
-def _leader_pairs(keys: DataFrame) -> DataFrame:
-    """(a, b): every node of a bucket with the bucket's leader, where their classes differ. keys: bucket, node, class."""
-    draw = F.xxhash64("node", "bucket")
-    leader = keys.groupBy("bucket").agg(
+def _leader_pairs(keys: DataFrame, own: bool) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of every node with its bucket's leader, and the buckets that this may not settle. keys: bucket, node, class.
+
+    The leader is the first node in one random order, or in an order of each bucket's ``own``. Nodes of its class need no pair.
+    """
+    draw = F.xxhash64("node", "bucket") if own else F.xxhash64("node")
+    leader = saved(keys.groupBy("bucket").agg(
         F.min_by(F.struct("node", "class"), draw).alias("leader"), F.min("class").alias("c0"), F.max("class").alias("c1")
-    ).where("c0 != c1").select("bucket", "leader")
-    return (keys.join(leader, "bucket").where("class != leader.class")
-            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
+    ).where("c0 != c1").select("bucket", "leader"), "leaders")
+    rest = saved(keys.join(sent_if_small(leader), "bucket").where("class != leader.class"), "compared")
+    open_ = rest.groupBy("bucket").agg(F.min("class").alias("c0"), F.max("class").alias("c1")).where("c0 != c1").select("bucket")
+    return rest.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct(), open_
 
 
 def node_classes(docs: DataFrame, text: str, rows: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """node, class of every node that is linked to another. rows: the sketches of ``docs``."""
-    every = rows.select("node", F.explode("bands").alias("bucket"))
+    every = rows.select("node", F.posexplode("bands").alias("place", "bucket"))
     shared = (every.groupBy("bucket").agg(F.min("node").alias("c0"), F.max("node").alias("c1"))
               .where("c0 != c1").select("bucket"))
     keys = saved(every.join(sent_if_small(saved(shared, "buckets")), "bucket", "left_semi").distinct(), "keys")
-    wanted = saved(keys.select("node").distinct(), "candidates")
-    sets = saved(shingle_sets(docs, text, wanted), "sets")
-    links = saved(_verified(saved(_leader_pairs(keys.withColumn("class", F.col("node"))), "pairs"), sets, least), "links")
-    classes = components(links)
-    bands = None
+    sets = saved(shingle_sets(docs, text, saved(keys.select("node").distinct(), "candidates")), "sets")
+    classes, unsettled = None, []
+    for start, stop in zip(STEPS, STEPS[1:]):
+        block = _in_classes(keys.where((F.col("place") % BANDS).between(start, stop - 1)), classes)
+        pairs, open_ = _leader_pairs(block, own=False)
+        unsettled.append(open_)
+        classes = merged(classes, _verified(saved(pairs, "pairs"), sets, least))
+    open_ = saved(reduce(DataFrame.unionByName, unsettled), "unsettled")
+    keys = saved(keys.join(sent_if_small(open_), "bucket", "left_semi"), "keys")
+    bands = saved(rows.join(sent_if_small(saved(keys.select("node").distinct(), "candidates")), "node", "left_semi")
+                  .select("node", "bands").dropDuplicates(["node"]), "bands")
     for start in range(1, BANDS, SPLITS):
-        known = keys.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        mixed = saved(known.groupBy("bucket").agg(F.min("class").alias("c0"), F.max("class").alias("c1"))
-                      .where("c0 != c1").select("bucket").join(known, "bucket"), "mixed")
-        if bands is None:
-            bands = saved(rows.join(sent_if_small(saved(mixed.select("node").distinct(), "candidates")), "node", "left_semi")
-                          .select("node", "bands").dropDuplicates(["node"]), "bands")
+        known = saved(_in_classes(keys, classes), "known")
+        mixed = known.groupBy("bucket").agg(F.min("class").alias("c0"), F.max("class").alias("c1")).where("c0 != c1").select("bucket")
+        mixed = saved(known.join(sent_if_small(saved(mixed, "mixed")), "bucket", "left_semi"), "mixed")
+        if mixed.isEmpty():
+            break
         # the further band comes from the same signature as the bucket's
         further = ", ".join(f"xxhash64(bucket, bands[place - place % {BANDS} + (place + {k}) % {BANDS}])" for k in range(start, min(start + SPLITS, BANDS)))
-        finer = (mixed.join(bands, "node").withColumn("place", F.expr("array_position(bands, bucket) - 1"))
-                 .select("node", "class", F.explode(F.expr(f"array({further})")).alias("bucket")))
-        more = saved(_verified(saved(_leader_pairs(finer), "pairs"), sets, least), "links")
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        classes = components(links)
-    return classes
+        finer = mixed.join(bands, "node").select("node", "class", F.explode(F.expr(f"array({further})")).alias("bucket"))
+        pairs, _ = _leader_pairs(saved(finer, "finer"), own=True)
+        classes = merged(classes, _verified(saved(pairs, "pairs"), sets, least))
+    return classes if classes is not None else keys.select("node", F.col("node").alias("class")).where("false")
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: float = SIMILARITY) -> DataFrame:
@@ -240,8 +275,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
         found = [_node(words) for _, _, words in chunks(column)]
         return [pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64())]
 
-    gone = near_duplicate_classes(docs, text, doc_id, least).where("not kept").select(
-        F.col("doc_id").alias("_gone_id"), F.col("node").alias("_gone_node")).distinct()
-    known = map_texts(docs, text, docs.columns, "node long", nodes)
-    same = known[doc_id].eqNullSafe(F.col("_gone_id")) & (known["_found.node"] == F.col("_gone_node"))
-    return known.join(gone, same, "left_anti").drop("_found")
+    gone = near_duplicate_classes(docs, text, doc_id, least).where("not kept").select("doc_id", F.col("node").alias("gone")).distinct()
+    known = map_texts(packed(docs, text=text, id=doc_id), "text", ["row", "id"], "node long", nodes)
+    same = known["id"].eqNullSafe(gone["doc_id"]) & (known["_found.node"] == gone["gone"])
+    return known.join(gone, same, "left_anti").select("row.*")

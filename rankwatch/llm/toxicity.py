@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwatch.llm.storage import saved
-from rankwatch.llm.words import WORDS, Hashed, chunks, hash_words, lists, map_texts, mix
+from rankwatch.llm.words import WORDS, Hashed, chunks, hash_words, lists, map_texts, mix, packed
 
 #: Labelled rows that the model is fitted on, at most; chosen by a hash of the id.
 MAX_LABELLED = 40_000
@@ -253,3 +253,8 @@ def score(docs: DataFrame, model: dict, keep: list[str], text: str = "text") ->
     found = _features(keep, docs, text, model["learned"])
     clauses = F.col("_found.clauses")
     return found.withColumn("_found", F.struct(_score(clauses, model["weights"]).alias("score"), clauses.alias("clauses")))
+
+
+def drop_toxic(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
+    """The documents, with all their columns, that score under 0.5."""
+    return score(packed(docs, text=text), model, ["row"]).where("_found.score < 0.5").select("row.*")

@@ -110,12 +110,17 @@ def combine(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def packed(docs: DataFrame, **columns: str) -> DataFrame:
+    """Every row whole in a struct ``row``, whose columns no new name can clash with, and some of its columns by new names."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[F.col(f"`{c}`").alias(name) for name, c in columns.items()])
+
+
 def map_texts(df: DataFrame, text: str, keep: list[str], fields: str,
               make: Callable[[pa.Array], list], extra: list[str] | None = None) -> DataFrame:
-    """Columns ``keep`` of every row, then ``found``: a struct of ``fields`` that ``make`` derives in Arrow batches.
+    """Columns ``keep`` of every row, then ``_found``: a struct of ``fields`` that ``make`` derives in Arrow batches.
 
     ``make`` gets the text column (null as empty), then the ``extra`` columns, and returns one Arrow array for
-    each field. The kept columns travel in a struct, so their names never clash with the new ones.
+    each field. No kept column may be named ``_found``; use ``packed`` to keep all columns of a table.
     """
     packed = df.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"),

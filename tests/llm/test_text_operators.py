@@ -64,6 +64,55 @@ def test_texts_with_equal_shingles_are_linked_however_often_they_repeat_a_line(s
     assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(80)}
 
 
+def brute_force_classes(texts, width=5, least=0.8):
+    """The smallest id of each document's class, from the similarity of all pairs."""
+    words = {i: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t)) for i, t in texts}
+    sets = {i: {tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} for i, w in words.items()}
+    top = {i: i for i in sets}
+
+    def find(i):
+        while top[i] != i:
+            i = top[i]
+        return i
+
+    for a in sets:
+        for b in sets:
+            if a < b and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
+                top[max(find(a), find(b))] = min(find(a), find(b))
+    return {i: find(i) for i in sets}
+
+
+def test_near_duplicate_classes_equal_a_comparison_of_all_pairs(spark):
+    # made-up texts: groups of near copies of different sizes and distances, and texts that share half their words
+    rng = np.random.default_rng(5)
+    texts, common = [], [f"common{k}" for k in range(80)]
+    for size in (1, 2, 3, 5, 120, 40):
+        for edits in (1, 4, 8):
+            base = [f"w{rng.integers(10**9)}" for _ in range(120)]
+            for _ in range(size):
+                words = list(base)
+                for at in rng.integers(0, len(words), edits):
+                    words[at] = f"v{rng.integers(10**9)}"
+                texts.append((len(texts), " ".join(words)))
+    texts += [(len(texts) + k, " ".join(common + [f"u{rng.integers(10**9)}" for _ in range(25)])) for k in range(40)]
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    want = brute_force_classes(texts)
+    assert {r.doc_id: r.class_id for r in rows} == want
+    sizes = Counter(want.values())
+    assert all(r.class_size == sizes[r.class_id] and r.kept == (r.doc_id == r.class_id) for r in rows)
+
+
+def test_filters_keep_columns_that_are_named_like_their_own(spark):
+    docs = spark.createDataFrame([(1, LONG, 1, 2, 3, 4), (2, LONG + " more", 1, 2, 3, 4), (3, "clean text", 5, 6, 7, 8)],
+                                 "doc_id long, text string, _found int, _passages int, kept int, row int")
+    items = spark.createDataFrame([(1, " ".join(LONG.split()[:10]))], "item_id long, text string")
+    model = {"learned": {size: np.zeros(0, np.uint64) for size in (0, *toxicity.STEMS)}, "weights": np.zeros(len(toxicity.KINDS) + 1) - 1}
+    for kept, ids in ((toxicity.drop_toxic(docs, model), {1, 2, 3}), (content_sort.drop_duplicates(docs), {1, 2, 3}),
+                      (near_duplicates.drop_near_duplicates(docs), {1, 3}), (contamination.drop_contaminated(docs, items), {3})):
+        rows = kept.collect()
+        assert kept.columns == docs.columns and {r.doc_id for r in rows} == ids and {r._found for r in rows if r.doc_id == 3} == {5}
+
+
 def test_sketches_agree_as_often_as_the_similarity_says():
     rng = np.random.default_rng(3)
     both, own = rng.integers(1, 2**63, 800, dtype=np.uint64), rng.integers(1, 2**63, 200, dtype=np.uint64)
