@@ -1,7 +1,7 @@
 """From raw documents to training sequences: filter, deduplicate twice, decontaminate, encode.
 
-Every stage takes (spark, docs, tables_dir) and returns the documents that it keeps, with all their columns. The last
-one adds the piece ids. Between stages the documents are written, so a lost executor repeats one stage at most.
+Every stage takes (spark, docs, tables_dir) and returns the documents that it keeps, with all their columns; the last
+one returns their ids and piece ids. Between stages the documents are written, so a lost executor repeats one stage at most.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from rankwatch.llm.storage import saved
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that the clause grammar scores 0.5 or more."""
-    return toxicity.score(docs, toxicity_model(spark, docs, tables_dir), docs.columns).where("_found.score < 0.5").drop("_found")
+    return toxicity.drop_toxic(docs, toxicity_model(spark, docs, tables_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
