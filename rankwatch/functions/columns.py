@@ -23,14 +23,18 @@ def is_missing(c: Column, is_double: bool) -> Column:
     return c.isNull()
 
 
+def seeded_bits(seed: int, column: str, key: Column) -> Column:
+    """A pseudo-random whole number of 52 bits that depends only on (seed, column, key)."""
+    return F.pmod(F.xxhash64(F.lit(int(seed)), F.lit(column), key), F.lit(2 ** 52).cast("long"))
+
+
 def seeded_uniform(seed: int, column: str, key: Column) -> Column:
     """A pseudo-random number in (0, 1) that depends only on (seed, column, key).
 
     It never depends on partitioning or row order, so a draw survives re-execution and
     repartitioning. 52 bits of a 64-bit xxHash are used, offset by one half so it is never 0.
     """
-    h = F.xxhash64(F.lit(int(seed)), F.lit(column), key)
-    return (F.pmod(h, F.lit(2 ** 52).cast("long")).cast("double") + F.lit(0.5)) / F.lit(_TWO_52)
+    return (seeded_bits(seed, column, key).cast("double") + F.lit(0.5)) / F.lit(_TWO_52)
 
 
 def seeded_normal(seed: int, column: str, key: Column) -> Column:

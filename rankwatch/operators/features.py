@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwatch.functions.columns import finite, safe_ratio
-from rankwatch.operators.ordering import exact_medians, running_sums, top_k
+from rankwatch.operators.ordering import broadcast_if_small, exact_medians, join_per_value, running_sums, top_k
 from rankwatch.sources.tables import CATEGORY_COLUMNS, KEY, LABEL, NUMERIC_COLUMNS
 
 # Funding stages in order, with the generator's funding range in thousands of dollars.
@@ -86,29 +86,31 @@ def derived_features(df: DataFrame) -> DataFrame:
     return df.select(KEY, *derived_columns())
 
 
-def percentile_rank(df: DataFrame, column: str = "capital_efficiency",
-                    top_share: float = EFFICIENCY_TOP_SHARE) -> DataFrame:
-    """Average 1-based ascending rank of each value's ties over the non-NULL count.
+def with_percentile_rank(df: DataFrame, column: str = "capital_efficiency") -> DataFrame:
+    """``df`` with ``pct_rank``: the average 1-based ascending rank of a value's ties over the non-NULL count.
 
     Ranks come from distributed running counts over the distinct values (one row per value),
     joined back to the rows on the value.
     """
-    v = finite(F.col(column).cast("double"))
-    rows = df.select(KEY, v.alias(column))
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("c"))
-    n = counts.agg(F.sum("c").alias("n")).first()["n"] or 0
-    cum = running_sums(counts, [column], ["c"])
-    pct = (F.col("c_before") + (F.col("c") + 1) / 2.0) / F.lit(float(n))
-    ranks = cum.select(column, pct.alias("pct_rank"))
-    out = rows.join(ranks, column, "left")
-    return out.select(KEY, column, "pct_rank", (F.col("pct_rank") > F.lit(top_share)).alias("top_30"))
+    rows = df.withColumn("_value", finite(F.col(column).cast("double")))
+    counts = rows.where(F.col("_value").isNotNull()).groupBy("_value").agg(F.count("*").alias("_c"))
+    n = counts.agg(F.sum("_c").alias("n")).first()["n"] or 0
+    pct = (F.col("_c_before") + (F.col("_c") + 1) / 2.0) / F.lit(float(n))
+    ranks = running_sums(counts, ["_value"], ["_c"]).select("_value", "_c", pct.alias("pct_rank"))
+    return join_per_value(rows, ranks, "_value", "_c").select(*[F.col(c) for c in df.columns], "pct_rank")
+
+
+def percentile_rank(df: DataFrame, column: str = "capital_efficiency",
+                    top_share: float = EFFICIENCY_TOP_SHARE) -> DataFrame:
+    """The cleaned value, its percentile rank and whether it is in the top, per startup."""
+    ranked = with_percentile_rank(df.select(KEY, finite(F.col(column).cast("double")).alias(column)), column)
+    return ranked.withColumn("top_30", F.col("pct_rank") > F.lit(top_share))
 
 
 def with_traction_prior(df: DataFrame) -> DataFrame:
     """``df`` with a ``prior`` column: the generator's additive success probability, clipped to
     [0.01, 0.50]; NULL inputs add no lift."""
-    ranks = percentile_rank(df).select(KEY, "pct_rank")
-    d = df.join(ranks, KEY, "left")
+    d = with_percentile_rank(df)
     funding_k = finite(F.col("initial_funding_amount").cast("double")) / 1000.0
     stage = F.col("funding_stage")
 
@@ -188,7 +190,7 @@ def one_hot_encode(fit_rows: DataFrame, rows: DataFrame | None = None,
     target = fit_rows if rows is None else rows
     long = (target.select(KEY, *columns).unpivot([KEY], list(columns), "source_column", "level")
             .where(F.col("level").isNotNull()))
-    return long.join(levels, ["source_column", "level"]).select(
+    return long.join(broadcast_if_small(levels), ["source_column", "level"]).select(
         KEY, "source_column", "level",
         F.concat(F.col("source_column"), F.lit("_"), F.col("level")).alias("indicator"), "position")
 

@@ -3,20 +3,22 @@ confusion counts, time windows, drift statistics and live segment precision.
 
 Time windows. Scored rows (prediction and probability present) are ordered by (ts, log_id);
 the first floor(n/2) rows form the baseline window and the rest the current one, copies
-included. Copies of a log_id are identical, so the log is first reduced to one row per log_id
-with its copy count; distributed running sums over (ts, log_id) then say how many copies of
-each key fall in each window. Every drift statistic is a weighted aggregation over that keyed
-table, so a key repeated a billion times costs one row, and no window is unpartitioned.
+included. The last baseline row is found by counting (``ordering.kth_row``), so the log is never sorted and
+equal timestamps may spread over all tasks. One grouping of the log then gives the table of value counts per window
+that all drift statistics read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwatch.functions.columns import confidence_band, decision, finite, ratio_or_zero
 from rankwatch.functions.stats import chi2_sf_udf, kolmogorov_sf_udf, normal_two_sided_udf
-from rankwatch.operators.ordering import quantile_bucket, running_sums
+from rankwatch.operators.ordering import kth_row, running_sums
 from rankwatch.session import checkpoint_dir
 
 NUMERIC_WATCHED = ["probability", "initial_funding", "team_size"]
@@ -29,7 +31,6 @@ SMALL_BASELINE_ROWS = 1000
 P_VALUE_LIMIT = 0.05
 DISTANCE_LIMIT = 0.1
 FEW_VALUES = 5
-CHUNK_ROWS = 100_000
 
 
 # ---------------------------------------------------------------- per-call checks
@@ -112,100 +113,133 @@ def scored_calls(log: DataFrame) -> DataFrame:
     return log.where(F.col("prediction").isNotNull() & F.col("probability").isNotNull())
 
 
-def window_weights(log: DataFrame, buckets: int = 1024) -> tuple[DataFrame, int, int]:
-    """One row per scored log_id with its values, copy count ``c`` and the number of copies in
-    the baseline (``wb``) and current (``wc``) windows; also the two window sizes.
-    """
-    value_cols = [c for c in log.columns if c != "log_id"]
-    keyed = (scored_calls(log).groupBy("log_id")
-             .agg(*[F.first(c).alias(c) for c in value_cols], F.count("*").alias("c")))
-    n = keyed.agg(F.sum("c").alias("n")).first()["n"] or 0
+class Cut(NamedTuple):
+    """Where the baseline window ends: sizes of both windows, and the last baseline row with its copies on each side."""
+
+    baseline: int
+    current: int
+    ts: int | None
+    log_id: int | None
+    copies_before: int
+    copies_after: int
+
+    def side(self) -> Column:
+        """-1 for rows before the last baseline row, 0 for it and its copies, 1 for rows after it."""
+        if self.ts is None:
+            return F.lit(1)
+        ts, log_id = F.unix_micros("ts"), F.col("log_id")
+        return (F.when((ts < self.ts) | ((ts == self.ts) & (log_id < self.log_id)), -1)
+                .when((ts == self.ts) & (log_id == self.log_id), 0).otherwise(1))
+
+
+def window_cut(log: DataFrame) -> Cut:
+    """The cut between the windows of a log."""
+    keys = scored_calls(log).select(F.unix_micros("ts").alias("ts"), "log_id")
+    n = keys.count()
     half = n // 2
-    ts_key = F.unix_micros(F.col("ts")).cast("double")
-    bucket = quantile_bucket(keyed, ts_key, buckets=buckets)
-    cum = running_sums(keyed, ["ts", "log_id"], ["c"], bucket=bucket)
-    wb = F.greatest(F.lit(0), F.least(F.col("c"), F.lit(half) - F.col("c_before")))
-    weighted = cum.withColumn("wb", wb.cast("long")).withColumn("wc", (F.col("c") - F.col("wb")).cast("long"))
-    # Every drift statistic reads this keyed table several times: write it once to the shared
-    # checkpoint folder, which also cuts the lineage a lost executor would have to replay.
-    checkpoint_dir(log.sparkSession)
-    return weighted.checkpoint(eager=True), half, n - half
+    if not half:
+        return Cut(0, n, None, None, 0, 0)
+    cut = Cut(half, n - half, *kth_row(keys, ["ts", "log_id"], half), 0, 0)
+    sizes = scored_calls(log).agg(F.count_if(cut.side() == -1).alias("before"), F.count_if(cut.side() == 0).alias("copies")).first()
+    before = half - sizes["before"]
+    return cut._replace(copies_before=before, copies_after=sizes["copies"] - before)
 
 
 def log_time_windows(log: DataFrame) -> DataFrame:
-    """Every scored row with its window. Keys wholly inside one window keep their raw rows;
-    the one key that may straddle the cut is expanded in bounded chunks."""
-    weighted, _, _ = window_weights(log)
-    whole = weighted.where((F.col("wb") == 0) | (F.col("wc") == 0)).select(
-        "log_id", F.when(F.col("wb") > 0, F.lit("baseline")).otherwise(F.lit("current")).alias("window"))
-    raw = scored_calls(log).select("log_id", "ts")
-    rows = raw.join(whole, "log_id")
-    split = weighted.where((F.col("wb") > 0) & (F.col("wc") > 0))
-    chunks = split.select("log_id", "ts", "c", "wb", F.explode(
-        F.sequence(F.lit(0), F.floor((F.col("c") - 1) / F.lit(CHUNK_ROWS)).cast("long"))).alias("chunk"))
-    pos = F.explode(F.sequence(F.col("chunk") * CHUNK_ROWS + 1,
-                               F.least((F.col("chunk") + 1) * CHUNK_ROWS, F.col("c"))))
-    copies = (chunks.select("log_id", "ts", "wb", pos.alias("pos"))
-              .select("log_id", "ts", F.when(F.col("pos") <= F.col("wb"), F.lit("baseline"))
-                      .otherwise(F.lit("current")).alias("window")))
-    return rows.select("log_id", "ts", "window").unionByName(copies)
-
-
-def _numeric_long(weighted: DataFrame, columns=NUMERIC_WATCHED) -> DataFrame:
-    """Per (column, value): baseline and current weights over present (finite) values."""
-    long = weighted.select("wb", "wc", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), finite(F.col(c).cast("double")).alias("value"))
-        for c in columns])).alias("kv")).select("wb", "wc", "kv.*")
-    return (long.where(F.col("value").isNotNull())
-            .groupBy("column_name", "value").agg(F.sum("wb").alias("b"), F.sum("wc").alias("c")))
-
-
-def _category_long(weighted: DataFrame, columns=CATEGORY_WATCHED) -> DataFrame:
-    long = weighted.select("wb", "wc", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
-        for c in columns])).alias("kv")).select("wb", "wc", "kv.*")
-    return (long.where(F.col("level").isNotNull())
-            .groupBy("column_name", "level").agg(F.sum("wb").alias("b"), F.sum("wc").alias("c")))
-
-
-def _column_frame(weighted: DataFrame, columns) -> DataFrame:
-    return weighted.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    """Every scored row with its window. Copies of the row at the cut may fall on both sides; as they are all alike, their
+    rows are made anew from how many belong on each."""
+    cut = window_cut(log)
+    rows = scored_calls(log).withColumn("side", cut.side())
+    window = lambda baseline: F.when(baseline, F.lit("baseline")).otherwise(F.lit("current")).alias("window")
+    whole = rows.where("side != 0").select("log_id", "ts", window(F.col("side") < 0))
+    if cut.ts is None:
+        return whole
+    copies = log.sparkSession.range(cut.copies_before + cut.copies_after).select(
+        F.lit(cut.log_id).cast("long").alias("log_id"), F.timestamp_micros(F.lit(cut.ts)).alias("ts"), window(F.col("id") < cut.copies_before))
+    return whole.unionByName(copies)
+
+
+class Windows(NamedTuple):
+    """Sizes of both windows, and how often each value of each column occurs in them: column_name, value, level, b, c.
+
+    ``value`` is set for numeric columns, ``level`` for categories.
+    """
+
+    baseline: int
+    current: int
+    values: DataFrame
+
+
+def window_counts(log: DataFrame) -> Windows:
+    """The value counts of every watched column and of the prediction, from one grouping of the log."""
+    cut = window_cut(log)
+    none = F.lit(None)
+    pairs = [F.struct(F.lit(c).alias("column_name"), finite(F.col(c).cast("double")).alias("value"), none.cast("string").alias("level"))
+             for c in (*NUMERIC_WATCHED, "prediction")]
+    pairs += [F.struct(F.lit(c).alias("column_name"), none.cast("double").alias("value"), F.col(c).alias("level")) for c in CATEGORY_WATCHED]
+    long = (scored_calls(log).select(cut.side().alias("side"), F.explode(F.array(*pairs)).alias("kv")).select("side", "kv.*")
+            .where(F.col("value").isNotNull() | F.col("level").isNotNull()))
+    counts = long.groupBy("column_name", "value", "level").agg(
+        F.count_if(F.col("side") < 0).alias("b"), F.count_if(F.col("side") > 0).alias("c"), F.max(F.col("side") == 0).alias("at_cut"))
+    # copies of the row at the cut are alike, so one value of each column takes them all
+    share = lambda side, copies: (F.col(side) + F.when(F.col("at_cut"), copies).otherwise(0)).alias(side)
+    counts = counts.select("column_name", "value", "level", share("b", cut.copies_before), share("c", cut.copies_after))
+    # every statistic reads this small table several times: write it once to the shared checkpoint folder
+    checkpoint_dir(log.sparkSession)
+    return Windows(cut.baseline, cut.current, counts.checkpoint(eager=True))
+
+
+def _numbers(windows: Windows, columns=NUMERIC_WATCHED) -> DataFrame:
+    return windows.values.where(F.col("column_name").isin(*columns) & F.col("value").isNotNull()).select("column_name", "value", "b", "c")
+
+
+def _levels(windows: Windows, columns=CATEGORY_WATCHED) -> DataFrame:
+    """Levels of category columns; the values of a numeric one count as levels."""
+    return windows.values.where(F.col("column_name").isin(*columns)).select(
+        "column_name", F.coalesce("level", F.col("value").cast("string")).alias("level"), "b", "c")
+
+
+def _column_frame(spark: SparkSession, columns) -> DataFrame:
+    return spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+
+
+def collected(df: DataFrame) -> DataFrame:
+    """A result of a few rows, computed once however often it is read."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def _means(windows: Windows, columns=NUMERIC_WATCHED) -> DataFrame:
+    """Mean of every column in both windows, NULL without values."""
+    m = _numbers(windows, columns).groupBy("column_name").agg(
+        F.try_divide(F.sum(F.col("b") * F.col("value")), F.sum("b")).alias("baseline_mean"),
+        F.try_divide(F.sum(F.col("c") * F.col("value")), F.sum("c")).alias("current_mean"))
+    return _column_frame(windows.values.sparkSession, columns).join(F.broadcast(m), "column_name", "left")
 
 
 def prediction_drift(log: DataFrame) -> DataFrame:
-    weighted, nb, nc = window_weights(log)
-    pred = F.col("prediction").cast("double")
-    agg = weighted.agg(F.sum(F.col("wb") * pred).alias("sb"), F.sum(F.col("wc") * pred).alias("sc"))
-    b = F.when(F.lit(nb) > 0, F.col("sb") / F.lit(nb))
-    c = F.when(F.lit(nc) > 0, F.col("sc") / F.lit(nc))
+    windows = window_counts(log)
+    b, c = F.col("baseline_mean"), F.col("current_mean")
     drift = F.abs(c - b) * F.lit(100.0)
-    return agg.select(
-        F.lit(nb).cast("long").alias("baseline_rows"), F.lit(nc).cast("long").alias("current_rows"),
+    return _means(windows, ["prediction"]).select(
+        F.lit(windows.baseline).cast("long").alias("baseline_rows"), F.lit(windows.current).cast("long").alias("current_rows"),
         b.alias("baseline_positive_rate"), c.alias("current_positive_rate"),
         drift.alias("drift_points"),
         F.coalesce(drift > F.lit(POSITIVE_RATE_ALERT_POINTS), F.lit(False)).alias("alert"))
 
 
-def relative_drift_pct(base: F.Column, cur: F.Column) -> F.Column:
+def relative_drift_pct(base: Column, cur: Column) -> Column:
     return F.abs(cur - base) / (F.abs(base) + F.lit(1e-9)) * F.lit(100.0)
 
 
 def mean_drift(log: DataFrame) -> DataFrame:
-    weighted, _, _ = window_weights(log)
-    vals = _numeric_long(weighted)
-    m = vals.groupBy("column_name").agg(
-        F.try_divide(F.sum(F.col("b") * F.col("value")), F.sum("b")).alias("baseline_mean"),
-        F.try_divide(F.sum(F.col("c") * F.col("value")), F.sum("c")).alias("current_mean"))
-    out = _column_frame(weighted, NUMERIC_WATCHED).join(m, "column_name", "left")
-    return out.select("column_name", "baseline_mean", "current_mean",
-                      relative_drift_pct(F.col("baseline_mean"), F.col("current_mean")).alias("drift_pct"))
+    return _means(window_counts(log)).select("column_name", "baseline_mean", "current_mean", relative_drift_pct(
+        F.col("baseline_mean"), F.col("current_mean")).alias("drift_pct"))
 
 
-def _cdf_table(weighted: DataFrame) -> DataFrame:
+def _cdf_table(windows: Windows, columns) -> DataFrame:
     """Per (column, distinct value): window weights, running CDFs of both windows and the
     index of the value among the column's distinct values."""
-    vals = _numeric_long(weighted).withColumn("one", F.lit(1))
+    vals = _numbers(windows, columns).withColumn("one", F.lit(1))
     cum = running_sums(vals, ["value"], ["b", "c", "one"], partition_cols=["column_name"])
     totals = vals.groupBy("column_name").agg(F.sum("b").alias("nb"), F.sum("c").alias("nc"))
     # one row per watched column: broadcast is bounded by the column list
@@ -217,41 +251,37 @@ def _cdf_table(weighted: DataFrame) -> DataFrame:
 
 
 def ks_drift(log: DataFrame) -> DataFrame:
-    weighted, _, _ = window_weights(log)
-    return _ks(weighted)
+    return _ks(window_counts(log))
 
 
-def _ks(weighted: DataFrame) -> DataFrame:
-    cdf = _cdf_table(weighted)
+def _ks(windows: Windows, columns=NUMERIC_WATCHED) -> DataFrame:
+    cdf = _cdf_table(windows, columns)
     d = cdf.groupBy("column_name").agg(F.max(F.abs(F.col("fb") - F.col("fc"))).alias("statistic"),
                                        F.first("nb").alias("nb"), F.first("nc").alias("nc"))
     both = (F.col("nb") > 0) & (F.col("nc") > 0)
     lam = F.col("statistic") * F.sqrt(F.col("nb") * F.col("nc") / (F.col("nb") + F.col("nc")))
-    out = _column_frame(weighted, NUMERIC_WATCHED).join(d, "column_name", "left")
+    out = _column_frame(windows.values.sparkSession, columns).join(d, "column_name", "left")
     p = F.when(both, kolmogorov_sf_udf(lam.cast("double")))
     return out.select("column_name", F.when(both, F.col("statistic")).alias("statistic"),
                       p.alias("p_value"), F.when(both, p < F.lit(P_VALUE_LIMIT)).alias("drifted"))
 
 
 def wasserstein_drift(log: DataFrame) -> DataFrame:
-    weighted, _, _ = window_weights(log)
-    return _wasserstein(weighted)
+    return _wasserstein(window_counts(log))
 
 
-def _wasserstein(weighted: DataFrame) -> DataFrame:
-    cdf = _cdf_table(weighted)
+def _wasserstein(windows: Windows, columns=NUMERIC_WATCHED) -> DataFrame:
+    cdf = _cdf_table(windows, columns)
     nxt = cdf.select("column_name", (F.col("idx") - 1).alias("idx"), F.col("value").alias("next_value"))
     steps = cdf.join(nxt, ["column_name", "idx"], "left")
     area = F.abs(F.col("fb") - F.col("fc")) * (F.col("next_value") - F.col("value"))
     dist = steps.groupBy("column_name").agg(F.sum(F.coalesce(area, F.lit(0.0))).alias("distance"),
                                             F.first("nb").alias("nb"), F.first("nc").alias("nc"))
-    vals = _numeric_long(weighted)
-    mean = vals.groupBy("column_name").agg(
-        F.try_divide(F.sum(F.col("b") * F.col("value")), F.sum("b")).alias("mu"))
-    var = (vals.join(F.broadcast(mean), "column_name")
+    mean = _means(windows, columns).select("column_name", F.col("baseline_mean").alias("mu"))
+    var = (_numbers(windows, columns).join(F.broadcast(mean), "column_name")
            .groupBy("column_name")
            .agg(F.try_divide(F.sum(F.col("b") * (F.col("value") - F.col("mu")) ** 2), F.sum("b")).alias("var")))
-    out = (_column_frame(weighted, NUMERIC_WATCHED).join(dist, "column_name", "left")
+    out = (_column_frame(windows.values.sparkSession, columns).join(dist, "column_name", "left")
            .join(var, "column_name", "left"))
     both = (F.col("nb") > 0) & (F.col("nc") > 0)
     sd = F.greatest(F.sqrt(F.col("var")), F.lit(0.001))
@@ -277,13 +307,12 @@ def _chi_square(levels: DataFrame) -> DataFrame:
 
 
 def chi_square_drift(log: DataFrame) -> DataFrame:
-    weighted, _, _ = window_weights(log)
-    return _chi(weighted, _category_long(weighted), CATEGORY_WATCHED)
+    return _chi(window_counts(log))
 
 
-def _chi(weighted: DataFrame, levels: DataFrame, columns) -> DataFrame:
-    s = _chi_square(levels)
-    out = _column_frame(weighted, columns).join(s, "column_name", "left")
+def _chi(windows: Windows, columns=CATEGORY_WATCHED) -> DataFrame:
+    s = _chi_square(_levels(windows, columns))
+    out = _column_frame(windows.values.sparkSession, columns).join(s, "column_name", "left")
     both = (F.col("nb") > 0) & (F.col("nc") > 0)
     one = F.col("levels") <= 1
     stat = F.when(both, F.when(one, F.lit(0.0)).otherwise(F.col("statistic")))
@@ -295,11 +324,11 @@ def _chi(weighted: DataFrame, levels: DataFrame, columns) -> DataFrame:
 
 
 def js_drift(log: DataFrame) -> DataFrame:
-    weighted, _, _ = window_weights(log)
-    return _js(weighted, _category_long(weighted), CATEGORY_WATCHED)
+    return _js(window_counts(log))
 
 
-def _js(weighted: DataFrame, levels: DataFrame, columns) -> DataFrame:
+def _js(windows: Windows, columns=CATEGORY_WATCHED) -> DataFrame:
+    levels = _levels(windows, columns)
     tot = levels.groupBy("column_name").agg(F.sum("b").alias("nb"), F.sum("c").alias("nc"))
     j = levels.join(F.broadcast(tot), "column_name")
     p = F.try_divide("b", "nb")
@@ -309,15 +338,16 @@ def _js(weighted: DataFrame, levels: DataFrame, columns) -> DataFrame:
             + F.when(q > 0, q * F.log(q / m)).otherwise(F.lit(0.0))) / 2
     div = j.groupBy("column_name").agg(F.sum(term).alias("div"), F.first("nb").alias("nb"),
                                        F.first("nc").alias("nc"))
-    out = _column_frame(weighted, columns).join(div, "column_name", "left")
+    out = _column_frame(windows.values.sparkSession, columns).join(div, "column_name", "left")
     both = (F.col("nb") > 0) & (F.col("nc") > 0)
     dist = F.sqrt(F.greatest(F.col("div"), F.lit(0.0)))
     return out.select("column_name", F.when(both, dist).alias("distance"),
                       F.when(both, dist >= F.lit(DISTANCE_LIMIT)).alias("drifted"))
 
 
-def _z_test(levels: DataFrame) -> DataFrame:
-    """Pooled two-proportion z-test on the first level (code-point order) of a two-level column."""
+def _z_test(windows: Windows, columns) -> DataFrame:
+    """Pooled two-proportion z-test on the first level (code-point order) of two-level columns."""
+    levels = _levels(windows, columns)
     first = levels.groupBy("column_name").agg(
         F.min("level").alias("level"), F.sum("b").alias("nb"), F.sum("c").alias("nc"))
     j = levels.join(F.broadcast(first), ["column_name", "level"])
@@ -331,79 +361,48 @@ def _z_test(levels: DataFrame) -> DataFrame:
 
 def drift_report(log: DataFrame) -> DataFrame:
     """A test per watched column by type and baseline size; the dataset drifts when at least
-    half the columns do."""
-    weighted, nb, _ = window_weights(log)
-    small = nb <= SMALL_BASELINE_ROWS
-    numeric = _numeric_long(weighted)
-    distinct = numeric.groupBy("column_name").agg(F.count("*").alias("n")).collect()
-    few = {r["column_name"] for r in distinct if r["n"] <= FEW_VALUES}
-    num_cols = [c for c in NUMERIC_WATCHED if c not in few]
-    cat_cols = list(CATEGORY_WATCHED) + [c for c in NUMERIC_WATCHED if c in few]
+    half the columns do. A numeric column with few distinct values, or none, is treated as a category."""
+    windows = window_counts(log)
+    watched = [*NUMERIC_WATCHED, *CATEGORY_WATCHED]
+    distinct = {r["column_name"]: r["n"] for r in windows.values.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+    numeric = [c for c in NUMERIC_WATCHED if distinct.get(c, 0) > FEW_VALUES]
+    category = [c for c in watched if c not in numeric]
+
+    def rows(test: str, found: DataFrame, statistic: str, threshold: float) -> DataFrame:
+        return found.select("column_name", F.lit(test).alias("test"), F.col(statistic).alias("statistic"), F.lit(threshold).alias("threshold"),
+                            (F.col("drifted") if "drifted" in found.columns else F.col(statistic) < threshold).alias("drifted"))
+
     parts = []
-    if num_cols:
-        if small:
-            ks = _ks(weighted).where(F.col("column_name").isin(num_cols))
-            parts.append(ks.select("column_name", F.lit("ks").alias("test"),
-                                   F.col("p_value").alias("statistic"),
-                                   F.lit(P_VALUE_LIMIT).alias("threshold"), "drifted"))
-        else:
-            w = _wasserstein(weighted).where(F.col("column_name").isin(num_cols))
-            parts.append(w.select("column_name", F.lit("wasserstein").alias("test"),
-                                  F.col("distance_norm").alias("statistic"),
-                                  F.lit(DISTANCE_LIMIT).alias("threshold"), "drifted"))
-    cat_levels = _category_long(weighted, cat_cols)
-    if small:
-        counts = cat_levels.groupBy("column_name").agg(F.count("*").alias("n")).collect()
-        binary = [r["column_name"] for r in counts if r["n"] == 2]
-        other = [c for c in cat_cols if c not in binary]
+    if windows.baseline <= SMALL_BASELINE_ROWS:
+        binary = [c for c in category if distinct.get(c) == 2]
+        other = [c for c in category if c not in binary]
+        if numeric:
+            parts.append(rows("ks", _ks(windows, numeric), "p_value", P_VALUE_LIMIT))
         if binary:
-            z = _z_test(cat_levels.where(F.col("column_name").isin(binary)))
-            zf = _column_frame(weighted, binary).join(z, "column_name", "left")
-            parts.append(zf.select("column_name", F.lit("z").alias("test"),
-                                   F.col("p_value").alias("statistic"),
-                                   F.lit(P_VALUE_LIMIT).alias("threshold"),
-                                   (F.col("p_value") < F.lit(P_VALUE_LIMIT)).alias("drifted")))
+            tested = _column_frame(log.sparkSession, binary).join(_z_test(windows, binary), "column_name", "left")
+            parts.append(rows("z", tested, "p_value", P_VALUE_LIMIT))
         if other:
-            chi = _chi(weighted, cat_levels.where(F.col("column_name").isin(other)), other)
-            parts.append(chi.select("column_name", F.lit("chi_square").alias("test"),
-                                    F.col("p_value").alias("statistic"),
-                                    F.lit(P_VALUE_LIMIT).alias("threshold"), "drifted"))
+            parts.append(rows("chi_square", _chi(windows, other), "p_value", P_VALUE_LIMIT))
     else:
-        js = _js(weighted, cat_levels, cat_cols)
-        parts.append(js.select("column_name", F.lit("jensen_shannon").alias("test"),
-                               F.col("distance").alias("statistic"),
-                               F.lit(DISTANCE_LIMIT).alias("threshold"), "drifted"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    total = len(NUMERIC_WATCHED) + len(CATEGORY_WATCHED)
-    drifted = report.agg(F.count_if(F.col("drifted")).alias("d")).first()["d"]
-    return report.withColumn("dataset_drifted", F.lit(drifted / total >= 0.5))
+        if numeric:
+            parts.append(rows("wasserstein", _wasserstein(windows, numeric), "distance_norm", DISTANCE_LIMIT))
+        parts.append(rows("jensen_shannon", _js(windows, category), "distance", DISTANCE_LIMIT))
+    report = collected(reduce(DataFrame.unionByName, parts))
+    drifted = report.where("drifted").count()
+    return report.withColumn("dataset_drifted", F.lit(drifted / len(watched) >= 0.5))
 
 
 def monitor_summary(log: DataFrame) -> DataFrame:
     """Positive-rate drift (points, alerting above ten) and relative drift of three means."""
-    weighted, nb, nc = window_weights(log)
-    pred = F.col("prediction").cast("double")
-    rate = weighted.agg(F.sum(F.col("wb") * pred).alias("sb"), F.sum(F.col("wc") * pred).alias("sc")).select(
-        F.lit("positive_rate").alias("metric"),
-        F.when(F.lit(nb) > 0, F.col("sb") / F.lit(nb)).alias("baseline_value"),
-        F.when(F.lit(nc) > 0, F.col("sc") / F.lit(nc)).alias("current_value"))
-    rate = rate.select("metric", "baseline_value", "current_value",
-                       (F.abs(F.col("current_value") - F.col("baseline_value")) * 100).alias("drift"))
-    rate = rate.withColumn("alert", F.col("drift") > F.lit(POSITIVE_RATE_ALERT_POINTS))
-    vals = _numeric_long(weighted)
-    m = vals.groupBy("column_name").agg(
-        F.try_divide(F.sum(F.col("b") * F.col("value")), F.sum("b")).alias("baseline_value"),
-        F.try_divide(F.sum(F.col("c") * F.col("value")), F.sum("c")).alias("current_value"))
-    means = (_column_frame(weighted, NUMERIC_WATCHED).join(m, "column_name", "left")
-             .select(F.col("column_name").alias("metric"), "baseline_value", "current_value",
-                     relative_drift_pct(F.col("baseline_value"), F.col("current_value")).alias("drift"),
-                     F.lit(None).cast("boolean").alias("alert")))
-    out = rate.unionByName(means)
-    return out.select("metric", F.lit(nb).cast("long").alias("baseline_rows"),
-                      F.lit(nc).cast("long").alias("current_rows"), "baseline_value",
-                      "current_value", "drift", "alert")
+    windows = window_counts(log)
+    b, c = F.col("baseline_mean"), F.col("current_mean")
+    rate = F.col("column_name") == "prediction"
+    points = F.abs(c - b) * 100
+    return collected(_means(windows, ["prediction", *NUMERIC_WATCHED]).select(
+        F.when(rate, F.lit("positive_rate")).otherwise(F.col("column_name")).alias("metric"),
+        F.lit(windows.baseline).cast("long").alias("baseline_rows"), F.lit(windows.current).cast("long").alias("current_rows"),
+        b.alias("baseline_value"), c.alias("current_value"), F.when(rate, points).otherwise(relative_drift_pct(b, c)).alias("drift"),
+        F.when(rate, points > F.lit(POSITIVE_RATE_ALERT_POINTS)).alias("alert")))
 
 
 # Reference SQL (DuckDB) for the log queries. Windows: scored rows numbered by (ts, log_id);

@@ -2,20 +2,20 @@
 stratified cross-validation folds and an exact-size sample without replacement.
 
 ``randomSplit`` and ``sampleBy`` give only approximate sizes and depend on partitioning.
-Here every row gets a seeded hash of its key, rows are ranked by that hash within their class
-(distributed running counts over hash buckets, never a window over a whole class), and exact
-per-class quotas decide membership.
+Here every row gets a seeded hash of its key, and exact per-class quotas decide membership. The split
+looks up the hash at each quota; folds rank all rows by it (distributed running counts over hash
+buckets, never a window over a whole class).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankwatch.functions.columns import seeded_uniform
-from rankwatch.operators.ordering import running_sums, top_k, uniform_bucket
+from rankwatch.functions.columns import seeded_bits, seeded_uniform
+from rankwatch.operators.ordering import kth_row, running_sums, top_k, uniform_bucket
 from rankwatch.sources.tables import KEY, LABEL
 
 TEST_SHARE = 0.15
@@ -63,30 +63,33 @@ def ranked_by_hash(df: DataFrame, seed: int, purpose: str, label: str = LABEL) -
     return cum.withColumn("_rank", F.col("_one_before") + 1).drop("_one", "_one_before", "_u"), counts
 
 
+def _held_out(df: DataFrame, seed: int, label: str, value: object, rows: int) -> Column:
+    """True for the ``rows`` rows of one class with the smallest seeded hashes (ties by key)."""
+    own = F.col(label).eqNullSafe(F.lit(value))
+    if not rows:
+        return F.lit(False)
+    draw = seeded_bits(seed, "split", F.col(KEY))
+    last, key = kth_row(df.where(own).select(draw.alias("draw"), KEY), ["draw", KEY], rows)
+    return own & ((draw < last) | ((draw == last) & (F.col(KEY) <= key)))
+
+
 def stratified_split(df: DataFrame, seed: int = SEED, label: str = LABEL,
                      test_share: float = TEST_SHARE, val_share: float = VALIDATION_SHARE) -> DataFrame:
     """Adds ``split`` (train, validation or test) with exact stratified sizes.
 
     Test is cut first from all rows, validation then from the rest; within a class the rows
-    with the smallest seeded hashes are held out.
+    with the smallest seeded hashes are held out. The last held-out row of each class is found by
+    counting, so the table itself is neither sorted nor shuffled.
     """
-    ranked, counts = ranked_by_hash(df, seed, "split", label)
-    n = sum(counts.values())
-    t, v = split_sizes(n, test_share, val_share)
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    t, v = split_sizes(sum(counts.values()), test_share, val_share)
     test_q = class_quotas(counts, t)
-    rest = {c: counts[c] - test_q[c] for c in counts}
-    val_q = class_quotas(rest, v)
-    test_cut = val_cut = None
+    val_q = class_quotas({c: counts[c] - test_q[c] for c in counts}, v)
+    test = validation = F.lit(False)
     for c in counts:
-        is_c = F.col(label).eqNullSafe(F.lit(c))
-        tq = F.when(is_c, F.lit(test_q[c]))
-        vq = F.when(is_c, F.lit(test_q[c] + val_q[c]))
-        test_cut = tq if test_cut is None else test_cut.when(is_c, F.lit(test_q[c]))
-        val_cut = vq if val_cut is None else val_cut.when(is_c, F.lit(test_q[c] + val_q[c]))
-    r = F.col("_rank")
-    split = (F.when(r <= test_cut, F.lit("test")).when(r <= val_cut, F.lit("validation"))
-             .otherwise(F.lit("train")))
-    return ranked.withColumn("split", split).drop("_rank")
+        test = test | _held_out(df, seed, label, c, test_q[c])
+        validation = validation | _held_out(df, seed, label, c, test_q[c] + val_q[c])
+    return df.withColumn("split", F.when(test, F.lit("test")).when(validation, F.lit("validation")).otherwise(F.lit("train")))
 
 
 def split_summary(split: DataFrame, label: str = LABEL) -> DataFrame:

@@ -73,3 +73,21 @@ def test_empty_windows_give_null_statistics(spark):
             found = {r["column_name"]: r[value] for r in drift(lg).collect()}
             assert found.get("initial_funding") is None
         assert mon.drift_report(lg).count() > 0
+
+
+def test_a_column_without_values_is_a_category(spark):
+    rows = [(i, i, "A" if i % 2 else "B", i % 2, 0.1 * (i % 10)) for i in range(40)]
+    for n, test in ((40, "chi_square"), (3000, "jensen_shannon")):
+        many = [(i, i, *rows[i % 40][2:]) for i in range(n)]
+        report = {r["column_name"]: r for r in mon.drift_report(log(spark, many).withColumn("team_size", F.lit(None).cast("int"))).collect()}
+        assert (report["team_size"]["test"], report["team_size"]["statistic"], report["team_size"]["drifted"]) == (test, None, None)
+        assert report["probability"]["test"] == ("ks" if n == 40 else "wasserstein")
+
+
+def test_one_instant_and_one_repeated_call_fill_the_log(spark):
+    rows = [(7, 5, "A", 1, 0.9)] * 9 + [(i, 5, "B", 0, 0.1) for i in (3, 9)]
+    lg = log(spark, rows)
+    windows = [(r["log_id"], r["window"]) for r in mon.log_time_windows(lg).collect()]
+    assert sorted(windows) == [(3, "baseline")] + [(7, "baseline")] * 4 + [(7, "current")] * 5 + [(9, "current")]
+    d = mon.prediction_drift(lg).first()
+    assert (d["baseline_positive_rate"], d["current_positive_rate"]) == (4 / 5, 5 / 6)

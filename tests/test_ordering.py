@@ -4,9 +4,11 @@ group holding most rows, ties and NULLs."""
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from rankwatch.operators.ordering import exact_medians, quantile_bucket, running_sums, top_k, top_k_per_group
+from rankwatch.operators import ordering
+from rankwatch.operators.ordering import exact_medians, running_sums, top_k, top_k_per_group, with_bucket
 
 
 def test_running_sums_match_brute_force(spark):
@@ -37,8 +39,7 @@ def test_running_sums_without_groups_and_empty(spark):
 
 def test_more_buckets_than_first_asked_for_and_a_null_group(spark):
     df = spark.createDataFrame([(g, float(i), 1) for g in ("a", None) for i in range(300)], "g string, v double, c long")
-    bucket = quantile_bucket(df, F.col("v"), ["g"], buckets=4, rows_per_bucket=20)
-    sizes = df.groupBy("g", bucket.alias("bucket")).count().collect()
+    sizes = with_bucket(df, F.col("v"), ["g"], buckets=4, rows_per_bucket=20)[0].groupBy("g", "_bucket").count().collect()
     assert len(sizes) == 30 and max(r["count"] for r in sizes) <= 25
     sums = running_sums(df, ["v"], ["c"], ["g"], buckets=4, rows_per_bucket=20).collect()
     assert len(sums) == 600 and all(r["c_before"] == r["v"] for r in sums)
@@ -72,3 +73,30 @@ def test_exact_medians_even_odd_nulls(spark):
     vals = [float(x) for x in np.random.default_rng(1).normal(size=101)]
     one = spark.createDataFrame([(v,) for v in vals], "v double")
     assert abs(exact_medians(one, "v", rows_per_bucket=7).first()["median"] - float(np.median(vals))) < 1e-12
+
+
+def test_medians_of_many_groups_need_no_cut_points(spark):
+    df = spark.range(200_000).select((F.col("id") % 100_000).alias("g"), F.col("id").cast("double").alias("v"))
+    bad = exact_medians(df, "v", ["g"]).where(F.col("median") != F.col("g") + 50_000)
+    assert bad.count() == 0 and exact_medians(df, "v", ["g"]).count() == 100_000
+
+
+@pytest.mark.parametrize("few", [5, 100_000])
+def test_kth_row_equals_a_sort(spark, monkeypatch, few):
+    monkeypatch.setattr(ordering, "SORTED_ROWS", few)
+    monkeypatch.setattr(ordering, "BINS", 7)
+    rnd = random.Random(3)
+    rows = [(rnd.choice([5, 5, 5, -9, rnd.randrange(10**12)]), rnd.randrange(4)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    assert [ordering.kth_row(df, ["a", "b"], k) for k in (1, 57, 200, 399, 400)] == [sorted(rows)[k - 1] for k in (1, 57, 200, 399, 400)]
+    with pytest.raises(ValueError):
+        ordering.kth_row(df, ["a", "b"], 401)
+
+
+@pytest.mark.parametrize("small", [0, 1000])
+def test_join_per_value_splits_frequent_values(spark, monkeypatch, small):
+    monkeypatch.setattr(ordering, "BROADCAST_ROWS", small)
+    df = spark.createDataFrame([(i, 1.0 if i % 3 else float(i)) for i in range(3000)] + [(-1, None)], "id long, v double")
+    values = df.where("v is not null").groupBy("v").agg(F.count("*").alias("n"), F.max("id").alias("top"))
+    found = {r.id: r.top for r in ordering.join_per_value(df, values, "v", "n").collect()}
+    assert found == {i: 2999 if i % 3 else i for i in range(3000)} | {-1: None}
