@@ -52,6 +52,13 @@ def resolve_run(scores: DataFrame, runs: DataFrame, model_name: str = "random_fo
     return row["run_id"] if row else None
 
 
+def latest_run(scores: DataFrame, runs: DataFrame, model_name: str = "random_forest") -> str | None:
+    """The run of the model family that started last, ties by highest run id, among those with stored scores."""
+    row = (scores.select("run_id").distinct().join(runs.where(F.col("model_name") == model_name).select("run_id", "started_at"), "run_id")
+           .agg(F.max(F.struct("started_at", "run_id"))["run_id"].alias("run_id")).first())
+    return row["run_id"]
+
+
 def scored_rows(scores: DataFrame, startups: DataFrame, run_id: str | None = None) -> DataFrame:
     """One row per (run, startup): its stored score and the startup's label and segments.
 

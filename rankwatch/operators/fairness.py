@@ -166,11 +166,22 @@ def fairness_audit(scored: DataFrame, k: int = 100) -> tuple[DataFrame, DataFram
         F.lit(None).cast("double").alias("std_deviation"),
         F.col("lo").alias("min_precision"), F.col("hi").alias("max_precision"),
         (F.coalesce(F.col("floor_ok"), F.lit(False)) & (F.col("n") == 2)).alias("passes_floor"),
-        F.coalesce((F.col("hi") - F.col("lo")) < F.lit(COHORT_GAP_LIMITS[1]), F.lit(False)).alias("passes_variance"),
+        (F.coalesce((F.col("hi") - F.col("lo")) < F.lit(COHORT_GAP_LIMITS[1]), F.lit(False)) & (F.col("n") == 2)).alias("passes_variance"),
     )
     return overall.unionByName(dims).unionByName(cohort), details
 
 
+def refreshed_segments(segments: DataFrame, listed: DataFrame, floor: float = PRECISION_FLOOR) -> DataFrame:
+    """The new list of segments whose scores go to human review: every level that is ``listed`` already, and every judged
+    segment whose precision is below the floor. Levels that cannot be judged keep their state."""
+    judged = segments.where(F.col("sufficient")).select("dimension", F.col("segment").alias("level"), F.col("precision_at_k").alias("precision_at_100"))
+    known = listed.select("dimension", "level", F.col("active").alias("was_active"), F.lit(True).alias("listed")).dropDuplicates(["dimension", "level"])
+    below = F.col("precision_at_100") < F.lit(floor)
+    was = F.coalesce("was_active", F.lit(False))
+    return judged.join(known, ["dimension", "level"], "full").where(F.col("listed") | below).select(
+        "dimension", "level", "precision_at_100", was.alias("was_active"), F.coalesce(below, was).alias("active"))
+
+
 def rank_segments(segments: DataFrame) -> DataFrame:
     """Judged segments of each dimension numbered by precision and by size, both descending,
     with ties settled by segment name. The input has one row per segment, so the windows run

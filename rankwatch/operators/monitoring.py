@@ -170,15 +170,19 @@ class Windows(NamedTuple):
     values: DataFrame
 
 
+def _long(rows: DataFrame, numeric, category) -> DataFrame:
+    """column_name, value or level, and ``side`` of every present value; numbers that are not finite are absent."""
+    none = F.lit(None)
+    pairs = [F.struct(F.lit(c).alias("column_name"), finite(F.col(c).cast("double")).alias("value"), none.cast("string").alias("level")) for c in numeric]
+    pairs += [F.struct(F.lit(c).alias("column_name"), none.cast("double").alias("value"), F.col(c).cast("string").alias("level")) for c in category]
+    return (rows.select("side", F.explode(F.array(*pairs)).alias("kv")).select("side", "kv.*")
+            .where(F.col("value").isNotNull() | F.col("level").isNotNull()))
+
+
 def window_counts(log: DataFrame) -> Windows:
     """The value counts of every watched column and of the prediction, from one grouping of the log."""
     cut = window_cut(log)
-    none = F.lit(None)
-    pairs = [F.struct(F.lit(c).alias("column_name"), finite(F.col(c).cast("double")).alias("value"), none.cast("string").alias("level"))
-             for c in (*NUMERIC_WATCHED, "prediction")]
-    pairs += [F.struct(F.lit(c).alias("column_name"), none.cast("double").alias("value"), F.col(c).alias("level")) for c in CATEGORY_WATCHED]
-    long = (scored_calls(log).select(cut.side().alias("side"), F.explode(F.array(*pairs)).alias("kv")).select("side", "kv.*")
-            .where(F.col("value").isNotNull() | F.col("level").isNotNull()))
+    long = _long(scored_calls(log).withColumn("side", cut.side()), [*NUMERIC_WATCHED, "prediction"], CATEGORY_WATCHED)
     counts = long.groupBy("column_name", "value", "level").agg(
         F.count_if(F.col("side") < 0).alias("b"), F.count_if(F.col("side") > 0).alias("c"), F.max(F.col("side") == 0).alias("at_cut"))
     # copies of the row at the cut are alike, so one value of each column takes them all
@@ -392,6 +396,26 @@ def drift_report(log: DataFrame) -> DataFrame:
     return report.withColumn("dataset_drifted", F.lit(drifted / len(watched) >= 0.5))
 
 
+def input_skew(training: DataFrame, served: DataFrame, numeric, category, limit: float = DISTANCE_LIMIT) -> DataFrame:
+    """How far each model input differs between the training table and the records that the service gets.
+
+    Numbers are compared by the largest gap between their distribution functions, categories by the Jensen-Shannon
+    distance of their shares. Both tables are read once; an input without values on a side has no distance.
+    """
+    columns = [*numeric, *category]
+    both = training.select(*columns, F.lit(0).alias("side")).unionByName(served.select(*columns, F.lit(1).alias("side")))
+    counts = _long(both, numeric, category).groupBy("column_name", "value", "level").agg(
+        F.count_if(F.col("side") == 0).alias("b"), F.count_if(F.col("side") == 1).alias("c"))
+    checkpoint_dir(training.sparkSession)
+    windows = Windows(0, 0, counts.checkpoint(eager=True))
+    sizes = windows.values.groupBy("column_name").agg(F.sum("b").alias("b"), F.sum("c").alias("c"))
+    found = _ks(windows, numeric).select("column_name", F.lit("numeric").alias("kind"), F.col("statistic").alias("distance")).unionByName(
+        _js(windows, category).select("column_name", F.lit("category").alias("kind"), "distance"))
+    return collected(found.join(F.broadcast(sizes), "column_name", "left").select(
+        F.col("column_name").alias("feature"), "kind", F.coalesce("b", F.lit(0)).cast("long").alias("training_values"),
+        F.coalesce("c", F.lit(0)).cast("long").alias("request_values"), "distance", (F.col("distance") >= limit).alias("skewed")))
+
+
 def monitor_summary(log: DataFrame) -> DataFrame:
     """Positive-rate drift (points, alerting above ten) and relative drift of three means."""
     windows = window_counts(log)

@@ -124,9 +124,7 @@ def quality_report(df: DataFrame) -> DataFrame:
     failed = [r["check"] for r in rows if not r["passed"]]
     for name in failed:
         log.warning("data-quality check failed: %s", name)
-    overall = df.sparkSession.range(1).select(F.lit("overall").alias("check"),
-                                              F.lit(not failed and len(rows) == 10).alias("passed"))
-    return checks.unionByName(overall)
+    return df.sparkSession.createDataFrame([*map(tuple, rows), ("overall", not failed and len(rows) == 10)], "check string, passed boolean")
 
 
 # Reference SQL (DuckDB) for the checks.

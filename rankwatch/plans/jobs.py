@@ -392,10 +392,9 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Violations of every request; invalid requests are also written to a quarantine table."""
-    requests = tb.load_score_requests(spark, tables_dir)
-    _, quarantined = req.split_valid(requests)
-    quarantined.write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "quarantine", "requests"))
-    return req.validate_requests(requests)
+    checked = req.checked_once(tb.load_score_requests(spark, tables_dir))
+    req.split_checked(checked)[1].write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "quarantine", "requests"))
+    return req.verdicts(checked)
 
 
 def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,13 +473,19 @@ def train_production_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tune_tree_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tree setting ranked by cross-validated ROC AUC; the best one is fitted on all training rows and saved."""
-    startups = _startups(spark, tables_dir)
-    table, best = mdl.tune_tree_grid_search(spark, startups, tables_dir)
-    prepared = mdl.prepared_for(spark, startups, tables_dir)
-    tuned = training.split_limited_tree(prepared.train, **best)
-    training.PipelineModel(stages=[*prepared.preprocessing.stages, *tuned.stages]).write().overwrite().save(
-        f"{_models_dir(spark, tables_dir)}/tuned_decision_tree")
-    return table
+    grid_search_refit(spark, tables_dir)
+    return mdl.tune_tree_grid_search(spark, _startups(spark, tables_dir), tables_dir)[0]
+
+
+def grid_search_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best cross-validated tree, fitted on all training rows and saved, beside the fixed tree."""
+    return mdl.refit_best_setting(spark, _startups(spark, tables_dir), tables_dir, f"{_models_dir(spark, tables_dir)}/tuned_decision_tree")
+
+
+def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation rows scored in session and by the saved model that the run registry finds by its run id."""
+    return mdl.reloaded_scores(spark, _startups(spark, tables_dir), tb.read_table(spark, tables_dir, "startups"), tables_dir,
+                               f"{_models_dir(spark, tables_dir)}/production", _runs_path(spark))
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -519,6 +524,41 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def weekly_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most promising requests of every week by the saved production model; invalid ones are quarantined."""
+    model, _ = serving_model(spark, tables_dir)
+    best, quarantined = scoring.weekly_shortlist(tb.load_score_requests(spark, tables_dir), tb.load_review_segments(spark, tables_dir), model)
+    quarantined.write.parquet(work_dir(spark, "quarantine", uuid.uuid4().hex))
+    return best
+
+
+def serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each of the 22 model inputs differs between the training table and valid scoring requests."""
+    valid, _ = req.split_valid(tb.load_score_requests(spark, tables_dir))
+    category = [*tb.CATEGORY_COLUMNS, *req.FLAG_FIELDS]
+    return mon.input_skew(tb.read_table(spark, tables_dir, "startups"), valid, [c for c in req.REQUEST_FIELDS if c not in category], category)
+
+
+def log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prediction log with the stored scores of the latest forest run appended as one batch."""
+    scores = tb.load_model_scores(spark, tables_dir)
+    run_id = ev.latest_run(scores, tb.load_model_runs(spark, tables_dir))
+    return scoring.append_scores(_raw_log(spark, tables_dir), scores, tb.read_table(spark, tables_dir, "startups"),
+                                 tb.load_review_segments(spark, tables_dir), run_id, work_dir(spark, "logs", "batches", uuid.uuid4().hex))
+
+
+def refresh_review_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The new review list after an audit of the latest forest run, also written in the list's own schema for scoring to read."""
+    scores, listed = tb.load_model_scores(spark, tables_dir), tb.load_review_segments(spark, tables_dir)
+    run_id = ev.latest_run(scores, tb.load_model_runs(spark, tables_dir))
+    scored = ev.scored_rows(scores.where(~F.isnan("score")), _startups(spark, tables_dir), run_id or "")
+    fresh = mon.collected(fair.refreshed_segments(fair.segment_precision(scored), listed))
+    note = F.concat(F.lit("Precision@100 "), F.coalesce(F.round("precision_at_100", 2).cast("string"), F.lit("not judged")))
+    fresh.select("dimension", "level", "active", F.current_timestamp().alias("listed_at"), note.alias("note")).coalesce(1).write.parquet(
+        work_dir(spark, "review_segments", uuid.uuid4().hex))
+    return fresh
+
+
 # ---------------------------------------------------------------- streams
 
 def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,7 +577,8 @@ def monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "streams", dataset_tag(tables_dir), "monitor")
     stream.monitor_stream(spark, stream.exact_file_glob(tables_dir, "score_log"), base + "/result",
                           base + "/checkpoint")
-    return spark.read.parquet(base + "/result")
+    # a later run rewrites the result, which has a row for each segment
+    return mon.collected(spark.read.parquet(base + "/result"))
 
 
 # ---------------------------------------------------------------- synthesis, splits and reports
@@ -572,12 +613,12 @@ def fairness_details(spark: SparkSession, tables_dir: str, run_id: str | None =
 
 
 def export_startups_csv(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> str:
-    """Write the training table as headed CSV (replacing any earlier copy) and return its path."""
-    path = out_path or work_dir(spark, "exports", dataset_tag(tables_dir), "startups_csv")
+    """Write the training table as headed CSV, in a folder of its own if none is given, and return its path."""
+    path = out_path or work_dir(spark, "exports", uuid.uuid4().hex)
     files.write_csv(tb.read_table(spark, tables_dir, "startups"), path)
     return path
 
 
-def read_startups_csv(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The training table from a headed CSV copy, under its declared schema."""
-    return files.read_csv(spark, csv_path, tb.STARTUPS_SCHEMA)
+def read_startups_csv(spark: SparkSession, csv_path: str, multi_line: bool = False) -> DataFrame:
+    """The training table from a headed CSV copy, under its declared schema; ``multi_line`` if its text holds line breaks."""
+    return files.read_csv(spark, csv_path, tb.STARTUPS_SCHEMA, multi_line)

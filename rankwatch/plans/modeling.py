@@ -12,6 +12,7 @@ import dataclasses
 import itertools
 import logging
 import math
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,17 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankwatch.functions.columns import decision
 from rankwatch.operators import profiling as prof
 from rankwatch.operators import sampling as samp
 from rankwatch.operators import tracking as trk
 from rankwatch.plans import training as tr
+from rankwatch.plans.scoring import score_records
 from rankwatch.session import checkpoint_dir
+from rankwatch.sources.files import path_exists
 from rankwatch.sources.tables import KEY, LABEL, MODEL_RUNS_SCHEMA
 
 log = logging.getLogger(__name__)
 
 _PREPARED: dict = {}
 _FITTED: dict = {}
+_TUNED: dict = {}
 
 MODEL_FAMILIES = ["logistic_regression", "decision_tree", "random_forest"]
 COMPARED = ["logistic_regression", "decision_tree", "tuned_decision_tree", "random_forest"]
@@ -48,25 +53,23 @@ def _key(spark: SparkSession, startups: DataFrame, source: str) -> tuple:
     return (spark.sparkContext.applicationId, source, *state)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
-def prepared_for(spark: SparkSession, startups: DataFrame, source: str) -> tr.Prepared:
-    key = _key(spark, startups, source)
+def _prepared(startups: DataFrame, key: tuple) -> tr.Prepared:
     if key not in _PREPARED:
-        checkpoint_dir(spark)
+        checkpoint_dir(startups.sparkSession)
         _PREPARED[key] = tr.prepare(startups)
     return _PREPARED[key]
 
 
+def prepared_for(spark: SparkSession, startups: DataFrame, source: str) -> tr.Prepared:
+    return _prepared(startups, _key(spark, startups, source))
+
+
 def fitted_for(spark: SparkSession, startups: DataFrame, source: str, family: str) -> tuple[tr.Prepared, tr.Fitted]:
-    prepared = prepared_for(spark, startups, source)
-    key = _key(spark, startups, source) + (family,)
-    if key not in _FITTED:
-        _FITTED[key] = tr.fit(family, prepared)
-    return prepared, _FITTED[key]
+    key = _key(spark, startups, source)
+    prepared = _prepared(startups, key)
+    if (*key, family) not in _FITTED:
+        _FITTED[*key, family] = tr.fit(family, prepared)
+    return prepared, _FITTED[*key, family]
 
 
 def validation_scores(spark: SparkSession, startups: DataFrame, source: str, family: str) -> DataFrame:
@@ -97,37 +100,55 @@ def feature_importance(spark: SparkSession, startups: DataFrame, source: str) ->
 def train_production_model(spark: SparkSession, startups: DataFrame, source: str, model_dir: str,
                            runs_path: str, experiment: str = "production") -> DataFrame:
     """Fit the production forest, evaluate it on validation rows, save the model with its
-    preprocessing (replacing the old one), append a run record and write the serving run id."""
+    preprocessing under its run id, record the run and make it the one that serves.
+
+    Unchanged data give the same run again, which is neither saved nor recorded twice.
+    """
     prepared, fitted = fitted_for(spark, startups, source, "random_forest")
-    metrics = tr.quality(tr.score_split(fitted.model, prepared.validation))
-    metrics["training_time"] = fitted.fit_seconds
-    model = tr.serving_model(prepared, fitted)
-    model.write().overwrite().save(model_dir + "/model")
+    quality = tr.quality(tr.score_split(fitted.model, prepared.validation))
+    metrics = {("f1_score" if name == "f1" else name): value for name, value in quality.items()}
+    path = f"{model_dir}/{fitted.run_id}"
+    if not path_exists(spark, path):
+        tr.serving_model(prepared, fitted).save(path)
+    tr.append_run(tr.run_record(spark, fitted, prepared, metrics | {"training_time": fitted.fit_seconds}, experiment,
+                                REGISTERED_NAMES["random_forest"], path), runs_path)
     spark.createDataFrame([(fitted.run_id,)], "run_id string").coalesce(1).write.mode("overwrite").text(
         model_dir + "/run_id")
-    tr.append_run(tr.run_record(spark, fitted, prepared, metrics, experiment, REGISTERED_NAMES["random_forest"],
-                                model_dir + "/model"), runs_path)
     s = prepared.sizes
     return spark.createDataFrame(
         [(fitted.run_id, s.get("train", 0), s.get("validation", 0), s.get("test", 0), len(prepared.feature_names),
-          metrics["precision_at_100"], metrics["roc_auc"], metrics["f1"], metrics["accuracy"])],
+          quality["precision_at_100"], quality["roc_auc"], quality["f1"], quality["accuracy"])],
         "run_id string, train_rows bigint, val_rows bigint, test_rows bigint, n_features int, "
         "precision_at_100 double, roc_auc double, f1 double, accuracy double")
 
 
-def load_serving_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, str]:
-    """The saved model and its run id ('unknown' when no id was written)."""
-    model = PipelineModel.load(model_dir + "/model")
-    run_id = spark.read.text(model_dir + "/run_id").first() if _exists(spark, model_dir + "/run_id") else None
-    return model, run_id["value"] if run_id else "unknown"
+def load_run(spark: SparkSession, runs_path: str, run_id: str) -> PipelineModel:
+    """The model of a run, found through the run registry; an unknown run or a missing model is an error."""
+    return PipelineModel.load(trk.resolve_artifact(spark.read.schema(MODEL_RUNS_SCHEMA).parquet(runs_path), run_id))
 
 
 def ensure_serving_model(spark: SparkSession, startups: DataFrame, source: str, model_dir: str,
                          runs_path: str) -> tuple[PipelineModel, str]:
-    """Load the saved production model, training and saving it first when none exists."""
-    if not _exists(spark, model_dir + "/model"):
+    """The saved production model and its run id, after training and saving it where none exists."""
+    if not path_exists(spark, model_dir + "/run_id"):
         train_production_model(spark, startups, source, model_dir, runs_path)
-    return load_serving_model(spark, model_dir)
+    run_id = spark.read.text(model_dir + "/run_id").first()["value"]
+    return load_run(spark, runs_path, run_id), run_id
+
+
+def reloaded_scores(spark: SparkSession, startups: DataFrame, stored: DataFrame, source: str, model_dir: str,
+                    runs_path: str) -> DataFrame:
+    """Validation rows scored by the production forest in session, and by its saved copy from the ``stored`` records.
+
+    The copy is found by its run id alone and gets the records as they are, gaps and raw text included.
+    """
+    run_id = train_production_model(spark, startups, source, model_dir, runs_path).first()["run_id"]
+    prepared, fitted = fitted_for(spark, startups, source, "random_forest")
+    session = tr.score_split(fitted.model, prepared.validation).select(KEY, LABEL, F.col("probability").alias("session_probability"))
+    records = stored.drop(LABEL).join(session, KEY)
+    scored = score_records(records, load_run(spark, runs_path, run_id))
+    return scored.select(F.lit(run_id).alias("run_id"), KEY, LABEL, "session_probability", F.col("p1").alias("loaded_probability"),
+                         decision(F.col("p1")).alias("prediction"))
 
 
 def _leaf_auc(leaves: list, scores: list[float]) -> float:
@@ -149,23 +170,33 @@ def tune_tree_grid_search(spark: SparkSession, startups: DataFrame, source: str,
                           parallelism: int = 8) -> tuple[DataFrame, dict]:
     """Cross-validated ROC AUC of every grid setting; returns (ranked table, best setting).
 
-    Folds are exact stratified folds of the training rows. Settings that differ only in the rows
-    needed to split share one fit, from which each cuts its own tree. Fits run as concurrent Spark jobs.
+    Folds are exact stratified folds of the training rows. Settings that differ only in depth or in the rows
+    needed to split share one deep fit, from which each cuts its own tree. Fits run as concurrent Spark jobs.
+    The result is kept like the fitted models.
     """
-    prepared = prepared_for(spark, startups, source)
+    key = _key(spark, startups, source)
+    if key not in _TUNED:
+        _TUNED[key] = _grid_search(_prepared(startups, key), parallelism)
+    ranked, best = _TUNED[key]
+    schema = ("max_depth int, min_split int, min_leaf int, criterion string, mean_cv_auc double, "
+              "std_cv_auc double, mean_train_auc double, rank int")
+    return spark.createDataFrame(ranked, schema), best
+
+
+def _grid_search(prepared: tr.Prepared, parallelism: int) -> tuple[list[tuple], dict]:
     folds = samp.stratified_folds(prepared.train.select(KEY, LABEL)).select(KEY, "fold")
     data = prepared.train.join(folds, KEY).persist()
     settings = [dict(zip(GRID, vals)) for vals in itertools.product(*GRID.values())]
-    grown = list(itertools.product(GRID["max_depth"], GRID["min_leaf"], GRID["criterion"]))
+    grown = list(itertools.product(GRID["min_leaf"], GRID["criterion"]))
 
     def run(task):
-        (depth, leaf, crit), k = task
-        model = tr.tree(depth, 2 * leaf, leaf, crit).fit(data.where(F.col("fold") != k)).setLeafCol("leaf")
+        (leaf, crit), k = task
+        model = tr.tree(max(GRID["max_depth"]), leaf, crit).fit(data.where(F.col("fold") != k)).setLeafCol("leaf")
         counts = (model.transform(data).groupBy((F.col("fold") == k).alias("held"), "leaf")
                   .agg(F.count_if(F.col(tr.TARGET) == 1).alias("pos"), F.count_if(F.col(tr.TARGET) == 0).alias("neg")).collect())
-        for split in GRID["min_split"]:
-            scores = tr.leaf_probabilities(model, split)
-            held, train = ([r[1:] for r in counts if r["held"] == side] for side in (True, False))
+        held, train = ([r[1:] for r in counts if r["held"] == side] for side in (True, False))
+        for depth, split in itertools.product(GRID["max_depth"], GRID["min_split"]):
+            scores = tr.leaf_probabilities(model, split, depth)
             yield (depth, split, leaf, crit), (_leaf_auc(held, scores), _leaf_auc(train, scores))
 
     by = {}
@@ -189,9 +220,25 @@ def tune_tree_grid_search(spark: SparkSession, startups: DataFrame, source: str,
         ranked.append((*r, rank))
     best_row = min(ranked, key=lambda r: (r[7], r[0], r[1], r[2], r[3]))
     best = {"max_depth": best_row[0], "min_split": best_row[1], "min_leaf": best_row[2], "criterion": best_row[3]}
-    schema = ("max_depth int, min_split int, min_leaf int, criterion string, mean_cv_auc double, "
-              "std_cv_auc double, mean_train_auc double, rank int")
-    return spark.createDataFrame(ranked, schema), best
+    return ranked, best
+
+
+def refit_best_setting(spark: SparkSession, startups: DataFrame, source: str, model_dir: str) -> DataFrame:
+    """The best tree of the grid, fitted on all training rows and saved, beside the fixed tree: settings,
+    cross-validated ROC AUC and quality on validation rows."""
+    table, best = tune_tree_grid_search(spark, startups, source)
+    aucs = {tuple(r)[:4]: r["mean_cv_auc"] for r in table.collect()}
+    prepared, fixed = fitted_for(spark, startups, source, "decision_tree")
+    tuned = tr.split_limited_tree(prepared.train, **best)
+    PipelineModel(stages=[*prepared.preprocessing.stages, *tuned.stages]).write().overwrite().save(model_dir)
+    rows = []
+    for name, setting, model in (("tuned_decision_tree", best, tuned), ("decision_tree", tr.TREE, fixed.model)):
+        q = tr.quality(tr.score_split(model, prepared.validation))
+        own = tuple(setting[k] for k in GRID)
+        rows.append((name, *own, aucs[own], *(q[m] for m in ("accuracy", "precision", "recall", "f1", "roc_auc", "precision_at_100"))))
+    return spark.createDataFrame(
+        rows, "model string, max_depth int, min_split int, min_leaf int, criterion string, mean_cv_auc double, accuracy double, "
+              "precision double, recall double, f1 double, roc_auc double, precision_at_100 double")
 
 
 def compare_models(spark: SparkSession, startups: DataFrame, source: str, out_dir: str) -> DataFrame:
@@ -235,13 +282,14 @@ def experiment_tracking(spark: SparkSession, startups: DataFrame, source: str, r
     out = []
     for family in MODEL_FAMILIES:
         _, fitted = fitted_for(spark, startups, source, family)
-        # each tracked run gets its own id, even when the fitted model is shared with other reports
-        fitted = dataclasses.replace(fitted, run_id=uuid.uuid4().hex)
+        # each tracked run has its own id and start, even when the fitted model is shared with other reports
+        fitted = dataclasses.replace(fitted, run_id=uuid.uuid4().hex, started_at=time.time())
         val = tr.quality(tr.score_split(fitted.model, prepared.validation))
         train_auc = tr.quality(tr.score_split(fitted.model, prepared.train))["roc_auc"]
         metrics = {"precision_at_100": val["precision_at_100"], "roc_auc": val["roc_auc"], "f1_score": val["f1"],
                    "accuracy": val["accuracy"], "precision": val["precision"], "recall": val["recall"],
                    "train_roc_auc": train_auc, "training_time": fitted.fit_seconds}
+        fitted.ended_at = time.time()
         path = f"{artifacts_dir}/{fitted.run_id}/model"
         tr.serving_model(prepared, fitted).write().overwrite().save(path)
         tr.append_run(tr.run_record(spark, fitted, prepared, metrics, experiment, REGISTERED_NAMES[family], path),

@@ -7,10 +7,10 @@ One shared preparation for every model:
 * one indicator per raw category level seen in *training* rows (unseen or NULL gives zeros);
 * class-balanced weights n / (2 n_c).
 
-The preparation is a fitted ``PipelineModel`` of built-in stages (one SQL stage whose medians
-and training levels are literals, producing imputed numerics and one indicator per level, then
-vector assembly), so a saved model carries its preprocessing and scores raw records anywhere.
-Only medians, level lists, class counts and the fitted model ever reach the driver.
+The preparation is a fitted ``PipelineModel`` of built-in stages: a SQL stage whose medians are
+literals, a level dictionary with one-hot encoding into sparse vectors, and vector assembly. A saved
+model so carries its preprocessing and scores raw records anywhere, and ten thousand levels take no more
+columns than ten. Only medians, the level dictionary, class counts and the fitted model ever reach the driver.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from rankwatch.operators import evaluation as ev
 from rankwatch.operators.features import category_levels, numeric_medians
 from rankwatch.operators.sampling import stratified_split
 from rankwatch.session import checkpoint_dir
+from rankwatch.sources.files import append_to_log, path_exists
 from rankwatch.sources.tables import CATEGORY_COLUMNS, KEY, LABEL, MODEL_RUNS_SCHEMA, NUMERIC_COLUMNS
 
 FEATURES = "features"
@@ -47,12 +48,6 @@ TREE = {"max_depth": 10, "min_split": 50, "min_leaf": 20, "criterion": "gini"}
 FOREST = {"n_trees": 100, "max_depth": 10, "min_leaf": 20, "feature_subset": "sqrt", "seed": SEED}
 
 
-def tree_min_instances(min_split: int, min_leaf: int) -> int:
-    """Spark trees bound rows per child only. Requiring ceil(min_split / 2) rows per child as
-    well guarantees that no node with fewer than ``min_split`` rows is ever split."""
-    return max(int(min_leaf), -(-int(min_split) // 2))
-
-
 @dataclass
 class Prepared:
     """A split, fitted preprocessing and the assembled frames of every split."""
@@ -67,46 +62,39 @@ class Prepared:
         self.train.unpersist()
 
 
-def _sql_text(value: str) -> str:
-    """A Spark SQL string literal holding ``value`` exactly."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _preparation_sql(medians: dict, levels: dict) -> str:
-    """Imputed numeric columns and one 0/1 indicator column per training level."""
+def _preparation_sql(medians: dict, categories: list[str]) -> str:
+    """Imputed numeric columns, and every level behind a sign, so that the empty text is a level too."""
     parts = []
     for c, m in medians.items():
         x = f"CAST(`{c}` AS DOUBLE)"
         clean = f"CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN NULL ELSE {x} END"
         fill = "NULL" if m is None else repr(float(m))
         parts.append(f"coalesce({clean}, CAST({fill} AS DOUBLE)) AS `{c}__num`")
-    i = 0
-    for c, lvls in levels.items():
-        for lv in lvls:
-            parts.append(f"CASE WHEN `{c}` = {_sql_text(lv)} THEN 1.0 ELSE 0.0 END AS `__ind_{i}`")
-            i += 1
+    parts += [f"concat('=', `{c}`) AS `{c}__level`" for c in categories]
     return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
 
 def fit_preprocessing(train: DataFrame) -> tuple[PipelineModel, list[str]]:
-    """Fit the preprocessing on training rows: exact medians and the level lists.
+    """Fit the preprocessing on training rows: exact medians and the level dictionary.
 
-    The fitted state becomes literals of a SQL stage (imputed numerics, then one indicator per
-    level in code-point order, column by column), followed by vector assembly. Any level is
-    allowed, including the empty string; an unseen or NULL level gives zeros.
+    Features are the numeric columns, then one indicator per level in code-point order, column by
+    column. Any level is allowed, including the empty string; an unseen or NULL level gives zeros.
     """
     medians = numeric_medians(train)
-    levels = category_levels(train).collect()
     by_col = {c: [] for c in CATEGORY_COLUMNS}
-    for r in sorted(levels, key=lambda r: r["position"]):
+    for r in sorted(category_levels(train).collect(), key=lambda r: r["position"]):
         by_col[r["source_column"]].append(r["level"])
-    prep = SQLTransformer(statement=_preparation_sql(medians, by_col))
-    n_ind = sum(len(v) for v in by_col.values())
-    assemble = VectorAssembler(inputCols=[f"{c}__num" for c in NUMERIC_COLUMNS]
-                               + [f"__ind_{i}" for i in range(n_ind)],
-                               outputCol=FEATURES, handleInvalid="keep")
+    used = [c for c in CATEGORY_COLUMNS if by_col[c]]
+    stages = [SQLTransformer(statement=_preparation_sql(medians, used))]
+    if used:
+        stages += [StringIndexerModel.from_labels([f"={level}" for level in by_col[c]], f"{c}__level", f"{c}__at", "keep") for c in used]
+        # the place after the last level stands for all others and is the one that the encoder drops
+        encoder = OneHotEncoder(inputCols=[f"{c}__at" for c in used], outputCols=[f"{c}__hot" for c in used], dropLast=True)
+        stages.append(encoder.fit(PipelineModel(stages=stages).transform(train)))
+    stages.append(VectorAssembler(inputCols=[f"{c}__num" for c in NUMERIC_COLUMNS] + [f"{c}__hot" for c in used],
+                                  outputCol=FEATURES, handleInvalid="keep"))
     names = list(NUMERIC_COLUMNS) + [f"{c}_{lv}" for c in CATEGORY_COLUMNS for lv in by_col[c]]
-    return PipelineModel(stages=[prep, assemble]), names
+    return PipelineModel(stages=stages), names
 
 
 def with_weights(df: DataFrame, counts: dict) -> DataFrame:
@@ -154,11 +142,11 @@ def logistic(C: float = 1.0, max_iter: int = 1000, total_weight: float = 1.0) ->
                               standardization=False, fitIntercept=True, tol=1e-6)
 
 
-def tree(max_depth: int = 10, min_split: int = 50, min_leaf: int = 20,
-         criterion: str = "gini", seed: int = SEED) -> DecisionTreeClassifier:
+def tree(max_depth: int, min_leaf: int, criterion: str, seed: int = SEED) -> DecisionTreeClassifier:
+    """A tree limited by depth and leaf size; see ``leaf_probabilities`` for further limits."""
     return DecisionTreeClassifier(featuresCol=FEATURES, labelCol=TARGET, weightCol=WEIGHT,
                                   maxDepth=max_depth, impurity=criterion, seed=seed,
-                                  minInstancesPerNode=tree_min_instances(min_split, min_leaf))
+                                  minInstancesPerNode=min_leaf)
 
 
 def forest(n_trees: int = 100, max_depth: int = 10, min_leaf: int = 20,
@@ -168,46 +156,36 @@ def forest(n_trees: int = 100, max_depth: int = 10, min_leaf: int = 20,
                                   featureSubsetStrategy=feature_subset, seed=seed, bootstrap=True)
 
 
-def estimator(model_name: str, prepared: Prepared):
-    if model_name == "logistic_regression":
-        return logistic(LOGISTIC["C"], LOGISTIC["max_iter"], float(prepared.sizes.get("train", 1)))
-    if model_name == "decision_tree":
-        return tree(**TREE)
-    if model_name == "random_forest":
-        return forest(**FOREST)
-    raise ValueError(f"unknown model {model_name}")
-
-
 def probability_of_one(scored: DataFrame) -> DataFrame:
     return scored.withColumn("p1", vector_to_array(F.col("probability")).getItem(1))
 
 
-def leaf_probabilities(model, min_split: int) -> list[float]:
-    """Probability of class 1 by leaf number, with every node of fewer than ``min_split`` rows taken as a leaf.
+def leaf_probabilities(model, min_split: int, max_depth: int = 30) -> list[float]:
+    """Probability of class 1 by leaf number, with every node of fewer than ``min_split`` rows, or at ``max_depth``, taken as a leaf.
 
-    A node's split does not depend on the nodes below it, so this is the tree that ``min_split`` would have grown.
+    A node's split does not depend on the nodes below it, so one deep tree holds those that tighter limits would have grown.
     """
     found = []
 
-    def walk(node, above: float | None) -> None:
+    def walk(node, depth: int, above: float | None) -> None:
         stats = node.impurityStats()
         weights = list(stats.stats())
         own = weights[1] / sum(weights) if len(weights) > 1 else 0.0
-        if above is None and stats.rawCount() < min_split:
+        if above is None and (stats.rawCount() < min_split or depth == max_depth):
             above = own
         if node.subtreeDepth() == 0:
             found.append(own if above is None else above)
         else:
-            walk(node.leftChild(), above)
-            walk(node.rightChild(), above)
+            walk(node.leftChild(), depth + 1, above)
+            walk(node.rightChild(), depth + 1, above)
 
-    walk(model._call_java("rootNode"), None)
+    walk(model._call_java("rootNode"), 0, None)
     return found
 
 
 def split_limited_tree(train: DataFrame, max_depth: int, min_split: int, min_leaf: int, criterion: str) -> PipelineModel:
     """A tree under separate limits for splitting and for leaves; ``p1`` is its probability of class 1."""
-    model = tree(max_depth, 2 * min_leaf, min_leaf, criterion).fit(train).setLeafCol("leaf")
+    model = tree(max_depth, min_leaf, criterion).fit(train).setLeafCol("leaf")
     values = ", ".join(f"{p!r}D" for p in leaf_probabilities(model, min_split))
     lookup = SQLTransformer(statement=f"SELECT *, element_at(array({values}), int(leaf) + 1) AS p1 FROM __THIS__")
     return PipelineModel(stages=[model, lookup])
@@ -242,12 +220,17 @@ class Fitted:
     ended_at: float
 
 
-def fit(model_name: str, prepared: Prepared, experiment: str = "training") -> Fitted:
-    est = estimator(model_name, prepared)
+def fit(model_name: str, prepared: Prepared) -> Fitted:
+    """One model family with its fixed settings, fitted on the training rows."""
     start = time.time()
-    model = est.fit(prepared.train)
+    if model_name == "decision_tree":
+        model, params = split_limited_tree(prepared.train, **TREE), {k: str(v) for k, v in TREE.items()}
+    elif model_name in ("logistic_regression", "random_forest"):
+        est = forest(**FOREST) if model_name == "random_forest" else logistic(**LOGISTIC, total_weight=float(prepared.sizes.get("train", 1)))
+        model, params = est.fit(prepared.train), {p.name: str(v) for p, v in est.extractParamMap().items()}
+    else:
+        raise ValueError(f"unknown model {model_name}")
     end = time.time()
-    params = {p.name: str(v) for p, v in est.extractParamMap().items()}
     return Fitted(uuid.uuid4().hex, model_name, model, end - start, params, start, end)
 
 
@@ -273,5 +256,9 @@ def run_record(spark: SparkSession, fitted: Fitted, prepared: Prepared, metrics:
 
 
 def append_run(record: DataFrame, runs_path: str) -> None:
-    """Runs stay in an append-only table."""
-    record.write.mode("append").parquet(runs_path)
+    """Append one run to the registry, an append-only table; a run that is already recorded is not repeated."""
+    spark = record.sparkSession
+    if path_exists(spark, runs_path):
+        known = spark.read.schema(MODEL_RUNS_SCHEMA).parquet(runs_path).select("run_id")
+        record = record.join(F.broadcast(known), "run_id", "left_anti").select(*MODEL_RUNS_SCHEMA.names)
+    append_to_log(record, runs_path)

@@ -124,7 +124,7 @@ def load_startups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_score_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prediction log: UTC instants, unknown labels (-1 or NULL) as NULL ``label``.
+    """The prediction log: UTC instants, unknown labels (-1 or NULL) as NULL ``label``, and NaN as NULL.
 
     Re-appended copies are kept. A missing log raises instead of giving an empty result.
     """
@@ -132,8 +132,8 @@ def load_score_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     label = F.when(F.col(LABEL).isin(0, 1), F.col(LABEL))
     return log.select(
         "log_id", "ts", "startup_id", "sector", "location", "funding_stage", "team_size",
-        finite(F.col("initial_funding")).alias("initial_funding"), "prediction",
-        finite(F.col("probability")).alias("probability"), "flagged",
+        F.nanvl("initial_funding", F.lit(None).cast("double")).alias("initial_funding"), "prediction",
+        F.nanvl("probability", F.lit(None).cast("double")).alias("probability"), "flagged",
         label.cast("int").alias("label"), "model_version",
     )
 

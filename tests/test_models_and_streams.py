@@ -112,3 +112,82 @@ def test_every_grid_setting_is_ranked(spark, data_root):
     rows = jobs.tune_tree_grid_search(spark, f"{data_root}/sf0.001").collect()
     assert len({tuple(r)[:4] for r in rows}) == len(rows) == 72
     assert min(r["rank"] for r in rows) == 1 and all(0 <= r["mean_cv_auc"] <= 1 for r in rows)
+
+
+def test_ten_thousand_levels_need_no_column_each(spark, tmp_path):
+    """Made-up startups, each with a sector of its own: the model holds them as a dictionary and is the same after reloading."""
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from rankwatch.plans import training as tr
+    ids = spark.range(15_000).withColumnRenamed("id", "startup_id")
+    number = {"startup_id", "high_traction", "sector", "location"}
+    table = ids.select("startup_id", F.concat(F.lit("level '"), F.col("startup_id")).alias("sector"), F.when(F.col("startup_id") % 2 == 0, "").alias("location"),
+                       (F.col("startup_id") % 4 == 0).cast("int").alias("high_traction"),
+                       *[(F.when(F.col("startup_id") % 7 > 0, F.xxhash64("startup_id", F.lit(f.name)) % 100).cast(f.dataType)).alias(f.name)
+                         for f in tb.STARTUPS_SCHEMA.fields if f.name not in number])
+    prepared = tr.prepare(table.select(*tb.STARTUPS_SCHEMA.names))
+    assert len(prepared.feature_names) > 10_000 and len(prepared.preprocessing.transform(table).columns) < 70
+    features = prepared.train.select("startup_id", "features").first()
+    assert features["features"].size == len(prepared.feature_names)
+    assert features["features"][prepared.feature_names.index(f"sector_level '{features['startup_id']}")] == 1.0
+    fitted = tr.fit("logistic_regression", prepared)
+    tr.serving_model(prepared, fitted).save(str(tmp_path / "model"))
+    again = scoring.score_records(table, PipelineModel.load(str(tmp_path / "model"))).select("startup_id", "p1")
+    both = tr.score_split(fitted.model, prepared.validation).join(again, "startup_id")
+    assert both.count() == 2250 and both.where("probability != p1").count() == 0
+
+
+def test_a_saved_run_scores_like_the_session(spark, data_root):
+    import pytest
+
+    from rankwatch.plans import modeling
+    d = f"{data_root}/sf0.001"
+    rows = jobs.model_load(spark, d).collect()
+    assert len(rows) == split_sizes(tb.load_startups(spark, d).count())[1] and len({r["run_id"] for r in rows}) == 1
+    assert all(r["session_probability"] == r["loaded_probability"] and r["prediction"] == (r["loaded_probability"] >= 0.5) for r in rows)
+    with pytest.raises(LookupError):
+        modeling.load_run(spark, jobs._runs_path(spark), "0" * 32)
+
+
+def test_an_unchanged_run_is_recorded_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    ids = {jobs.train_production_model(spark, d).first()["run_id"] for _ in range(2)}
+    runs = spark.read.parquet(jobs._runs_path(spark)).where(f"run_id = '{ids.pop()}'")
+    assert not ids and runs.count() == 1 and "f1_score" in {m["key"] for m in runs.first()["metrics"]}
+
+
+def test_tracked_versions_follow_the_order_of_the_runs(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    first, second = ({r["model_name"]: r["version"] for r in jobs.experiment_tracking(spark, d).collect()} for _ in range(2))
+    assert all(second[name] == version + 1 for name, version in first.items())
+
+
+def test_one_deep_tree_holds_the_shallow_ones(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from rankwatch.plans import training as tr
+    train = tr.prepare(tb.load_startups(spark, f"{data_root}/sf0.01")).train
+    model = tr.tree(15, 10, "entropy").fit(train).setLeafCol("leaf")
+    rows = model.transform(train).groupBy("leaf").agg(F.count("*").alias("n"), F.sum("label_value").alias("pos")).collect()
+    for depth, split in ((5, 20), (7, 100), (15, 20)):
+        scores, nodes = tr.leaf_probabilities(model, split, depth), {}
+        for r in rows:
+            nodes.setdefault(scores[int(r["leaf"])], []).append(r["n"])
+        assert len(nodes) <= 2 ** depth and min(map(sum, nodes.values())) >= 10
+    assert len(set(tr.leaf_probabilities(model, 20, 5))) < len(set(tr.leaf_probabilities(model, 20, 15)))
+
+
+def test_the_best_setting_is_no_worse_than_the_fixed_tree(spark, data_root):
+    rows = {r["model"]: r for r in jobs.grid_search_refit(spark, f"{data_root}/sf0.001").collect()}
+    assert rows["tuned_decision_tree"]["mean_cv_auc"] >= rows["decision_tree"]["mean_cv_auc"]
+    assert tuple(rows["decision_tree"])[1:5] == (10, 50, 20, "gini")
+    assert all(0 <= v <= 1 for r in rows.values() for v in tuple(r)[5:])
+
+
+def test_the_fixed_tree_keeps_its_leaf_limit(spark, data_root):
+    from rankwatch.plans import training as tr
+    train = tr.prepare(tb.load_startups(spark, f"{data_root}/sf0.01")).train
+    tree = tr.split_limited_tree(train, **tr.TREE)
+    sizes = [r["count"] for r in tree.transform(train).groupBy("leaf").count().collect()]
+    assert 20 <= min(sizes) < 25
