@@ -1,14 +1,15 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
-Words become symbols: insult, threat, target, negation, reported speech, or nothing. Three transducers read
-the symbols of a clause and are composed into one machine. Each hands on an insult or a threat with a mark when
-it is negated, reported, or aimed at somebody. A document is scored by the marked clauses it holds, not by
-isolated words. The weights of the clause kinds and further insult words and stems are learned from labelled rows.
+Words become symbols: insult, threat, target, negation, reported speech, or nothing. One transducer for each of them reads
+the symbols of a clause and puts its mark on the clause's end if it has met its own, wherever that stood. A sixth tells heaped insults
+from a single one. All are composed into one machine, which so writes one kind for every clause. A document is scored by how many of its clauses insult or
+threaten, and whether they are aimed at somebody, negated or reported, not by isolated words. The weights of the clause kinds and
+further insult words and stems are learned from labelled rows.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,6 @@ from rankwatch.llm.words import WORDS, Hashed, chunks, hash_words, lists, map_te
 
 #: Labelled rows that the model is fitted on, at most; chosen by a hash of the id.
 MAX_LABELLED = 40_000
-#: Learned insult words and stems that are kept, the surest first.
-MAX_LEARNED = 50_000
 #: Lengths of learned stems, in UTF-8 bytes.
 STEMS = (4, 5, 6)
 
@@ -37,20 +36,21 @@ NEGATION = "not never no nobody isn don nicht kein keine nie niemals pas jamais
 REPORT = """said says wrote called quoted claimed told reported sagte sagt schrieb nannte behauptete berichtete dit
 écrit appelé déclaré dijo dice escribió llamó declaró"""
 
-# Symbols. An insult or threat carries marks as added bits: 4 aimed at somebody, 8 negated, 16 reported.
-NONE, END, S_TARGET, S_NEGATION, S_REPORT = range(40, 45)
-S_INSULT, S_THREAT = 1, 2
-AIMED, NEGATED, REPORTED = 4, 8, 16
-KINDS = [kind + mark for kind in (S_INSULT, S_THREAT) for mark in range(0, 32, 4)]
+# Marks of a clause, and its end, which carries them. Then the symbols of words.
+END = 0
+INSULTS, THREATENS, AIMED, NEGATED, REPORTED, HEAPED = 1, 2, 4, 8, 16, 32
+S_INSULT, S_THREAT, S_TARGET, S_NEGATION, S_REPORT, NONE = range(64, 70)
+#: Clauses that insult or threaten, by their marks.
+KINDS = [marks for marks in range(64) if marks & INSULTS or marks & (THREATENS | HEAPED) == THREATENS]
 
 Machine = dict[tuple[int, int], tuple[int, int]]
 
 
-def scope(trigger: int, mark: int) -> Machine:
-    """A transducer that marks every insult and threat between ``trigger`` and the end of the clause."""
-    rules = {(state, symbol): (state, symbol) for state in (0, 1) for symbol in (*KINDS, S_TARGET, S_NEGATION, S_REPORT)}
-    rules |= {(state, END): (0, END) for state in (0, 1)} | {(state, trigger): (1, trigger) for state in (0, 1)}
-    return rules | {(1, symbol): (1, symbol | mark) for symbol in KINDS}
+def marker(trigger: int, mark: int, times: int = 1) -> Machine:
+    """A transducer that hands words on and puts ``mark`` on the end of every clause with as many places of ``trigger``."""
+    states = range(times + 1)
+    words = {(state, symbol): (min(times, state + (symbol == trigger)), symbol) for state in states for symbol in range(S_INSULT, NONE)}
+    return words | {(state, END + marks): (0, END + (marks | mark * (state == times))) for state in states for marks in range(64)}
 
 
 def compose(first: Machine, second: Machine) -> Machine:
@@ -60,7 +60,8 @@ def compose(first: Machine, second: Machine) -> Machine:
             for (a, symbol), (a2, middle) in first.items() for b in range(width)}
 
 
-GRAMMAR = compose(compose(scope(S_TARGET, AIMED), scope(S_NEGATION, NEGATED)), scope(S_REPORT, REPORTED))
+GRAMMAR = reduce(compose, [marker(S_INSULT, INSULTS), marker(S_THREAT, THREATENS), marker(S_TARGET, AIMED),
+                           marker(S_NEGATION, NEGATED), marker(S_REPORT, REPORTED), marker(S_INSULT, HEAPED, times=2)])
 
 
 @cache
@@ -113,18 +114,20 @@ def clause_counts(words: Hashed, learned: dict) -> np.ndarray:
     place = np.flatnonzero(symbols != NONE)
     doc = np.searchsorted(words.first, place, side="right") - 1
     loud = np.zeros(len(out), dtype=bool)
-    loud[doc[symbols[place] <= S_THREAT]] = True
+    loud[doc[np.isin(symbols[place], (S_INSULT, S_THREAT))]] = True
     place, doc = place[loud[doc]], doc[loud[doc]]
     if not len(place):
         return out
     clause = np.cumsum(_BREAK[words.data])[words.begin[place]]
-    column, state, before = {kind: i for i, kind in enumerate(KINDS)}, 0, None
-    for d, c, symbol in zip(doc.tolist(), clause.tolist(), symbols[place].tolist(), strict=True):
-        if (d, c) != before:
-            state, before = GRAMMAR[state, END][0], (d, c)
-        state, written = GRAMMAR[state, symbol]
-        if written in column:
-            out[d, column[written]] += 1
+    column, state, kinds = {kind: i for i, kind in enumerate(KINDS)}, 0, []
+    last = np.append((doc[1:] != doc[:-1]) | (clause[1:] != clause[:-1]), True)
+    for symbol, ends in zip(symbols[place].tolist(), last.tolist(), strict=True):
+        state, _ = GRAMMAR[state, symbol]
+        if ends:
+            state, kind = GRAMMAR[state, END]
+            kinds.append(column.get(kind, -1))
+    kinds, doc = np.array(kinds), doc[last]
+    np.add.at(out, (doc[kinds >= 0], kinds[kinds >= 0]), 1)
     return out
 
 
@@ -142,7 +145,8 @@ def _features(keep: list[str], docs: DataFrame, text: str, learned: dict) -> Dat
 def _learn_words(rows: DataFrame) -> dict:
     """Further insult words (key 0) and stems (key: length): those whose places lie in toxic texts far beyond chance.
 
-    A word counts once for each pair of neighbours it stands between, so copies of one toxic text teach nothing.
+    A word counts once for each pair of neighbours it stands between, so copies of one toxic text teach nothing. What is
+    learned is bounded by MAX_LABELLED, the rows it is learned from.
     """
     sizes = (0, *STEMS)
 
@@ -166,7 +170,7 @@ def _learn_words(rows: DataFrame) -> dict:
             .where("size(_found.key) > 0").select(F.explode(F.arrays_zip("_found.key", "_found.n", "_found.size")).alias("x"))
             .groupBy("x.size", F.expr("shiftrightunsigned(x.key, 1)").alias("half"))
             .agg(F.sum(F.when(F.expr("x.key & 1 = 1"), F.col("x.n"))).alias("bad"), F.sum("x.n").alias("n")))
-    likely = seen.where("bad >= 3 and bad >= 0.6 * n").orderBy(F.desc("bad"), "size", "half").limit(4 * MAX_LEARNED).collect()
+    likely = seen.where("bad >= 3 and bad >= 0.6 * n").collect()
     halves = {size: np.unique(np.array([r["half"] for r in likely if r["size"] == size], dtype=np.uint64)) for size in sizes}
     sent = spark.sparkContext.broadcast(halves)
 
@@ -199,7 +203,7 @@ def _learn_words(rows: DataFrame) -> dict:
     # log-likelihood of so many toxic places against chance, beyond the number of words that were tried
     surprise = F.col("bad") * F.log(F.col("bad") / F.col("n") / F.lit(max(share, 1e-9)))
     sure = (tested.where(f"bad >= 0.8 * n and {share} > 0").where(surprise > float(np.log(kinds)) + 3)
-            .orderBy(surprise.desc(), "size", "key").limit(MAX_LEARNED).collect())
+            .collect())
     return {size: np.unique(np.array([r["key"] for r in sure if r["size"] == size], dtype=np.int64).view(np.uint64)) for size in sizes}
 
 

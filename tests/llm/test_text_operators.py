@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rankwatch.llm.words import chunks
 from rankwatch.llm import (
     contamination, content_sort, fixity, language_model, licenses, main_text, near_duplicates, pieces, sharding, toxicity,
 )
@@ -148,13 +149,35 @@ def test_license_phrases_are_counted_across_line_ends(docs, none):
     assert licenses.find_licenses(none, ["doc_id"]).count() == 0
 
 
-def test_clause_grammar_marks_context_and_learns_from_labels(spark, none):
-    machine = toxicity.GRAMMAR
-    state, out = 0, []
-    for symbol in (toxicity.S_NEGATION, toxicity.S_INSULT, toxicity.END, toxicity.S_INSULT):
-        state, written = machine[state, symbol]
-        out.append(written)
-    assert out[1] == toxicity.S_INSULT | toxicity.NEGATED and out[3] == toxicity.S_INSULT
+def clause_kinds(texts):
+    """The kinds of the clauses in each text, by the grammar."""
+    learned = {size: np.zeros(0, np.uint64) for size in (0, *toxicity.STEMS)}
+    counts = np.concatenate([toxicity.clause_counts(words, learned) for _, _, words in chunks(pa.array(texts, pa.string()))])
+    return [Counter({kind: int(n) for kind, n in zip(toxicity.KINDS, row) if n}) for row in counts]
+
+
+def test_a_clause_is_marked_as_a_whole_and_counts_once():
+    t = toxicity
+    # made-up sentences for the grammar to tell apart
+    assert clause_kinds(["I will kill you", "the idiot idiot idiot idiot", "He said: you are no idiot. Stupid!", "you never said that", None]) == [
+        {t.THREATENS | t.AIMED: 1}, {t.INSULTS | t.HEAPED: 1}, {t.INSULTS | t.AIMED | t.NEGATED: 1, t.INSULTS: 1}, {}, {}]
+
+
+def test_clause_kinds_equal_a_plain_reading():
+    t, rng = toxicity, np.random.default_rng(4)
+    lists_ = [(t.INSULT, t.INSULTS), (t.THREAT, t.THREATENS), (t.TARGET, t.AIMED), (t.NEGATION, t.NEGATED), (t.REPORT, t.REPORTED)]
+    marks = {word: mark for words, mark in reversed(lists_) for word in words.split()}
+    some = [*rng.choice(sorted(marks), 40), *(f"plain{i}" for i in range(40)), ".", ",", "!", "\n"]
+    texts = [" ".join(rng.choice(some, rng.integers(0, 60))) for _ in range(300)] + ["", " ".join(rng.choice(some, 60_000))]
+    want = []
+    for text in texts:
+        clauses = [[marks.get(w, 0) for w in clause.split()] for clause in re.split(r"[.,;:!?\n]", text)]
+        kinds = [sum(set(found)) + t.HEAPED * (found.count(t.INSULTS) > 1) for found in clauses]
+        want.append(Counter(kind for kind in kinds if kind & 3))
+    assert clause_kinds(texts) == want
+
+
+def test_clause_grammar_learns_from_labels(spark, none):
     # made-up texts: the invented word "grumbly" stands for an insult
     rng = np.random.default_rng(1)
     word = lambda: f"w{rng.integers(400)}"
