@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwatch.session import work_dir
@@ -26,12 +26,14 @@ def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def most_frequent(counts: DataFrame, rows: int) -> DataFrame:
-    """Rows of ``counts`` with the highest n, at most ``rows`` of them; rows of equal n stay together.
+def most_frequent(counts: DataFrame, limit: int, cost: Column | None = None) -> DataFrame:
+    """Rows of ``counts`` with the highest n, at most ``limit`` of them; rows of equal n stay together.
 
-    The lowest n that is taken follows from how many rows share each n, so nothing is sorted or gathered.
+    With a ``cost``, the rows taken cost at most ``limit`` together.
+
+    The lowest n that is taken follows from what the rows of each n cost, so nothing is sorted or gathered.
     """
-    above = F.sum("rows").over(Window.orderBy(F.desc("n")))
-    least = (counts.groupBy("n").agg(F.count("*").alias("rows")).select("n", above.alias("above"))
-             .where(F.col("above") <= rows).agg(F.min("n")).first()[0])
+    above = F.sum("cost").over(Window.orderBy(F.desc("n")))
+    least = (counts.groupBy("n").agg(F.sum(F.lit(1) if cost is None else cost).alias("cost")).select("n", above.alias("above"))
+             .where(F.col("above") <= limit).agg(F.min("n")).first()[0])
     return counts.where(F.col("n") >= F.lit(least))
