@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwatch.llm import contamination, content_sort, language_model, licenses, main_text, mixing, near_duplicates, pieces, sharding, toxicity
+from rankwatch.session import work_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,8 +62,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, so that no shard is over 64 MB."""
-    return sharding.assign_shards(table(spark, tables_dir, "documents"))
+    """All documents written into shards of at most 64 MB, and the shard whose file holds each."""
+    path = work_dir(spark, "llm", f"shards-{uuid.uuid4().hex}")
+    return sharding.write_shards(table(spark, tables_dir, "documents"), path).select(
+        "document.doc_id", "bytes", "shard", "depth", F.col("_metadata.file_size").alias("file_bytes"))
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,9 +85,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives the text back."""
-    found = pieces.encode(table(spark, tables_dir, "documents"), ["doc_id"], pieces.load_model())
-    return found.select("doc_id", F.size("_found.ids").alias("n_pieces"), "_found.ids", "_found.round_trip")
+    """Piece ids of every document, the text decoded from them, and whether it equals the original."""
+    found = pieces.encode_and_decode(table(spark, tables_dir, "documents"), "doc_id", pieces.load_model())
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text", "round_trip")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

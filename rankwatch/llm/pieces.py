@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rankwatch.llm.storage import most_frequent, saved
 from rankwatch.llm.words import map_texts
@@ -174,37 +175,67 @@ def piece_ids(unit: str, cuts: list[int], model: Model) -> list[int]:
     return out
 
 
-def decode(ids: list[int], pieces: dict[int, bytes]) -> str:
-    """The text of piece ids. pieces: bytes by id, from piece_bytes()."""
-    return b"".join([pieces[i] for i in ids]).decode(errors="replace").replace(SPACE, " ")[1:]
-
-
 def piece_bytes(model: Model) -> dict[int, bytes]:
     known = {i: piece.encode() for piece, i in model.ids.items()} | {model.unknown: " ⁇ ".encode()}
     return known | ({model.byte0 + b: bytes([b]) for b in range(256)} if model.byte0 >= 0 else {})
 
 
 def encode(docs: DataFrame, keep: list[str], model: Model, text: str = "text") -> DataFrame:
-    """Columns ``keep`` of every document and ``found``: ids (array), and round_trip, whether decoding gives the text again.
-
-    Null and empty texts have no pieces. Decoding turns the character that marks spaces into a space, so a text
-    that holds it does not come back unchanged.
-    """
+    """Columns ``keep`` of every document and struct ``_found`` with its piece ids (array). Null and empty texts have no pieces."""
     counts = saved(unit_counts(docs, text), "units")
     frequent = most_frequent(counts, FREQUENT).where(F.length("unit") < LONG).select("unit")
     known = {r["unit"]: piece_ids(r["unit"], r["cuts"], model) for r in saved(lattice_cuts(frequent, model), "lattice").toLocalIterator()}
-    sent = docs.sparkSession.sparkContext.broadcast((known, model, piece_bytes(model)))
+    sent = docs.sparkSession.sparkContext.broadcast((known, model))
 
     def run(column: pa.Array) -> list[pa.Array]:
-        known, model, pieces = sent.value
+        known, model = sent.value
         units, which, first = text_units(column)
         units = units.to_pylist()
         ids = [known.get(unit) or piece_ids(unit, cut(unit, model), model) for unit in units]
-        # no piece crosses units, so a text comes back when all of its units do
-        lost = np.array([b"".join([pieces[i] for i in own]) != unit.encode() for unit, own in zip(units, ids, strict=True)], dtype=bool)
-        before = np.append(0, np.cumsum(lost[which]))[first]
-        same = (np.diff(before) == 0) & ~pc.match_substring(column, SPACE).to_numpy(zero_copy_only=False)
         placed = pa.array(ids, pa.list_(pa.int32())).take(pa.array(which))
-        return [pa.ListArray.from_arrays(placed.offsets.take(pa.array(first)), placed.values), pa.array(same)]
+        return [pa.ListArray.from_arrays(placed.offsets.take(pa.array(first)), placed.values)]
+
+    return map_texts(docs, text, keep, "ids array<int>", run)
+
 
-    return map_texts(docs, text, keep, "ids array<int>, round_trip boolean", run)
+def decode(rows: DataFrame, model: Model, ids: str = "ids", text: str = "text") -> DataFrame:
+    """All columns of rows and the text of each row's piece ids, which takes the place of any column of that name.
+
+    Null and empty lists give an empty text, and ids that the model lacks give nothing. The character that marks spaces becomes
+    a space. Bytes that are no UTF-8 become replacement characters.
+    """
+    known = piece_bytes(model)
+    sent = rows.sparkSession.sparkContext.broadcast([known.get(i, b"") for i in range(max(known) + 1)] + [b""])
+    kept = [c for c in rows.columns if c != text]
+    source = rows.select(F.struct(F.lit(0), *[F.col(f"`{c}`") for c in kept]).alias("kept"), F.coalesce(F.col(f"`{ids}`"), F.array().cast("array<int>")).alias("ids"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(sent.value, pa.binary())
+        for batch in batches:
+            ids = batch.column(1)
+            each = ids.flatten().to_numpy(zero_copy_only=False)
+            each = np.where((each < 0) | (each >= len(pieces)), len(pieces) - 1, each)
+            # pieces in a row lie side by side, so a text is the span from its first piece to its last
+            _, spans, data = pieces.take(pa.array(each)).buffers()
+            spans = np.frombuffer(spans, dtype=np.int32)[:len(each) + 1] if len(each) else np.zeros(1, np.int32)
+            ends = np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy()))
+            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(spans[ends].copy()), data or pa.py_buffer(b"")])
+            try:
+                texts = texts.cast(pa.string())
+            except pa.ArrowInvalid:
+                texts = pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
+            texts = pc.utf8_slice_codeunits(pc.replace_substring(texts, SPACE, " "), 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["kept", "text"])
+
+    schema = StructType().add("kept", source.schema["kept"].dataType).add("text", "string")
+    return source.mapInArrow(run, schema).select(*[F.col(f"kept.`{c}`") for c in kept], F.col("text").alias(text))
+
+
+def encode_and_decode(docs: DataFrame, key: str, model: Model, text: str = "text") -> DataFrame:
+    """The key of every document, ids, the text decoded from them, and round_trip: whether that is the original (null counts as empty).
+
+    Only a text that holds the model's own sign for a space, or a character that the model can't write, comes back changed.
+    """
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("original"))
+    found = decode(encode(rows, ["key", "original"], model, "original").select("key", "original", "_found.ids"), model)
+    return found.select(F.col("key").alias(key), "ids", "text", (F.col("text") == F.col("original")).alias("round_trip"))

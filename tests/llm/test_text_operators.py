@@ -300,6 +300,22 @@ def test_shards_fit_and_hold_every_row(spark, none):
     assert sharding.assign_shards(none).count() == 0
 
 
+def test_written_shards_hold_whole_rows_within_the_limit(spark, docs, none, tmp_path):
+    texts = spark.createDataFrame([(i, "x" * 100, i, "s") for i in range(300)] + [(None, None, 0, "s"), (7, "x" * 100, 7, "s")],
+                                  "doc_id long, text string, row int, shard string")
+    written = sharding.write_shards(texts, str(tmp_path / "many"), limit=1000)
+    rows = written.select("document", "bytes", "shard", "_metadata.file_path").collect()
+    assert Counter(r.document for r in rows) == Counter(texts.collect())
+    sizes, files = Counter(), {}
+    for r in rows:
+        sizes[r.shard] += r.bytes
+        files.setdefault(r.shard, set()).add(r.file_path)
+    assert max(sizes.values()) <= 1000 and len(sizes) > 30 and all(len(f) == 1 for f in files.values())
+    one = sharding.write_shards(docs, str(tmp_path / "one")).collect()
+    assert {r.shard for r in one} == {""} and len(one) == len(TEXTS)
+    assert sharding.write_shards(none, str(tmp_path / "none")).count() == 0
+
+
 def test_fixity_audit_finds_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", "y" * (i * 997 % 5000)) for i in range(900)] + [(None, None, None)],
                                   "page_id long, url string, html string")
@@ -320,14 +336,26 @@ def test_lattice_and_place_by_place_folds_agree(spark, merges):
         assert pieces.cut("▁abc", model) == [0, 2, 4]
 
 
-def test_pieces_equal_the_library_and_decode_to_the_text(docs):
+def test_pieces_equal_the_library_and_decode_to_the_text(docs, none):
     import sentencepiece
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     model = pieces.load_model()
     rows = pieces.encode(docs, ["text"], model).collect()
-    assert len(rows) == len(TEXTS)
-    assert all(r._found.round_trip and r._found.ids == library.encode(r.text or "") for r in rows)
-    assert all(pieces.decode(r._found.ids, pieces.piece_bytes(model)) == (r.text or "") for r in rows)
+    assert len(rows) == len(TEXTS) and all(r._found.ids == library.encode(r.text or "") for r in rows)
+    rows = pieces.encode_and_decode(docs, "doc_id", model).collect()
+    assert all(r.round_trip and r.ids == library.encode(r.text) for r in rows)
+    assert Counter((r.doc_id, r.text) for r in rows) == Counter((i, t or "") for i, t in TEXTS)
+    assert pieces.encode_and_decode(none, "doc_id", model).count() == 0
+
+
+def test_decoding_takes_any_ids(spark):
+    model = pieces.Model({"▁a": 0.0, "b": 0.0}, {"▁a": 3, "b": 4}, 5, 0, True, 2)
+    # made-up ids: null and empty lists, ids that the model lacks, the bytes of "é", and a byte that is no text
+    ids = [None, [], [3, 4, 3], [3, 999, -1, 4], [3, 5 + 0xC3, 5 + 0xA9], [3, 5 + 0xFF]]
+    rows = spark.createDataFrame([(i, x, "old") for i, x in enumerate(ids)], "kept int, ids array<int>, text string")
+    found = pieces.decode(rows, model)
+    assert found.columns == rows.columns
+    assert [r.text for r in found.orderBy("kept").collect()] == ["", "", "ab a", "ab", "aé", "a\ufffd"]
 
 
 def test_units_follow_spaces_signs_and_control_characters():
