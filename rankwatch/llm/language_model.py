@@ -6,15 +6,13 @@ made of the endings of earlier tokens: the one before (bigram), the one before t
 Every task runs gradient steps over its part of the corpus from the same weights, and the results are averaged by
 how often each feature was seen.
 
-Inside a class, a softmax over all its tokens starts from their add-one frequencies and adds one weight for every pair of
-a previous ending and a token that the corpus repeats. These pairs grow with the corpus, so their weights are a table
-partitioned by token. As pairs that were not seen have no weight, the sum over a class needs the seen ones alone, and each
-gradient step is one pass over the table that adds up these sums.
+The softmax inside a class is over all its tokens. A token's score there is the logarithm of its add-one frequency, from exact
+counts over the whole training text, plus a weight for the ending before it and its own ending. The gradient of
+these weights depends on the text only through how often each pair of endings occurs, which the same pass counts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +28,12 @@ SINGLES, SHARED = 12, 20
 CLASSES = SINGLES + SHARED
 #: Hash buckets of each of the three context features.
 BUCKETS = 1 << 12
-#: Hash buckets of the ending before a token, for the softmax inside classes; a text's first token has one more.
-CONTEXTS = 1 << 10
-#: How often a pair must occur to get a weight, gradient steps, and how many made-up tokens hold each class to its frequencies.
-LEAST, STEPS, PRIOR = 2, 6, 500.0
-#: The most frequent tokens are sent to every task, up to so many tokens and weights; all others are joined.
-HEAD = 1_000_000
+#: Hash buckets of a token's ending; a text's first token has one more as its context. Each bucket belongs to one shared class.
+ENDINGS = 1 << 10
+#: Gradient steps inside classes, and how many made-up tokens hold each class to its frequencies.
+STEPS, PRIOR = 12, 20.0
+#: Counts of so many frequent tokens are sent to every task; the counts of all others are joined.
+HEAD = 400_000
 _BATCH, _RATE = 16384, 0.3
 _END = np.uint64(1)
 
@@ -58,15 +56,12 @@ def _with_end(words: Hashed) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token, tail, doc
 
 
-def _context(tail: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """The bucket of the ending before each token."""
-    out = np.full(len(tail), CONTEXTS, dtype=np.int64)
-    out[1:] = np.where(doc[1:] == doc[:-1], (tail[:-1] % np.uint64(CONTEXTS)).astype(np.int64), CONTEXTS)
-    return out
-
-
-def _pair(token: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return mix(token + context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def _endings(tail: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of each token's own ending and of the one before it."""
+    own = (tail % np.uint64(ENDINGS)).astype(np.int64)
+    before = np.full(len(own), ENDINGS)
+    before[1:] = np.where(doc[1:] == doc[:-1], own[:-1], ENDINGS)
+    return own, before
 
 
 def _features(tail: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -79,27 +74,27 @@ def _features(tail: np.ndarray, doc: np.ndarray) -> np.ndarray:
         (one, two * np.uint64(3), one * np.uint64(5) + two * np.uint64(7)))]).astype(np.int64)
 
 
-def _class_of(token: np.ndarray, tail: np.ndarray, singles: np.ndarray) -> np.ndarray:
+def _class_of(token: np.ndarray, ending: np.ndarray, singles: np.ndarray) -> np.ndarray:
     at = np.minimum(np.searchsorted(singles, token), len(singles) - 1)
-    return np.where(singles[at] == token, at, SINGLES + (tail % np.uint64(SHARED)).astype(np.int64))
+    return np.where(singles[at] == token, at, SINGLES + ending % SHARED)
 
 
-def pair_counts(docs: DataFrame, text: str) -> DataFrame:
-    """token (hash), context, tail (the shared class), n: exact counts, each document's end token included."""
+def token_counts(docs: DataFrame, text: str) -> DataFrame:
+    """token (hash), ending (its bucket), n: exact counts, each document's end token included."""
 
     def count(column: pa.Array) -> list[pa.Array]:
-        seen = [(token, tail, _context(tail, doc)) for token, tail, doc in (_with_end(words) for _, _, words in chunks(column, TOKENS))]
-        token, tail, context = (np.concatenate(x) for x in zip(*seen, strict=True)) if seen else np.zeros((3, 0), np.uint64)
-        _, first, n = np.unique(_pair(token, context), return_index=True, return_counts=True)
+        seen = [_with_end(words)[:2] for _, _, words in chunks(column, TOKENS)]
+        token = np.concatenate([x[0] for x in seen] or [np.zeros(0, np.uint64)])
+        tail = np.concatenate([x[1] for x in seen] or [np.zeros(0, np.uint64)])
+        token, first, n = np.unique(token, return_index=True, return_counts=True)
         size = np.zeros(len(column), dtype=np.int64)
-        size[:1] = len(first)
-        return [lists(token[first].view(np.int64), size, pa.int64()), lists(context[first].astype(np.int16), size, pa.int16()),
-                lists((tail[first] % np.uint64(SHARED)).astype(np.int16), size, pa.int16()), lists(n.astype(np.int32), size, pa.int32())]
+        size[:1] = len(token)
+        return [lists(token.view(np.int64), size, pa.int64()), lists((tail[first] % np.uint64(ENDINGS)).astype(np.int16), size, pa.int16()),
+                lists(n.astype(np.int32), size, pa.int32())]
 
-    found = map_texts(docs, text, [], "token array<long>, context array<short>, tail array<short>, n array<int>", count)
-    return (found.where("size(_found.token) > 0")
-            .select(F.explode(F.arrays_zip("_found.token", "_found.context", "_found.tail", "_found.n")).alias("x"))
-            .groupBy("x.token", "x.context").agg(F.min("x.tail").alias("tail"), F.sum("x.n").alias("n")))
+    found = map_texts(docs, text, [], "token array<long>, ending array<short>, n array<int>", count)
+    return (found.where("size(_found.token) > 0").select(F.explode(F.arrays_zip("_found.token", "_found.ending", "_found.n")).alias("x"))
+            .groupBy("x.token").agg(F.min("x.ending").alias("ending"), F.sum("x.n").alias("n")))
 
 
 def _log_shares(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -113,8 +108,11 @@ def _log_shares(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.n
     return out
 
 
-def _learn(docs: DataFrame, text: str, singles: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """One pass of gradient steps in every task, then the average of the weights by use."""
+def _learn(docs: DataFrame, text: str, singles: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass of gradient steps in every task, then the average of the weights by use.
+
+    Also how often each ending (column) follows each other one, for tokens of shared classes.
+    """
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast((singles, bias))
 
@@ -122,10 +120,14 @@ def _learn(docs: DataFrame, text: str, singles: np.ndarray, bias: np.ndarray) ->
         singles, bias = sent.value
         weights = np.zeros((3 * BUCKETS, CLASSES), dtype=np.float32)
         power, used = np.ones(3 * BUCKETS, dtype=np.float32), np.zeros(3 * BUCKETS, dtype=np.int64)
+        follows = np.zeros((ENDINGS + 1) * ENDINGS, dtype=np.int64)
         for batch in batches:
             for _, _, words in chunks(batch.column(0), TOKENS):
                 token, tail, doc = _with_end(words)
-                wanted, rows = _class_of(token, tail, singles), _features(tail, doc)
+                ending, before = _endings(tail, doc)
+                wanted, rows = _class_of(token, ending, singles), _features(tail, doc)
+                pair, n = np.unique((before * ENDINGS + ending)[wanted >= SINGLES], return_counts=True)
+                follows[pair] += n
                 for a in range(0, len(token), _BATCH):
                     part, right = rows[:, a:a + _BATCH], wanted[a:a + _BATCH]
                     slope = np.exp(_log_shares(weights, bias, part))
@@ -143,107 +145,78 @@ def _learn(docs: DataFrame, text: str, singles: np.ndarray, bias: np.ndarray) ->
         yield pa.RecordBatch.from_arrays(
             [pa.array(row.astype(np.int32)), pa.array(used[row]),
              lists(weights[row].ravel(), np.full(len(row), CLASSES), pa.float32())], names=["feature", "n", "weights"])
+        # pairs of endings come after the features, without weights
+        pair = np.flatnonzero(follows)
+        yield pa.RecordBatch.from_arrays([pa.array((pair + 3 * BUCKETS).astype(np.int32)), pa.array(follows[pair]),
+                                          pa.nulls(len(pair), pa.list_(pa.float32()))], names=["feature", "n", "weights"])
 
-    parts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).mapInArrow(train, "feature int, n long, weights array<float>")
+    parts = saved(docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).mapInArrow(train, "feature int, n long, weights array<float>"), "steps")
     # float sums depend on their order, so each task's part is rounded to a whole number first
-    summed = parts.groupBy("feature").agg(F.sum("n").alias("n"), *[
+    summed = parts.where("weights is not null").groupBy("feature").agg(F.sum("n").alias("n"), *[
         F.sum(F.round(F.col("weights")[k] * F.col("n") * 1024).cast("long")).alias(f"w{k}") for k in range(CLASSES)]).toPandas()
     weights = np.zeros((3 * BUCKETS, CLASSES), dtype=np.float32)
     if len(summed):
         weights[summed["feature"]] = summed[[f"w{k}" for k in range(CLASSES)]].to_numpy() / 1024 / summed[["n"]].to_numpy()
-    return weights
+    pairs = parts.where("weights is null").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    follows = np.zeros((ENDINGS + 1) * ENDINGS)
+    follows[pairs["feature"].to_numpy(dtype=np.int64) - 3 * BUCKETS] = pairs["n"]
+    return weights, follows.reshape(ENDINGS + 1, ENDINGS)
 
 
-def _pair_weights(table: DataFrame, inside: np.ndarray, held: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """token, n, contexts, weights for every token, and the log of each class's sum in each context.
+def _inner_weights(follows: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Log of how much likelier an ending is after another one than in its class at large.
 
-    table: token, tail, n, contexts, seen. inside: tokens of each class. held: tokens by context and class.
-    A weight follows from the sums of all earlier steps, so only these sums are kept between steps.
+    follows: how often each ending (column) follows each other one. share: each ending's part of its class. For every
+    context, the parts of a class times the exponentials of the result add up to 1.
     """
-    spark, cells = table.sparkSession, held.size
-    sums = [np.ones(held.shape)]
-
-    def weigh(batch: pa.RecordBatch, sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(context and class, share of the class, weight) of every pair in the batch."""
-        tail, n, contexts, seen = (batch.column(name) for name in ("tail", "n", "contexts", "seen"))
-        many = np.diff(contexts.offsets.to_numpy())
-        kind = np.repeat(SINGLES + tail.to_numpy(), many)
-        share = np.repeat(n.to_numpy() + 1.0, many) / inside[kind]
-        at, weight = contexts.flatten().to_numpy().astype(np.int64) * CLASSES + kind, np.zeros(len(kind))
-        wanted = seen.flatten().to_numpy() + PRIOR * share
-        for total in sums:
-            expected = (held.ravel()[at] + PRIOR) * share * np.exp(weight) / total.ravel()[at]
+    out = np.zeros(follows.shape, dtype=np.float32)
+    for kind in range(SHARED):
+        own = np.arange(kind, ENDINGS, SHARED)
+        own = own[share[own] > 0]
+        if not len(own):
+            continue
+        part, weight = share[own], np.zeros((len(follows), len(own)))
+        wanted = follows[:, own] + PRIOR * part
+        total = wanted.sum(axis=1, keepdims=True)
+        chance = np.broadcast_to(part, weight.shape)
+        for _ in range(STEPS):
+            expected = total * chance
+            # the slope of the log likelihood, scaled for each weight
             weight += 2 * (wanted - expected) / (wanted + expected)
-        return at, share, weight
-
-    for _ in range(STEPS):
-        def add(batches: Iterator[pa.RecordBatch], sums: list[np.ndarray] = list(sums)) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(cells)
-            for batch in batches:
-                at, share, weight = weigh(batch, sums)
-                total += np.bincount(at, weights=share * np.expm1(weight), minlength=cells)
-            cell = np.flatnonzero(total)
-            # whole numbers, as float sums depend on their order
-            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(np.rint(total[cell] * 2**32).astype(np.int64))], names=["cell", "total"])
-
-        found = table.where("size(contexts) > 0").mapInArrow(add, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).toPandas()
-        total = np.ones(cells)
-        total[found["cell"].to_numpy(dtype=np.int64)] += found["total"].to_numpy(dtype=np.float64) / 2**32
-        sums.append(np.maximum(total, 1e-9).reshape(held.shape))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contexts = batch.column("contexts")
-            weight = lists(weigh(batch, sums[:-1])[2], np.diff(contexts.offsets.to_numpy()), pa.float32())
-            yield pa.RecordBatch.from_arrays([batch.column("token"), batch.column("n"), contexts, weight], names=["token", "n", "contexts", "weights"])
-
-    return saved(table.mapInArrow(write, "token long, n long, contexts array<short>, weights array<float>"), "pair-weights"), np.log(sums[-1])
+            chance = part * np.exp(weight)
+            sums = chance.sum(axis=1, keepdims=True)
+            chance = chance / sums
+        out[:, own] = weight - np.log(sums)
+    return out
 
 
 def train(docs: DataFrame, text: str = "text") -> dict:
-    """The model of a training text: a table of token counts and pair weights, class totals and class weights.
+    """The model of a training text: exact token counts (a table), class totals and class weights.
 
     Null texts count as empty; an empty table gives a model that has seen no token.
     """
-    pairs = saved(pair_counts(docs, text), "pair-counts")
-    often = F.collect_list(F.when(F.col("n") >= LEAST, F.struct("context", "n")))
-    counts = saved(pairs.groupBy("token").agg(F.min("tail").alias("tail"), F.sum("n").alias("n"), often.alias("often"))
-                   .select("token", "tail", "n", F.col("often.context").alias("contexts"), F.col("often.n").alias("seen")), "token-counts")
-    top = counts.orderBy(F.desc("n"), "token").select("token", "tail", "n").limit(SINGLES).collect()
-    singles = np.sort(np.array([r["token"] for r in top], dtype=np.int64).view(np.uint64))
+    counts = saved(token_counts(docs, text), "token-counts")
+    head = most_frequent(counts, HEAD).toPandas().sort_values(["n", "token"], ascending=[False, True], ignore_index=True)
+    singles = np.sort(head["token"].to_numpy(dtype=np.int64)[:SINGLES].view(np.uint64))
     singles = np.concatenate([singles, np.full(SINGLES - len(singles), 2**64 - 1, dtype=np.uint64)])
-    kinds, total, held = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros((CONTEXTS + 1, CLASSES))
-    for r in counts.groupBy("tail").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect():
-        kinds[SINGLES + r["tail"]], total[SINGLES + r["tail"]] = r["kinds"], r["n"]
-    for r in top:
-        own = int(np.searchsorted(singles, np.uint64(np.int64(r["token"]).view(np.uint64))))
-        kinds[own], total[own] = 1, r["n"]
-        kinds[SINGLES + r["tail"]] -= 1
-        total[SINGLES + r["tail"]] -= r["n"]
+    order = np.argsort(head["token"].to_numpy(dtype=np.int64).view(np.uint64))
+    tokens, n = head["token"].to_numpy(dtype=np.int64).view(np.uint64)[order], head["n"].to_numpy(dtype=np.int64)[order]
+    kinds, total, share = np.zeros(CLASSES), np.zeros(CLASSES), np.zeros(ENDINGS)
+    for r in counts.groupBy("ending").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect():
+        kinds[SINGLES + r["ending"] % SHARED] += r["kinds"]
+        total[SINGLES + r["ending"] % SHARED] += r["n"]
+        share[r["ending"]] = r["kinds"] + r["n"]
+    for r in head[:SINGLES].itertuples():
+        own = int(np.searchsorted(singles, np.uint64(np.int64(r.token).view(np.uint64))))
+        kinds[own], total[own] = 1, r.n
+        kinds[SINGLES + r.ending % SHARED] -= 1
+        total[SINGLES + r.ending % SHARED] -= r.n
+        share[r.ending] -= 1 + r.n
+    share /= np.maximum((total + kinds)[SINGLES + np.arange(ENDINGS) % SHARED], 1)
     bias = np.log((total + 1) / (total + 1).sum()).astype(np.float32)
-    single = F.col("token").isin([r["token"] for r in top])
-    for r in pairs.where(~single).groupBy("context", "tail").agg(F.sum("n").alias("n")).collect():
-        held[r["context"], SINGLES + r["tail"]] = r["n"]
-    # a token that is a class of its own has nothing to choose from inside it
-    alone = [F.when(~single, F.col(c)).otherwise(F.array().cast(counts.schema[c].dataType)).alias(c) for c in ("contexts", "seen")]
-    table, sums = _pair_weights(counts.select("token", "tail", "n", *alone), total + kinds + 1, held)
-    head = most_frequent(table, HEAD, 1 + F.size("contexts"))
-    tokens = head.select("token", "n").toPandas().sort_values("token")
-    weights = head.select("token", F.explode(F.arrays_zip("contexts", "weights")).alias("x")).select("token", "x.*").toPandas()
-    pair = _pair(weights["token"].to_numpy(dtype=np.int64).view(np.uint64), weights["contexts"].to_numpy(dtype=np.int64))
-    order = np.argsort(pair)
-    return {"table": table, "tokens": tokens["token"].to_numpy(dtype=np.int64), "n": tokens["n"].to_numpy(dtype=np.int64),
-            "pairs": pair[order], "pair_weights": weights["weights"].to_numpy(dtype=np.float32)[order], "sums": sums,
-            "singles": singles, "kinds": kinds, "total": total, "bias": bias, "weights": _learn(docs, text, singles, bias)}
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(whether it is among the sorted keys, its value or 0) for every wanted key."""
-    if not len(keys):
-        return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    known = keys[at] == wanted
-    return known, np.where(known, values[at], 0)
+    weights, follows = _learn(docs, text, singles, bias)
+    return {"counts": counts, "tokens": tokens, "n": n, "singles": singles, "kinds": kinds, "total": total, "bias": bias,
+            "weights": weights, "inner": _inner_weights(follows, share)}
 
 
 def score(docs: DataFrame, model: dict, keep: list[str], text: str = "text") -> DataFrame:
@@ -253,44 +226,42 @@ def score(docs: DataFrame, model: dict, keep: list[str], text: str = "text") ->
     frequencies, the other from the model. Null counts as empty, which leaves the end token alone.
     """
     spark = docs.sparkSession
-    light = {k: v for k, v in model.items() if k != "table"}
+    light = {k: v for k, v in model.items() if k != "counts"}
     sent = spark.sparkContext.broadcast(light)
     base = np.log10(model["total"].sum() + model["kinds"].sum() + 1)
 
     def measure(column: pa.Array) -> list[pa.Array]:
-        m, out, rare, near, sizes = sent.value, [np.zeros((4, 0))], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        inside = np.log(m["total"] + m["kinds"] + 1)
+        m, out, rare, sizes = sent.value, [np.zeros((4, 0))], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        inside = np.log10(m["total"] + m["kinds"] + 1)
         for _, _, words in chunks(column, TOKENS):
             token, tail, doc = _with_end(words)
-            wanted, rows, context, docs_here = _class_of(token, tail, m["singles"]), _features(tail, doc), _context(tail, doc), len(words.first) - 1
-            known, n = _look_up(m["tokens"], m["n"], token.view(np.int64))
-            _, weight = _look_up(m["pairs"], m["pair_weights"], _pair(token, context))
+            ending, before = _endings(tail, doc)
+            wanted, rows, docs_here = _class_of(token, ending, m["singles"]), _features(tail, doc), len(words.first) - 1
+            known, n = np.zeros(len(token), dtype=bool), np.zeros(len(token))
+            if len(m["tokens"]):
+                at = np.minimum(np.searchsorted(m["tokens"], token), len(m["tokens"]) - 1)
+                known = m["tokens"][at] == token
+                n = np.where(known, m["n"][at], 0)
             shares = np.concatenate([
                 _log_shares(m["weights"], m["bias"], rows[:, a:a + _BATCH])[np.arange(len(wanted[a:a + _BATCH])), wanted[a:a + _BATCH]]
                 for a in range(0, len(token), _BATCH)])
+            shares += np.where(wanted < SINGLES, 0, m["inner"][before, ending])
             seen = np.log10(n + 1)
             add = lambda x: np.bincount(doc, weights=x, minlength=docs_here)
-            out.append(np.stack([add(np.ones(len(token))), add(known), add(seen - base),
-                                 add(seen + (shares + weight - inside[wanted] - m["sums"][context, wanted]) / np.log(10))]))
+            out.append(np.stack([add(np.ones(len(token))), add(known), add(seen - base), add(seen + shares / np.log(10) - inside[wanted])]))
             rare.append(token[~known])
-            near.append(context[~known])
             sizes.append(np.bincount(doc[~known], minlength=docs_here))
         tokens, known, plain, full = np.concatenate(out, axis=1)
-        size = np.concatenate(sizes)
         return [pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(plain), pa.array(full),
-                lists(np.concatenate(rare).view(np.int64), size, pa.int64()), lists(np.concatenate(near).astype(np.int16), size, pa.int16())]
+                lists(np.concatenate(rare).view(np.int64), np.concatenate(sizes), pa.int64())]
 
-    fields = "n_tokens long, n_known long, base_score double, score double, rare array<long>, context array<short>"
+    fields = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
     part = saved(map_texts(docs, text, keep, fields, measure).select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), "_found", F.monotonically_increasing_id().alias("row")), "scored")
-    # a rare token adds log10(n + 1) to both scores and its pair's weight to the model's; nothing where training never saw it
-    place = F.array_position("contexts", F.col("context")).cast("int")
-    weight = F.when(place > 0, F.col("weights")[place - 1]).otherwise(0.0)
-    whole = lambda x: F.sum(F.round(x * 1e9).cast("long")) / 1e9
-    rare = (part.select("row", F.explode(F.arrays_zip("_found.rare", "_found.context")).alias("x"))
-            .select("row", F.col("x.rare").alias("token"), "x.context").join(model["table"], "token")
-            .groupBy("row").agg(F.count("*").alias("more"), whole(F.log10(F.col("n") + 1)).alias("gain"), whole(weight / math.log(10)).alias("lift")))
-    more, gain, lift = (F.coalesce(c, F.lit(0)) for c in ("more", "gain", "lift"))
+    # a rare token adds log10(n + 1) to both scores, and nothing where training never saw it
+    rare = (part.select("row", F.explode("_found.rare").alias("token")).join(model["counts"], "token")
+            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.round(F.log10(F.col("n") + 1) * 1e9).cast("long")).alias("gain")))
+    more, gain = F.coalesce("more", F.lit(0)), F.coalesce(F.col("gain") / 1e9, F.lit(0.0))
     return part.join(rare, "row", "left").select("kept.*", F.struct(
         F.col("_found.n_tokens"), (F.col("_found.n_known") + more).alias("n_known"),
-        (F.col("_found.base_score") + gain).alias("base_score"), (F.col("_found.score") + gain + lift).alias("score")).alias("_found"))
+        (F.col("_found.base_score") + gain).alias("base_score"), (F.col("_found.score") + gain).alias("score")).alias("_found"))

@@ -208,30 +208,33 @@ def test_language_model_learns_what_follows_an_ending(spark):
     texts = [(i, " ".join(rng.choice(words[i % 2], 40))) for i in range(400)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     model = language_model.train(docs.where("doc_id < 300"))
-    # the tokens of a class, with one that was never seen, have probability 1 in every context
-    inside, chances = model["total"] + model["kinds"] + 1, np.exp(-model["sums"])
-    tail = {np.int64(t.view(np.int64)): int(e % np.uint64(language_model.SHARED)) for _, _, found in chunks(pa.array([t for _, t in texts]), language_model.TOKENS)
-            for t, e, _ in zip(*language_model._with_end(found), strict=True)}
-    single, total = set(model["singles"].view(np.int64)), 1 / inside[None, :] * chances
-    for r in model["table"].collect():
-        if r.token not in single:
-            kind = language_model.SINGLES + tail[r.token]
-            weight = np.zeros(language_model.CONTEXTS + 1)
-            weight[r.contexts] = r.weights
-            total[:, kind] += (r.n + 1) / inside[kind] * np.exp(weight) * chances[:, kind]
-    used = [k for k in range(language_model.SINGLES, language_model.CLASSES) if model["kinds"][k]]
-    assert used and np.allclose(total[:, used], 1, atol=1e-4)
     rows = language_model.score(docs.where("doc_id >= 300"), model, ["doc_id"]).collect()
     gain = np.mean([(r._found.score - r._found.base_score) / r._found.n_tokens for r in rows])
     assert gain > 0.15  # knowing the language halves the choice: log10(2) = 0.3 at best
 
 
-def test_frequent_and_joined_tokens_get_the_same_scores(spark, docs, monkeypatch):
-    sent = language_model.score(docs, language_model.train(docs), ["doc_id"]).collect()
-    monkeypatch.setattr(language_model, "HEAD", 8)
-    joined = language_model.score(docs, language_model.train(docs), ["doc_id"]).collect()
-    flat = lambda rows: sorted((r.doc_id or 0, r._found.n_known, round(r._found.base_score, 4), round(r._found.score, 4)) for r in rows)
-    assert np.allclose(flat(sent), flat(joined), atol=1e-3)
+def test_weights_inside_classes_give_the_observed_shares():
+    m, rng = language_model, np.random.default_rng(2)
+    share = rng.random(m.ENDINGS) * (rng.random(m.ENDINGS) < 0.7)
+    kind = np.arange(m.ENDINGS) % m.SHARED
+    share /= np.bincount(kind, weights=share)[kind]
+    follows = rng.integers(0, 50, (m.ENDINGS + 1, m.ENDINGS)) * (share > 0)
+    follows[3] = 0
+    chance = share * np.exp(m._inner_weights(follows, share))
+    for k in range(m.SHARED):
+        own = kind == k
+        assert np.allclose(chance[:, own].sum(axis=1), 1, atol=1e-4) and np.allclose(chance[3, own], share[own], atol=1e-4)
+        want = (follows[:, own] + m.PRIOR * share[own]) / (follows[:, own].sum(axis=1, keepdims=True) + m.PRIOR)
+        assert np.allclose(chance[:, own], want, atol=1e-3)
+
+
+def test_frequent_and_joined_tokens_get_the_same_scores(spark, monkeypatch):
+    # made-up texts in which every token has a frequency of its own, so that the most frequent ones are the same in both runs
+    docs = spark.createDataFrame([(i, " ".join(f"t{k}" for k in range(i, 40))) for i in range(40)], "doc_id long, text string")
+    sent = language_model.score(docs, language_model.train(docs), ["doc_id"]).orderBy("doc_id").collect()
+    monkeypatch.setattr(language_model, "HEAD", language_model.SINGLES + 2)
+    joined = language_model.score(docs, language_model.train(docs), ["doc_id"]).orderBy("doc_id").collect()
+    assert np.allclose([tuple(r._found) for r in sent], [tuple(r._found) for r in joined], atol=1e-3)
 
 
 def test_main_text_keeps_the_article_and_drops_repeated_text(spark):
