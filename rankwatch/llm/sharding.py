@@ -41,8 +41,8 @@ def write_shards(docs: DataFrame, path: str, text: str = "text", key: str = "doc
     Each shard is one folder ``shard=<hash prefix>`` with one file of whole rows: document (all columns of docs), bytes and
     depth. Rules for nulls, heavy keys and long documents are those of ``assign_shards``; an empty table gives no shard.
     """
-    placed = _place(saved(_measured(docs, text, key), "documents"), limit).select("document", "bytes", "depth", "shard")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    placed = _place(saved(_measured(docs, text, key), "documents", "zstd"), limit).select("document", "bytes", "depth", "shard")
+    placed.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
     # a single shard has an empty prefix, which a folder name can't hold
     return docs.sparkSession.read.schema(placed.schema).parquet(path).withColumn("shard", F.coalesce("shard", F.lit("")))
 

@@ -13,11 +13,11 @@ from rankwatch.session import work_dir
 BROADCAST_ROWS = 2_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write df as Parquet under the shared work folder and read it back; the folder is new on every call."""
     spark = df.sparkSession
     path = work_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
