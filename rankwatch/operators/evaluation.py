@@ -218,6 +218,16 @@ def threshold_sweep(scored: DataFrame, k: int = 100, low: int = 10, high: int =
     )
 
 
+def model_place(name: str | None) -> int:
+    """Place of a model family in ``MODEL_ORDER``; all others come last."""
+    return MODEL_ORDER.index(name) if name in MODEL_ORDER else len(MODEL_ORDER)
+
+
+def scored_runs(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """run_id and model_name of every run in the score table, even where none of its scores can be used."""
+    return scores.select("run_id").distinct().join(runs.select("run_id", "model_name"), "run_id", "left")
+
+
 def _model_rank(name_col: str = "model_name"):
     expr = None
     for i, name in enumerate(MODEL_ORDER):
@@ -228,17 +238,17 @@ def _model_rank(name_col: str = "model_name"):
 
 def run_quality(scored_all: DataFrame, runs: DataFrame, k: int = 100,
                 threshold: float = 0.5) -> DataFrame:
-    """Per run: accuracy, precision, recall, f1, roc_auc and precision_at_<k>, with model name.
+    """Per run of ``runs``: accuracy, precision, recall, f1, roc_auc and precision_at_<k>, with model name.
 
-    Each run is a hot group holding a share of all rows; every statistic is an aggregation
+    A run without usable scores has precision, recall and f1 of 0 and no other value. Each run is a hot group holding a share of all rows; every statistic is an aggregation
     with map-side combine, and the per-run top-K is salted.
     """
     by = ["run_id"]
     m = classification_metrics(scored_all, threshold, by)
     auc = roc_auc(scored_all, by).select("run_id", "roc_auc")
     pk = precision_at_k(scored_all, k, by).select("run_id", F.col("precision_at_k").alias(f"precision_at_{k}"))
-    names = runs.select("run_id", "model_name")
-    return m.join(auc, "run_id", "left").join(pk, "run_id", "left").join(names, "run_id", "left")
+    found = runs.select("run_id", "model_name").join(m, "run_id", "left").join(auc, "run_id", "left").join(pk, "run_id", "left")
+    return found.fillna(0.0, ["precision", "recall", "f1"])
 
 
 COMPARISON_METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc", "precision_at_100"]
@@ -252,12 +262,10 @@ def model_comparison(scored_all: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def select_champion(scored_all: DataFrame, runs: DataFrame) -> DataFrame:
-    """Runs ranked by Precision@100, ties by model order then run id; rank 1 is the champion."""
+    """All of ``runs`` ranked by Precision@100, those without usable scores last, ties by model order then run id; rank 1 is the champion."""
     pk = precision_at_k(scored_all, 100, ["run_id"]).select(
         "run_id", F.col("precision_at_k").alias("precision_at_100"))
-    scored_runs = scored_all.select("run_id").distinct()
-    per_run = (scored_runs.join(pk, "run_id", "left")
-               .join(runs.select("run_id", "model_name"), "run_id", "left"))
+    per_run = runs.select("run_id", "model_name").join(pk, "run_id", "left")
     # One row per run: the window below orders a table the size of the run registry.
     w = Window.orderBy(F.col("precision_at_100").desc_nulls_last(), _model_rank(), F.col("run_id"))
     ranked = per_run.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -416,18 +424,19 @@ ranked AS (SELECT run_id, high_traction,
 pk AS (SELECT run_id, count_if(high_traction = 1) / count(*) AS precision_at_100
        FROM ranked WHERE r <= 100 GROUP BY run_id),
 quality AS (
-  SELECT c.run_id, r.model_name,
+  SELECT u.run_id, r.model_name,
          CASE WHEN tn + fp + fn + tp > 0 THEN (tp + tn) / (tn + fp + fn + tp) END AS accuracy,
          CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
          CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
          CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1,
          a.roc_auc, p.precision_at_100
-  FROM counts c LEFT JOIN auc a ON a.run_id = c.run_id LEFT JOIN pk p ON p.run_id = c.run_id
-  LEFT JOIN model_runs r ON r.run_id = c.run_id)"""
+  FROM (SELECT DISTINCT run_id FROM model_scores) u LEFT JOIN counts c ON c.run_id = u.run_id
+  LEFT JOIN auc a ON a.run_id = u.run_id LEFT JOIN pk p ON p.run_id = u.run_id
+  LEFT JOIN model_runs r ON r.run_id = u.run_id)"""
 
 MODEL_COMPARISON_SQL = "WITH" + PER_RUN_SQL + """
 SELECT metric, run_id, model_name, round(value, 4) AS value
-FROM quality UNPIVOT (value FOR metric IN (accuracy, precision, recall, f1, roc_auc, precision_at_100))"""
+FROM quality UNPIVOT INCLUDE NULLS (value FOR metric IN (accuracy, precision, recall, f1, roc_auc, precision_at_100))"""
 
 _CHAMPION_SQL = """,
 champ AS (

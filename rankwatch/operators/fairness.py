@@ -59,9 +59,9 @@ def _dimension_frame(spark_df: DataFrame, dimensions: Sequence[str], by: Sequenc
 
 
 def segment_dispersion(segments: DataFrame, dimensions: Sequence[str] = DIMENSIONS,
-                       by: Sequence[str] = ()) -> DataFrame:
+                       by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
     """Unweighted mean, population standard deviation, extremes, range and CV% of the
-    precisions of sufficient segments, per dimension."""
+    precisions of sufficient segments, per dimension; ``groups`` lists the groups of ``by`` that report even without segments."""
     p = F.col("precision_at_k")
     stats = (segments.where(F.col("sufficient"))
              .groupBy(*by, "dimension")
@@ -69,7 +69,7 @@ def segment_dispersion(segments: DataFrame, dimensions: Sequence[str] = DIMENSIO
                   F.stddev_pop(p).alias("std_deviation"), F.min(p).alias("min_precision"),
                   F.max(p).alias("max_precision"),
                   F.bool_and(p >= F.lit(PRECISION_FLOOR)).alias("all_above_floor")))
-    frame = _dimension_frame(segments, dimensions, by)
+    frame = _dimension_frame(segments if groups is None else groups, dimensions, by)
     out = frame.join(stats, [*by, "dimension"], "left")
     cv = F.when(F.col("mean_precision") != 0,
                 F.col("std_deviation") / F.col("mean_precision") * F.lit(100.0))
@@ -102,10 +102,10 @@ def fairness_gate(dispersion: DataFrame, limits: dict[str, float] = CV_LIMITS,
     )
 
 
-def fairness_by_run(scored_all: DataFrame) -> DataFrame:
-    """The sector and location gates of every scored run, side by side."""
+def fairness_by_run(scored_all: DataFrame, runs: DataFrame) -> DataFrame:
+    """The sector and location gates of all of ``runs``, side by side."""
     by = ["run_id"]
-    disp = segment_dispersion(segment_precision(scored_all, by=by), by=by)
+    disp = segment_dispersion(segment_precision(scored_all, by=by), by=by, groups=runs)
     gate = fairness_gate(disp, by=by)
     return disp.select("run_id", "dimension", "segments", "mean_precision", "cv_pct").join(
         gate.select("run_id", "dimension", "all_above_floor", "passes_variance", "passes"),
@@ -297,7 +297,7 @@ segp AS (SELECT run_id, dimension, segment, count(*) AS n,
                 count_if(r <= 100 AND high_traction = 1) / least(100, count(*)) AS p
          FROM ranked GROUP BY run_id, dimension, segment),
 frame AS (SELECT r.run_id, d.dimension, d.cv_limit
-          FROM (SELECT DISTINCT run_id FROM scored_all) r,
+          FROM (SELECT DISTINCT run_id FROM model_scores) r,
                (VALUES ('sector', 16.0), ('location', 15.0)) d(dimension, cv_limit)),
 disp AS (
   SELECT f.run_id, f.dimension, f.cv_limit, count(q.p) AS segments, avg(q.p) AS mean_precision,

@@ -18,9 +18,11 @@ from rankwatch.operators import evaluation as ev
 from rankwatch.operators import fairness as fair
 from rankwatch.operators import features as feat
 from rankwatch.operators import monitoring as mon
+from rankwatch.operators import onset as ons
 from rankwatch.operators import profiling as prof
 from rankwatch.operators import quality as qual
 from rankwatch.operators import requests as req
+from rankwatch.operators import review_value as val
 from rankwatch.operators import sampling as samp
 from rankwatch.operators import synthesis as syn
 from rankwatch.operators import tracking as trk
@@ -45,7 +47,7 @@ def _one_run(spark: SparkSession, tables_dir: str, run_id: str | None = None,
 
 def _all_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     scores = tb.load_model_scores(spark, tables_dir)
-    runs = tb.load_model_runs(spark, tables_dir)
+    runs = ev.scored_runs(scores, tb.load_model_runs(spark, tables_dir))
     return ev.scored_rows(scores, tb.load_startups(spark, tables_dir)), runs
 
 
@@ -110,6 +112,17 @@ def deployment_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.deployment_gate(ev.select_champion(*_all_runs(spark, tables_dir)))
 
 
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The success rate behind every distinct score of every run, with the confidence bands of both."""
+    scored, _ = _all_runs(spark, tables_dir)
+    return val.calibrate_scores(scored.where(~F.isnan("score")))
+
+
+def champion_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each run would be champion, had other startups been drawn, and the spread of its Precision@100."""
+    return val.champion_stability(*_all_runs(spark, tables_dir), _startups(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- fairness
 
 def segment_precision_at_k(spark: SparkSession, tables_dir: str, run_id: str | None = None,
@@ -138,8 +151,7 @@ def cohort_gap(spark: SparkSession, tables_dir: str, run_id: str | None = None)
 
 
 def fairness_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored_all, _ = _all_runs(spark, tables_dir)
-    return fair.fairness_by_run(scored_all)
+    return fair.fairness_by_run(*_all_runs(spark, tables_dir))
 
 
 def fairness_audit(spark: SparkSession, tables_dir: str, run_id: str | None = None,
@@ -170,6 +182,16 @@ def review_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.review_flags(_raw_log(spark, tables_dir), tb.load_review_segments(spark, tables_dir))
 
 
+def weekly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success rate of every past week's 100 best-scored startups, beside the heuristic rule and chance."""
+    return val.weekly_backtest(_raw_log(spark, tables_dir))
+
+
+def drift_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each watched log column changed most."""
+    return ons.drift_onset(_raw_log(spark, tables_dir))
+
+
 def log_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.log_confusion_matrix(_raw_log(spark, tables_dir))
 
