@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwatch.functions.columns import ratio_or_zero, safe_ratio
@@ -273,14 +273,21 @@ def select_champion(scored_all: DataFrame, runs: DataFrame) -> DataFrame:
                          (F.col("rank") == 1).alias("champion"))
 
 
+NOT_READY = "NEEDS IMPROVEMENT"
+
+
+def deployment_status(p: Column) -> Column:
+    """What a Precision@100 allows: deployment, acceptable deployment, or neither."""
+    return (F.when(p >= TARGET_PRECISION, F.lit("READY FOR DEPLOYMENT"))
+            .when(p >= ACCEPTABLE_PRECISION, F.lit("ACCEPTABLE FOR DEPLOYMENT"))
+            .otherwise(F.lit(NOT_READY)))
+
+
 def deployment_gate(champions: DataFrame) -> DataFrame:
     """Status of the champion against the target, acceptance level and heuristic baseline."""
     p = F.col("precision_at_100")
-    status = (F.when(p >= TARGET_PRECISION, F.lit("READY FOR DEPLOYMENT"))
-              .when(p >= ACCEPTABLE_PRECISION, F.lit("ACCEPTABLE FOR DEPLOYMENT"))
-              .otherwise(F.lit("NEEDS IMPROVEMENT")))
     return champions.where(F.col("champion")).select(
-        "run_id", "precision_at_100", status.alias("status"),
+        "run_id", "precision_at_100", deployment_status(p).alias("status"),
         (p > HEURISTIC_PRECISION).alias("beats_heuristic"),
         (p >= F.lit(HEURISTIC_PRECISION * MINIMUM_MARGIN)).alias("meets_minimum"),
     )

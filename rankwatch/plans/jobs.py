@@ -26,7 +26,9 @@ from rankwatch.operators import review_value as val
 from rankwatch.operators import sampling as samp
 from rankwatch.operators import synthesis as syn
 from rankwatch.operators import tracking as trk
+from rankwatch.plans import explaining
 from rankwatch.plans import modeling as mdl
+from rankwatch.plans import release
 from rankwatch.plans import scoring
 from rankwatch.plans import training
 from rankwatch.streaming import jobs as stream
@@ -514,6 +516,11 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.compare_models(spark, _startups(spark, tables_dir), tables_dir, work_dir(spark, "reports", "comparison"))
 
 
+def release_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge the best compared model once on the test rows; it serves from then on if it passes."""
+    return release.release_model(spark, _startups(spark, tables_dir), tables_dir, f"{_models_dir(spark, tables_dir)}/production", _runs_path(spark))
+
+
 def experiment_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.experiment_tracking(spark, _startups(spark, tables_dir), tables_dir, _runs_path(spark),
                                    work_dir(spark, "tracking", "artifacts"))
@@ -546,6 +553,14 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def explain_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of the 22 fields adds to the production forest's rating of every valid request; invalid ones are quarantined."""
+    model, path = mdl.production_forest(spark, _startups(spark, tables_dir), tables_dir, f"{_models_dir(spark, tables_dir)}/production", _runs_path(spark))
+    valid, quarantined = req.split_valid(tb.load_score_requests(spark, tables_dir))
+    quarantined.write.parquet(work_dir(spark, "quarantine", uuid.uuid4().hex))
+    return explaining.explain_requests(valid, model, path)
+
+
 def weekly_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most promising requests of every week by the saved production model; invalid ones are quarantined."""
     model, _ = serving_model(spark, tables_dir)

@@ -15,6 +15,7 @@ import math
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -112,8 +113,7 @@ def train_production_model(spark: SparkSession, startups: DataFrame, source: str
         tr.serving_model(prepared, fitted).save(path)
     tr.append_run(tr.run_record(spark, fitted, prepared, metrics | {"training_time": fitted.fit_seconds}, experiment,
                                 REGISTERED_NAMES["random_forest"], path), runs_path)
-    spark.createDataFrame([(fitted.run_id,)], "run_id string").coalesce(1).write.mode("overwrite").text(
-        model_dir + "/run_id")
+    let_serve(spark, fitted.run_id, model_dir)
     s = prepared.sizes
     return spark.createDataFrame(
         [(fitted.run_id, s.get("train", 0), s.get("validation", 0), s.get("test", 0), len(prepared.feature_names),
@@ -122,6 +122,15 @@ def train_production_model(spark: SparkSession, startups: DataFrame, source: str
         "precision_at_100 double, roc_auc double, f1 double, accuracy double")
 
 
+def let_serve(spark: SparkSession, run_id: str, model_dir: str) -> None:
+    """Make a run's model the one that scores requests."""
+    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("overwrite").text(model_dir + "/run_id")
+
+
+def serving_run(spark: SparkSession, model_dir: str) -> str:
+    return spark.read.text(model_dir + "/run_id").first()["value"]
+
+
 def load_run(spark: SparkSession, runs_path: str, run_id: str) -> PipelineModel:
     """The model of a run, found through the run registry; an unknown run or a missing model is an error."""
     return PipelineModel.load(trk.resolve_artifact(spark.read.schema(MODEL_RUNS_SCHEMA).parquet(runs_path), run_id))
@@ -132,10 +141,24 @@ def ensure_serving_model(spark: SparkSession, startups: DataFrame, source: str,
     """The saved production model and its run id, after training and saving it where none exists."""
     if not path_exists(spark, model_dir + "/run_id"):
         train_production_model(spark, startups, source, model_dir, runs_path)
-    run_id = spark.read.text(model_dir + "/run_id").first()["value"]
+    run_id = serving_run(spark, model_dir)
     return load_run(spark, runs_path, run_id), run_id
 
 
+def production_forest(spark: SparkSession, startups: DataFrame, source: str, model_dir: str, runs_path: str) -> tuple[PipelineModel, str]:
+    """The saved production forest and its path, whichever model serves: the serving run if it is a forest, else the latest one
+    under ``model_dir``; trained and saved where none exists."""
+    def saved() -> DataFrame:
+        runs = spark.read.schema(MODEL_RUNS_SCHEMA).parquet(runs_path)
+        return runs.where((F.col("model_name") == "random_forest") & F.col("artifact_path").startswith(model_dir + "/"))
+
+    if not path_exists(spark, runs_path) or saved().isEmpty():
+        train_production_model(spark, startups, source, model_dir, runs_path)
+    serves = F.col("run_id") == (serving_run(spark, model_dir) if path_exists(spark, model_dir + "/run_id") else "")
+    path = saved().orderBy(serves.desc(), F.col("started_at").desc(), "run_id").first()["artifact_path"]
+    return PipelineModel.load(path), path
+
+
 def reloaded_scores(spark: SparkSession, startups: DataFrame, stored: DataFrame, source: str, model_dir: str,
                     runs_path: str) -> DataFrame:
     """Validation rows scored by the production forest in session, and by its saved copy from the ``stored`` records.
@@ -241,20 +264,37 @@ def refit_best_setting(spark: SparkSession, startups: DataFrame, source: str, mo
               "precision double, recall double, f1 double, roc_auc double, precision_at_100 double")
 
 
+class Comparison(NamedTuple):
+    """The compared models with their quality on validation rows, and the best one's name."""
+
+    prepared: tr.Prepared
+    fitted: dict[str, tr.Fitted]
+    quality: dict[str, dict]
+    champion: str
+
+
+def compared_models(spark: SparkSession, startups: DataFrame, source: str) -> Comparison:
+    """Logistic, fixed tree, grid-tuned tree and forest, fitted on training rows; the champion has the highest Precision@100 on
+    validation rows, ties by the order of ``COMPARED``."""
+    prepared = prepared_for(spark, startups, source)
+    fitted = {f: fitted_for(spark, startups, source, f)[1] for f in MODEL_FAMILIES}
+    _, best = tune_tree_grid_search(spark, startups, source)
+    start = time.time()
+    tuned = tr.split_limited_tree(prepared.train, **best)
+    end = time.time()
+    fitted["tuned_decision_tree"] = tr.Fitted(uuid.uuid4().hex, "tuned_decision_tree", tuned, end - start,
+                                              {k: str(v) for k, v in best.items()}, start, end)
+    quality = {name: tr.quality(tr.score_split(fitted[name].model, prepared.validation)) for name in COMPARED}
+    champion = max(COMPARED, key=lambda name: -1 if quality[name]["precision_at_100"] is None else quality[name]["precision_at_100"])
+    return Comparison(prepared, fitted, quality, champion)
+
+
 def compare_models(spark: SparkSession, startups: DataFrame, source: str, out_dir: str) -> DataFrame:
     """Logistic, fixed tree, grid-tuned tree and forest on one split, compared on validation
     rows; writes the validation predictions, the 4-decimal comparison and the champion."""
-    prepared = prepared_for(spark, startups, source)
-    models = {f: fitted_for(spark, startups, source, f)[1].model for f in MODEL_FAMILIES}
-    _, best = tune_tree_grid_search(spark, startups, source)
-    models["tuned_decision_tree"] = tr.split_limited_tree(prepared.train, **best)
-    scores = {name: tr.score_split(models[name], prepared.validation) for name in COMPARED}
-    rows = []
-    for name in COMPARED:
-        q = tr.quality(scores[name])
-        rows.append((name, q["accuracy"], q["precision"], q["recall"], q["f1"], q["roc_auc"], q["precision_at_100"]))
-    order = {n: i for i, n in enumerate(COMPARED)}
-    champ = min(rows, key=lambda r: (-(r[6] if r[6] is not None else -1), order[r[0]]))[0]
+    prepared, fitted, quality, champ = compared_models(spark, startups, source)
+    scores = {name: tr.score_split(fitted[name].model, prepared.validation) for name in COMPARED}
+    rows = [(name, *(quality[name][m] for m in ("accuracy", "precision", "recall", "f1", "roc_auc", "precision_at_100"))) for name in COMPARED]
     table = spark.createDataFrame(
         [(*r, r[0] == champ) for r in rows],
         "model string, accuracy double, precision double, recall double, f1 double, roc_auc double, "
@@ -268,7 +308,7 @@ def compare_models(spark: SparkSession, startups: DataFrame, source: str, out_di
     table.select("model", *[F.round(c, 4).alias(c) for c in
                             ["accuracy", "precision", "recall", "f1", "roc_auc", "precision_at_100"]],
                  "champion").coalesce(1).write.mode("overwrite").csv(out_dir + "/comparison", header=True)
-    PipelineModel(stages=[*prepared.preprocessing.stages, models[champ]]).write().overwrite().save(
+    tr.serving_model(prepared, fitted[champ]).write().overwrite().save(
         out_dir + "/champion")
     return table
 
