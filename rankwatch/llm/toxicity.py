@@ -131,7 +131,7 @@ def clause_counts(words: Hashed, learned: dict) -> np.ndarray:
     return out
 
 
-def _features(keep: list[str], docs: DataFrame, text: str, learned: dict) -> DataFrame:
+def _features(keep: list[str], docs: DataFrame, text: str | tuple[str, str], learned: dict) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(learned)
 
     def count(column: pa.Array) -> list[pa.Array]:
@@ -151,15 +151,19 @@ def _learn_words(rows: DataFrame) -> dict:
     sizes = (0, *STEMS)
 
     def totals(column: pa.Array, toxic: pa.Array) -> list[pa.Array]:
-        found, bad = {size: [] for size in sizes}, toxic.to_numpy(zero_copy_only=False).astype(bool)
+        # counted in every chunk, so that a worker never holds all words of a batch
+        found, times, bad = {size: [] for size in sizes}, {size: [] for size in sizes}, toxic.to_numpy(zero_copy_only=False).astype(bool)
         for row, stop, words in chunks(column):
             mark = np.repeat(bad[row:stop], np.diff(words.first)).astype(np.uint64)
             for size in sizes:
                 keys = _stem_hashes(words, size) if size else words.hashes
-                found[size].append(((keys >> np.uint64(1)) << np.uint64(1) | mark)[keys != 0])
+                key, n = np.unique(((keys >> np.uint64(1)) << np.uint64(1) | mark)[keys != 0], return_counts=True)
+                found[size].append(key)
+                times[size].append(n)
         keys, counts, kinds = [], [], []
         for size in sizes:
-            key, n = np.unique(np.concatenate(found[size] or [np.zeros(0, np.uint64)]), return_counts=True)
+            key, at = np.unique(np.concatenate(found[size] or [np.zeros(0, np.uint64)]), return_inverse=True)
+            n = np.bincount(at, np.concatenate(times[size] or [np.zeros(0)]), len(key)).astype(np.int64)
             keys, counts, kinds = [*keys, key], [*counts, n], [*kinds, np.full(len(key), size)]
         size = np.zeros(len(column), dtype=np.int64)
         size[:1] = sum(map(len, keys))
@@ -249,7 +253,7 @@ def _score(clauses: Column, weights: np.ndarray) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
-def score(docs: DataFrame, model: dict, keep: list[str], text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: dict, keep: list[str], text: str | tuple[str, str] = "text") -> DataFrame:
     """Columns ``keep`` of every document, ``score`` (0 to 1) and ``clauses`` (counts by KINDS) in struct ``found``.
 
     Null and empty texts hold no clause and get the score of the intercept.
@@ -261,4 +265,4 @@ def score(docs: DataFrame, model: dict, keep: list[str], text: str = "text") ->
 
 def drop_toxic(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     """The documents, with all their columns, that score under 0.5."""
-    return score(packed(docs, text=text), model, ["row"]).where("_found.score < 0.5").select("row.*")
+    return score(packed(docs), model, ["row"], ("row", text)).where("_found.score < 0.5").select("row.*")

@@ -115,16 +115,19 @@ def packed(docs: DataFrame, **columns: str) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[F.col(f"`{c}`").alias(name) for name, c in columns.items()])
 
 
-def map_texts(df: DataFrame, text: str, keep: list[str], fields: str,
+def map_texts(df: DataFrame, text: str | tuple[str, str], keep: list[str], fields: str,
               make: Callable[[pa.Array], list], extra: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` of every row, then ``_found``: a struct of ``fields`` that ``make`` derives in Arrow batches.
 
     ``make`` gets the text column (null as empty), then the ``extra`` columns, and returns one Arrow array for
-    each field. No kept column may be named ``_found``; use ``packed`` to keep all columns of a table.
+    each field. No kept column may be named ``_found``; use ``packed`` to keep all columns of a table. A pair names a kept
+    struct and its field that holds the text (null stays null then); such a text is sent to Python once, not twice.
     """
+    place = None if isinstance(text, str) else (
+        keep.index(text[0]), [n.lower() for n in df.schema[text[0]].dataType.names].index(text[1].lower()))
     packed = df.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"),
-        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
+        *([F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")] if place is None else []),
         *[F.col(c).alias(f"extra{i}") for i, c in enumerate(extra or [])],
     )
     found = StructType.fromDDL(fields)
@@ -132,7 +135,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str], fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = make(*batch.columns[1:])
+            made = make(*([batch.column(0).field(place[0]).field(place[1])] if place else []), *batch.columns[1:])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.StructArray.from_arrays(made, names=found.names)], names=["kept", "_found"])
 
