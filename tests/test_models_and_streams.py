@@ -114,6 +114,17 @@ def test_every_grid_setting_is_ranked(spark, data_root):
     assert min(r["rank"] for r in rows) == 1 and all(0 <= r["mean_cv_auc"] <= 1 for r in rows)
 
 
+def test_grid_search_reads_every_tree_once(spark, data_root, monkeypatch):
+    """All settings are cut from 30 fitted trees; each has its nodes read in one go, however many settings share it."""
+    from rankwatch.plans import modeling
+    from rankwatch.plans import training as tr
+    read, found = tr.tree_nodes, []
+    monkeypatch.setattr(tr, "tree_nodes", lambda model: found.append(read(model)) or found[-1])
+    ranked, _ = modeling._grid_search(tr.prepare(tb.load_startups(spark, f"{data_root}/sf0.001")), 8)
+    assert len(ranked) == 72 and len(found) == 30
+    assert all([n["id"] for n in nodes] == list(range(len(nodes))) for nodes in found)
+
+
 def test_ten_thousand_levels_need_no_column_each(spark, tmp_path):
     """Made-up startups, each with a sector of its own: the model holds them as a dictionary and is the same after reloading."""
     from pyspark.ml import PipelineModel
