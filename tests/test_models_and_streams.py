@@ -125,6 +125,20 @@ def test_grid_search_reads_every_tree_once(spark, data_root, monkeypatch):
     assert all([n["id"] for n in nodes] == list(range(len(nodes))) for nodes in found)
 
 
+def test_training_tasks_follow_the_rows_not_the_session(spark, data_root):
+    """The forest's bootstrap depends on the tasks, so a session setting must not change their number."""
+    from rankwatch.plans import training as tr
+    table, before = tb.load_startups(spark, f"{data_root}/sf0.001"), spark.conf.get("spark.sql.shuffle.partitions")
+    tasks = set()
+    try:
+        for setting in ("5", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", setting)
+            tasks.add(tr.prepare(table).train.rdd.getNumPartitions())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks == {tr.LEAST_TASKS}
+
+
 def test_ten_thousand_levels_need_no_column_each(spark, tmp_path):
     """Made-up startups, each with a sector of its own: the model holds them as a dictionary and is the same after reloading."""
     from pyspark.ml import PipelineModel
