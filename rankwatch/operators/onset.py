@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwatch.operators.monitoring import CATEGORY_WATCHED, NUMERIC_WATCHED, scored_calls
-from rankwatch.operators.ordering import ROWS_PER_BUCKET, with_bucket
+from rankwatch.operators.ordering import with_bucket
 from rankwatch.session import checkpoint_dir
 
 TIE = 1e-6
-CELLS = 4_000_000  # values times days that a task holds at once
+CELLS = 500_000  # values times days that a task holds at once
+ROWS_PER_BUCKET = 100_000  # rows of value and day that a task gets; several tasks share an executor's memory
 CATEGORY_BUCKETS = 64
 ONSET = "column_name string, onset date, values_before long, values_after long, distance double"
 
@@ -92,7 +93,9 @@ def drift_onset(log: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataF
         return names.select("column_name", *[F.lit(None).cast(t).alias(c) for c, t in (field.split() for field in ONSET.split(", ")[1:])])
     daily = daily.where(F.col("column_name").isin(*days))
     numbers, several = with_bucket(daily.where("value IS NOT NULL"), F.col("value"), ["column_name"], rows_per_bucket=rows_per_bucket)
-    levels = daily.where("level IS NOT NULL").withColumn("_bucket", F.pmod(F.xxhash64("level"), F.lit(CATEGORY_BUCKETS)).cast("int"))
+    levels = daily.where("level IS NOT NULL")
+    shares = max(CATEGORY_BUCKETS, levels.count() // rows_per_bucket)
+    levels = levels.withColumn("_bucket", F.pmod(F.xxhash64("level"), F.lit(shares)).cast("int"))
     ranges = numbers.unionByName(levels)
     if several:
         per_day = numbers.groupBy("column_name", "_bucket", "day").agg(F.sum("n").alias("n"))

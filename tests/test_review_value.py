@@ -2,9 +2,11 @@
 
 import datetime as dt
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +143,19 @@ def test_onset_equals_a_comparison_of_all_cuts(spark, data_root, rows_per_bucket
         assert (day, before, after) == onset_brute(rows, column)[:3] and far == pytest.approx(onset_brute(rows, column)[3], abs=1e-9)
 
 
+def test_onset_needs_little_memory_for_a_full_range():
+    # made-up values of half a year
+    n, days = onset.ROWS_PER_BUCKET, np.arange(20_000, 20_180)
+    rows = pd.DataFrame({"column_name": "probability", "value": np.arange(n) / n, "level": None, "day": np.resize(days, n), "n": 1})
+    compare = onset._compare({"probability": (days, np.bincount(rows["day"] - days[0]))})
+    tracemalloc.start()
+    try:
+        assert len(compare(rows)) == len(days) - 1
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_onset_without_a_cut(spark, data_root):
     log = tb.read_table(spark, f"{data_root}/odd", "score_log")
     for few in (log.limit(0), log.where("probability IS NOT NULL AND prediction IS NOT NULL").limit(1)):
