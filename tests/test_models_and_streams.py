@@ -139,6 +139,22 @@ def test_training_tasks_follow_the_rows_not_the_session(spark, data_root):
     assert tasks == {tr.LEAST_TASKS}
 
 
+def test_quality_scores_every_row_once(spark):
+    """Six metrics of made-up rows, whose probability counts how often it is computed."""
+    from pyspark.sql import functions as F
+
+    from rankwatch.plans import training as tr
+    computed = spark.sparkContext.accumulator(0)
+
+    def probability(i):
+        computed.add(1)
+        return i / 200
+
+    rows = spark.range(200).select(F.col("id").alias("startup_id"), (F.col("id") % 2).cast("int").alias("high_traction"),
+                                   F.udf(probability, "double")("id").alias("probability"))
+    assert tr.quality(rows)["precision_at_100"] == 0.5 and computed.value == 200
+
+
 def test_ten_thousand_levels_need_no_column_each(spark, tmp_path):
     """Made-up startups, each with a sector of its own: the model holds them as a dictionary and is the same after reloading."""
     from pyspark.ml import PipelineModel
