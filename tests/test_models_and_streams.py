@@ -3,11 +3,14 @@ exact validation size, importances summing to one, a reloaded model scoring the
 that adds nothing on restart, and the live-precision stream equal to its batch form."""
 
 import math
+import random
+
+from pyspark.ml.linalg import Vectors
 
 from conftest import same_rows
 from rankwatch.operators import monitoring as mon
 from rankwatch.operators.sampling import split_sizes
-from rankwatch.plans import jobs, scoring
+from rankwatch.plans import jobs, scoring, training
 from rankwatch.sources import tables as tb
 
 
@@ -22,6 +25,16 @@ def test_forest_scores_validation_rows(spark, data_root):
     assert all(r["prediction"] == int(r["probability"] >= 0.5) for r in rows)
 
 
+def test_rows_keep_their_place_in_trees_that_stay_the_same(spark):
+    draw = random.Random(5)
+    rows = [(float(draw.random() < 0.4), 1.0, Vectors.dense([draw.random() for _ in range(4)])) for _ in range(400)]
+    train = spark.createDataFrame(rows, [training.TARGET, training.WEIGHT, training.FEATURES])
+    for estimator in (training.forest(n_trees=4, min_leaf=5),):
+        assert estimator.getCacheNodeIds()
+        kept, walked = (e.fit(train).toDebugString.split("\n", 1)[1] for e in (estimator, estimator.copy().setCacheNodeIds(False)))
+        assert kept == walked
+
+
 def test_metrics_by_split_agree_with_validation_scores(spark, data_root):
     from rankwatch.operators import evaluation as ev
     from pyspark.sql import functions as F
