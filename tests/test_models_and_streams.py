@@ -29,7 +29,7 @@ def test_rows_keep_their_place_in_trees_that_stay_the_same(spark):
     draw = random.Random(5)
     rows = [(float(draw.random() < 0.4), 1.0, Vectors.dense([draw.random() for _ in range(4)])) for _ in range(400)]
     train = spark.createDataFrame(rows, [training.TARGET, training.WEIGHT, training.FEATURES])
-    for estimator in (training.forest(n_trees=4, min_leaf=5),):
+    for estimator in (training.tree(6, 5, "gini"), training.forest(n_trees=4, min_leaf=5)):
         assert estimator.getCacheNodeIds()
         kept, walked = (e.fit(train).toDebugString.split("\n", 1)[1] for e in (estimator, estimator.copy().setCacheNodeIds(False)))
         assert kept == walked
