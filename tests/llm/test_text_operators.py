@@ -257,6 +257,18 @@ def test_every_notice_block_is_reported_also_in_a_text_shorter_than_the_notice(s
     assert found == {1: [(0, 8, 1.0), (1, 8, 0.875), (27, 8, 0.875), (28, 8, 1.0)], 2: [(0, 7, 0.875)], 3: []}
 
 
+def test_sorted_suffixes_count_the_sources_of_every_common_beginning(spark):
+    # made-up streams of few different tokens, so that many suffixes begin alike
+    draw, run = np.random.default_rng(3), main_text.RUN
+    streams = [(host, source, draw.integers(-4, -1, 300).tolist()) for host in (1, 2) for source in range(12)]
+    rows = [(host, t[i:i + run], source, hash(tuple(t[i:i + run]))) for host, source, t in streams for i in range(len(t) - run + 1)]
+    found = main_text.common_beginnings(spark.createDataFrame(rows, "host long, suffix array<int>, source long, run long")).collect()
+    want = {}
+    for host, _, source, beginning in rows:
+        want.setdefault((host, beginning), set()).add(source)
+    assert len(found) == len(want) and {(r.host, r.run): r.n for r in found} == {k: len(v) for k, v in want.items()}
+
+
 def test_main_text_keeps_near_copies_headings_and_shared_passages(spark):
     # made-up pages without an article element
     def words(name, n):
