@@ -386,3 +386,10 @@ def test_pipeline_runs_over_the_documents(spark, data_root):
     assert [len(stage) for stage in corpus_pipeline.STAGES] == [2] * 5
     out = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert 0 < out.count() and out.columns == ["doc_id", "ids"]
+
+
+def test_packed_texts_are_encoded_in_large_batches(spark):
+    model = pieces.Model({"▁a": 0.0, "b": 0.0}, {"▁a": 3, "b": 4}, 5, 0, True, 2)
+    docs = spark.range(2500).coalesce(1).selectExpr("struct(id, concat('a', repeat('b', int(id % 5))) as text) as document")
+    rows = pieces.encode(docs, ["document"], model, ("document", "text")).collect()
+    assert {r.document.id: r._found.ids for r in rows} == {i: [3] + [4] * (i % 5) for i in range(2500)}
