@@ -363,6 +363,11 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, none):
     assert pieces.encode_and_decode(none, "doc_id", model).count() == 0
 
 
+def test_ids_are_decoded_where_they_are_made(docs):
+    found = pieces.encode_and_decode(docs, "doc_id", pieces.load_model())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_decoding_takes_any_ids(spark):
     model = pieces.Model({"▁a": 0.0, "b": 0.0}, {"▁a": 3, "b": 4}, 5, 0, True, 2)
     # made-up ids: null and empty lists, ids that the model lacks, the bytes of "é", and a byte that is no text
