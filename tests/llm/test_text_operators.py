@@ -6,11 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rankwatch.llm.words import chunks
+from rankwatch.llm.words import chunks, map_texts, packed
 from rankwatch.llm import (
     contamination, content_sort, fixity, language_model, licenses, main_text, near_duplicates, pieces, sharding, toxicity,
 )
@@ -398,3 +399,13 @@ def test_packed_texts_are_encoded_in_large_batches(spark):
     docs = spark.range(2500).coalesce(1).selectExpr("struct(id, concat('a', repeat('b', int(id % 5))) as text) as document")
     rows = pieces.encode(docs, ["document"], model, ("document", "text")).collect()
     assert {r.document.id: r._found.ids for r in rows} == {i: [3] + [4] * (i % 5) for i in range(2500)}
+
+
+def test_kept_columns_stay_out_of_python(spark):
+    docs = spark.createDataFrame([(1, "four", "a"), (2, None, "b"), (3, "to", None)], "doc_id long, text string, note string")
+    found = map_texts(packed(docs), ("row", "text"), ["row"], "size int", lambda column: [pc.binary_length(column)]).where("_found.size != 2")
+    assert {(r.row.note, r._found.size) for r in found.collect()} == {("a", 4), ("b", 0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # the text is measured once, although two steps use the result, and no operator sends whole rows
+    assert plan.count("ArrowEvalPython") == 1 and "MapIn" not in plan
+    assert re.search(r"ArrowEvalPython \[derive\(coalesce\(text#\d+, \)\)", plan)
